@@ -46,10 +46,15 @@ def monthly_avg(star: DataFrame) -> DataFrame:
         ratio_round(F.col("sum_value"), F.col("n_rates"), 4).cast("decimal(18,4)").alias("avg_rate"))
 
 
+RANK_SCALE = 10
+
+
 def _exact_mean(avg: DataFrame):
-    # A month holds at most 31 rows per currency, so a 14-place quotient
-    # separates any two different means and ties equal ones.
-    return F.col("sum_value") / F.col("n_rates")
+    # Two different means s1/n1 and s2/n2 of 4-place values differ by at least
+    # 1e-4 / (n1 * n2); rounded in one exact step to 10 places they stay apart
+    # while n1 * n2 < 1e6 (a month holds at most 31 rows per currency), and
+    # equal means round alike. Plain decimal division would keep only 6.
+    return ratio_round(F.col("sum_value"), F.col("n_rates"), RANK_SCALE)
 
 
 def monthly_dense_rank(avg: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,21 +51,41 @@ def midnight_after(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0, 0), tzinfo=UTC)
 
 
+def _latest_day(df: DataFrame, col: str) -> dt.date:
+    """Latest UTC calendar day of a date or timestamp column (answered from file footers)."""
+    return df.agg(F.max(F.to_date(col))).first()[0]
+
+
 def star_clock(spark: SparkSession, folder: str) -> dt.date:
     """Latest calendar day of the star schema."""
-    return _as_date(_latest(_t(spark, folder, "dim_date"), "full_date"))
+    return _latest_day(_t(spark, folder, "dim_date"), "full_date")
 
 
 def ods_clock(spark: SparkSession, folder: str) -> dt.date:
-    return _as_date(_latest(_t(spark, folder, "ods_rates"), "rate_date"))
+    """Latest rate date of the operational store."""
+    return _latest_day(_t(spark, folder, "ods_rates"), "rate_date")
 
 
 def feed_clock(spark: SparkSession, folder: str) -> dt.date:
-    return _as_date(_latest(_t(spark, folder, "rate_docs"), "fetched_at"))
+    """UTC day of the latest landed fetch."""
+    return _latest_day(_t(spark, folder, "rate_docs"), "fetched_at")
 
 
 def stage_clock(spark: SparkSession, folder: str) -> dt.date:
-    return _as_date(_latest(_t(spark, folder, "rate_changes"), "kafka_ts"))
+    """UTC day of the latest landed change record."""
+    return _latest_day(_t(spark, folder, "rate_changes"), "kafka_ts")
+
+
+SQL_FOLDER = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """Plain SQL stating what query ``name`` returns with its default parameters.
+
+    The statements read the given tables as views named after them and
+    serve as an independent check of the DataFrame implementation.
+    """
+    return (SQL_FOLDER / f"{name}.sql").read_text()
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
