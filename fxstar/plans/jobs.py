@@ -41,9 +41,12 @@ def archive_rows(judged: DataFrame, load_ts) -> DataFrame:
     ``load_ts`` is a column over the picked fetch (``fetched_at`` for a
     replay) or a literal run time.
     """
-    latest = pick_per_key(feed.archivable(judged), ["rate_date"], ["fetched_at", "doc_id"],
-                          ["doc_id", "payload", "fetched_at"])
-    return latest.select("rate_date", "doc_id", "payload", load_ts.alias("load_ts"), "fetched_at")
+    # Archivable fetches order after the others, so a date's pick is its latest
+    # archivable fetch whenever it has one; dates without one are dropped after.
+    latest = pick_per_key(judged, ["rate_date"], ["archived", "fetched_at", "doc_id"],
+                          ["archived", "doc_id", "payload", "fetched_at"])
+    return latest.where(F.col("archived")).select("rate_date", "doc_id", "payload", load_ts.alias("load_ts"),
+                                                  "fetched_at")
 
 
 def upsert_archive(payloads: DataFrame, rows: DataFrame, only_newer: bool = False) -> DataFrame:
@@ -93,7 +96,7 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime) -> dic
     payloads = wh.write("payloads", upsert_archive(wh.read("payloads"), archive_rows(judged, _ts(run_ts))))
     rows = feed.accepted_rows(judged)
     raw = wh.write("raw_rates", upsert_raw(wh.read("raw_rates"), latest_feed_rows(rows, _ts(run_ts))))
-    parsed = judged.where(F.col("verdict") == "accepted").agg(F.sum("n_elements")).first()[0]
+    parsed = judged.agg(F.sum(F.when(F.col("verdict") == "accepted", F.col("n_elements")))).first()[0]
     return {"raw_rates": raw, "payloads": payloads, "feed_quarantine": quarantine,
             "rows_parsed": int(parsed or 0)}
 

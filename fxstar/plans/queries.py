@@ -367,8 +367,10 @@ def replication_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts the jobs return, each computed on the given tables."""
     judged = feed.judged_documents(_t(spark, folder, "rate_docs"))
-    parsed = judged.where(F.col("verdict") == "accepted").agg(
-        F.lit("rows_parsed").alias("metric"), F.coalesce(F.sum("n_elements"), F.lit(0)).cast("long").alias("value"))
+    parsed = judged.agg(
+        F.lit("rows_parsed").alias("metric"),
+        F.coalesce(F.sum(F.when(F.col("verdict") == "accepted", F.col("n_elements"))), F.lit(0))
+        .cast("long").alias("value"))
     ods = _t(spark, folder, "ods_rates")
     stg = _t(spark, folder, "stg_rates")
     merged = jobs.refresh_ods(ods, stg, midnight_after(dt.date(1970, 1, 1)))

@@ -18,8 +18,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxstar.functions.codec import decode_cp1251, undecodable_bytes
-from fxstar.functions.coerce import nominal_parse, value_parse
+from fxstar.functions.codec import decode_cp1251
+from fxstar.functions.coerce import (nominal_digits, nominal_from_digits, value_from_number,
+                                    value_number)
 
 # Children are declared as arrays so that the first of a repeated element
 # is used; the attribute ID appears as _ID. Text is kept untrimmed.
@@ -35,8 +36,6 @@ XML_OPTIONS = {
 }
 
 VERDICTS = ["http_error", "malformed", "bad_bytes", "empty", "bad_row", "accepted"]
-ELEMENT_REASONS = ["missing_id", "missing_num_code", "missing_char_code", "missing_name",
-                   "bad_value", "nominal_overflow"]
 
 
 def http_ok(status: Column) -> Column:
@@ -52,8 +51,18 @@ def feed_scan(docs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def payload_decode(docs: DataFrame) -> DataFrame:
     """windows-1251 text of every successful fetch with a body."""
     ok = docs.where(http_ok(F.col("http_status")) & F.col("content").isNotNull())
-    return ok.select("doc_id", "rate_date", decode_cp1251(F.col("content")).alias("payload"),
-                     undecodable_bytes(F.col("content")).alias("dropped_bytes"))
+    decoded = ok.select("doc_id", "rate_date", "content", decode_cp1251(F.col("content")).alias("payload"))
+    return decoded.select("doc_id", "rate_date", "payload",
+                          dropped_byte_count(F.col("content"), F.col("payload")).alias("dropped_bytes"))
+
+
+def dropped_byte_count(content: Column, payload: Column) -> Column:
+    """Bytes of ``content`` missing from its decoded ``payload``.
+
+    Every other byte decodes to exactly one character, so the count is the
+    difference of the two lengths; it reuses the decoded text.
+    """
+    return (F.octet_length(content) - F.char_length(payload)).cast("int")
 
 
 def parse_document(payload: Column) -> Column:
@@ -64,57 +73,71 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def element_fields(v: Column) -> dict[str, Column]:
-    """All-text fields of one parsed currency element."""
-    return {
-        "val_id": v["_ID"],
-        "num_code": _first(v["NumCode"]),
-        "char_code": _first(v["CharCode"]),
-        "nominal_text": _first(v["Nominal"]),
-        "name": _first(v["Name"]),
-        "value_text": _first(v["Value"]),
-    }
-
+def typed_elements(elements: Column) -> Column:
+    """Each parsed currency element with its text fields, typed values and verdict.
 
-def element_reason(v: Column) -> Column:
-    """First constraint of the raw table that the element breaks, or null."""
-    f = element_fields(v)
-    _, value_ok = value_parse(f["value_text"])
-    _, nominal_ok = nominal_parse(f["nominal_text"])
-    return (F.when(f["val_id"].isNull(), "missing_id")
-            .when(f["num_code"].isNull(), "missing_num_code")
-            .when(f["char_code"].isNull(), "missing_char_code")
-            .when(f["name"].isNull(), "missing_name")
-            .when(~value_ok, "bad_value")
-            .when(~nominal_ok, "nominal_overflow"))
+    Three passes over the array, each reading the previous pass's fields,
+    so every regular expression and cast runs once per element. The result
+    holds ``val_id, num_code, char_code, nominal_text, name, value_text,
+    nominal, nominal_ok, value, value_ok, reason``.
+    """
+    text = F.transform(elements, lambda v: F.struct(
+        v["_ID"].alias("val_id"),
+        _first(v["NumCode"]).alias("num_code"),
+        _first(v["CharCode"]).alias("char_code"),
+        _first(v["Nominal"]).alias("nominal_text"),
+        _first(v["Name"]).alias("name"),
+        _first(v["Value"]).alias("value_text"),
+        nominal_digits(_first(v["Nominal"])).alias("nominal_digits"),
+        value_number(_first(v["Value"])).alias("value_number")))
+    typed = F.transform(text, lambda x: F.struct(
+        *[x[c].alias(c) for c in TEXT_FIELDS],
+        nominal_from_digits(x["nominal_digits"]).alias("nominal"),
+        value_from_number(x["value_text"], x["value_number"]).alias("value")))
+    return F.transform(typed, lambda x: F.struct(
+        *[x[c].alias(c) for c in TEXT_FIELDS],
+        x["nominal"].alias("nominal"), x["nominal"].isNotNull().alias("nominal_ok"),
+        x["value"].alias("value"), x["value"].isNotNull().alias("value_ok"),
+        (F.when(x["val_id"].isNull(), "missing_id")
+         .when(x["num_code"].isNull(), "missing_num_code")
+         .when(x["char_code"].isNull(), "missing_char_code")
+         .when(x["name"].isNull(), "missing_name")
+         .when(x["value"].isNull(), "bad_value")
+         .when(x["nominal"].isNull(), "nominal_overflow")).alias("reason")))
+
+
+TEXT_FIELDS = ["val_id", "num_code", "char_code", "nominal_text", "name", "value_text"]
 
 
 def judged_documents(docs: DataFrame) -> DataFrame:
-    """Every fetch with its decoded payload, parsed elements and verdict.
+    """Every fetch with its decoded payload, typed elements and verdict.
 
     Columns: doc_id, rate_date, fetched_at, http_status, payload,
-    dropped_bytes, elements, verdict, archived, n_elements.
+    dropped_bytes, elements, verdict, archived, n_elements. Each step runs
+    once per document: the text is decoded once, parsed once, and every
+    element is typed and checked once.
     """
     content = F.col("content")
     decoded = docs.select(
-        "doc_id", "rate_date", "fetched_at", "http_status",
-        F.when(http_ok(F.col("http_status")) & content.isNotNull(), decode_cp1251(content)).alias("payload"),
-        F.when(content.isNotNull(), undecodable_bytes(content)).alias("dropped_bytes"))
-    parsed = decoded.withColumn("__doc", parse_document(F.col("payload")))
-    well_formed = F.col("__doc").isNotNull() & F.col("__doc._corrupt_record").isNull()
-    elements = F.coalesce(F.col("__doc.Valute"), F.array())
-    n = F.size(elements)
-    bad_row = F.exists(elements, lambda v: element_reason(v).isNotNull())
+        "doc_id", "rate_date", "fetched_at", "http_status", "content",
+        F.when(http_ok(F.col("http_status")) & content.isNotNull(), decode_cp1251(content)).alias("payload"))
+    parsed = decoded.select(
+        "doc_id", "rate_date", "fetched_at", "http_status", "payload",
+        dropped_byte_count(content, F.col("payload")).alias("dropped_bytes"),
+        parse_document(F.col("payload")).alias("__doc"))
+    well_formed = F.coalesce(F.col("__doc").isNotNull() & F.col("__doc._corrupt_record").isNull(), F.lit(False))
+    typed = parsed.select(
+        "doc_id", "rate_date", "fetched_at", "http_status", "payload", "dropped_bytes",
+        F.when(well_formed, typed_elements(F.coalesce(F.col("__doc.Valute"), F.array()))).alias("elements"))
+    n = F.size("elements")
+    bad_row = F.exists("elements", lambda v: v["reason"].isNotNull())
     verdict = (F.when(~http_ok(F.col("http_status")), "http_error")
-               .when(~F.coalesce(well_formed, F.lit(False)), "malformed")
+               .when(F.col("elements").isNull(), "malformed")
                .when(F.col("dropped_bytes") > 0, "bad_bytes")
                .when(n == 0, "empty")
                .when(bad_row, "bad_row")
                .otherwise("accepted"))
-    judged = parsed.select(
-        "doc_id", "rate_date", "fetched_at", "http_status", "payload", "dropped_bytes",
-        F.when(well_formed, elements).alias("elements"),
-        verdict.alias("verdict"))
+    judged = typed.withColumn("verdict", verdict)
     archived = ~F.col("verdict").isin("http_error", "malformed")
     return judged.withColumn("archived", archived).withColumn(
         "n_elements", F.when(archived, F.size("elements")).cast("int"))
@@ -125,19 +148,26 @@ def feed_quarantine(docs: DataFrame) -> DataFrame:
     return judged_documents(docs).select("doc_id", "rate_date", "verdict", "archived", "n_elements")
 
 
-def xml_shred(judged: DataFrame) -> DataFrame:
-    """One all-text row per direct ``Valute`` child of each well-formed document.
+def xml_shred(judged: DataFrame, accepted_only: bool = False) -> DataFrame:
+    """One row per direct ``Valute`` child of each well-formed document.
 
-    Takes :func:`judged_documents` output; keeps its ordering columns
-    (``fetched_at``, ``verdict``) for the callers that need them.
+    Takes :func:`judged_documents` output. Rows carry the element's text
+    fields, its typed values and its ``reason``, plus the fetch's
+    ``fetched_at`` and ``verdict``. The documents are chosen inside the
+    exploded expression rather than by a filter, so the parse is never
+    repeated in a pushed-down predicate.
     """
-    exploded = judged.where(F.col("elements").isNotNull()).select(
-        "doc_id", "rate_date", "fetched_at", "verdict",
-        F.posexplode("elements").alias("pos", "__v"))
-    fields = element_fields(F.col("__v"))
+    elements = F.col("elements")
+    if accepted_only:
+        elements = F.when(F.col("verdict") == "accepted", elements)
+    # The outer form keeps Spark from inferring a size(elements) > 0 filter
+    # below the parse, which would parse every document a second time; the
+    # one null row it gives a document without elements is dropped here.
+    exploded = judged.select("doc_id", "rate_date", "fetched_at", "verdict",
+                             F.posexplode_outer(elements).alias("pos", "__v")).where(F.col("pos").isNotNull())
+    fields = [*TEXT_FIELDS, "nominal", "nominal_ok", "value", "value_ok", "reason"]
     return exploded.select("doc_id", F.col("pos").cast("int").alias("pos"), "rate_date",
-                           *[c.alias(n) for n, c in fields.items()],
-                           "fetched_at", "verdict", element_reason(F.col("__v")).alias("reason"))
+                           *[F.col(f"__v.{c}").alias(c) for c in fields], "fetched_at", "verdict")
 
 
 SHRED_COLUMNS = ["doc_id", "pos", "rate_date", "val_id", "num_code", "char_code",
@@ -145,13 +175,11 @@ SHRED_COLUMNS = ["doc_id", "pos", "rate_date", "val_id", "num_code", "char_code"
 
 
 def nominal_coerce(shred: DataFrame) -> DataFrame:
-    nominal, ok = nominal_parse(F.col("nominal_text"))
-    return shred.select("doc_id", "pos", nominal.alias("nominal"), ok.alias("nominal_ok"))
+    return shred.select("doc_id", "pos", "nominal", "nominal_ok")
 
 
 def value_coerce(shred: DataFrame) -> DataFrame:
-    value, ok = value_parse(F.col("value_text"))
-    return shred.select("doc_id", "pos", value.alias("value"), ok.alias("value_ok"))
+    return shred.select("doc_id", "pos", "value", "value_ok")
 
 
 def row_contract(shred: DataFrame) -> DataFrame:
@@ -160,17 +188,8 @@ def row_contract(shred: DataFrame) -> DataFrame:
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
     """Typed rate rows of accepted documents, with their write-order columns."""
-    shred = xml_shred(judged.where(F.col("verdict") == "accepted"))
-    nominal, _ = nominal_parse(F.col("nominal_text"))
-    value, _ = value_parse(F.col("value_text"))
-    return shred.select("rate_date", "val_id", "num_code", "char_code",
-                        nominal.alias("nominal"), "name", value.alias("value"),
-                        "fetched_at", "doc_id", "pos")
-
-
-def archivable(judged: DataFrame) -> DataFrame:
-    """Payloads that the archive accepts (every verdict but http_error and malformed)."""
-    return judged.where(F.col("archived")).select("rate_date", "doc_id", "payload", "fetched_at")
+    return xml_shred(judged, accepted_only=True).select(
+        "rate_date", "val_id", "num_code", "char_code", "nominal", "name", "value", "fetched_at", "doc_id", "pos")
 
 
 def backfill_dates(raw_rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
