@@ -16,24 +16,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
-from fxstar.sources.changes import RAW_TABLE, passed_changes
+from fxstar.sources.changes import RAW_TABLE, change_candidates
 
 RATE_KEY = ["rate_date", "char_code"]
 BUSINESS = ["val_id", "num_code", "nominal", "name", "value"]
 LSN_ORDER = ["lsn", "kafka_ts", "kafka_partition", "kafka_offset"]
 
 
-def latest_images(passed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Newest image per key among passed change rows, with its ``lsn``.
+def latest_images(candidates: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Newest passed image per key, with its ``lsn``.
 
+    ``candidates`` carry a boolean ``passed``; records that did not pass
+    order before every passed one, so a key's pick is its newest passed
+    change when it has one, and keys with none are dropped after the pick.
+    Copies of a record give the same pick, so none need removing first.
     ``extra`` names further columns of the picked change to keep.
     """
-    return pick_per_key(passed, RATE_KEY, LSN_ORDER, [*BUSINESS, "lsn", *extra]) \
-        .select(*RATE_KEY, "val_id", "num_code", "nominal", "name", "value", "lsn", *extra)
+    picked = pick_per_key(candidates, RATE_KEY, ["passed", *LSN_ORDER], ["passed", *BUSINESS, "lsn", *extra])
+    return picked.where(F.col("passed")).select(
+        *RATE_KEY, "val_id", "num_code", "nominal", "name", "value", "lsn", *extra)
 
 
 def latest_change_per_key(changes: DataFrame) -> DataFrame:
-    return latest_images(passed_changes(changes))
+    return latest_images(change_candidates(changes))
 
 
 def apply_to_staging(stg: DataFrame, latest: DataFrame, run_ts: dt.datetime | None = None,

@@ -21,7 +21,7 @@ from fxstar.operators import cdc, marts, star
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans.warehouse import Warehouse
 from fxstar.sources import feed
-from fxstar.sources.changes import passed_changes
+from fxstar.sources.changes import change_candidates
 
 RATE_KEY = ["rate_date", "char_code"]
 RAW_BUSINESS = ["val_id", "num_code", "nominal", "name", "value"]
@@ -208,11 +208,12 @@ def capture_changes(old_raw: DataFrame, new_raw: DataFrame, lsn: int, ts: dt.dat
 
 def replicate_batch_job(wh: Warehouse, changes: DataFrame, run_ts: dt.datetime,
                         extra_events: DataFrame | None = None) -> DataFrame:
-    passed = passed_changes(changes).select(*RATE_KEY, "val_id", "num_code", "nominal", "name", "value",
-                                            "lsn", "kafka_ts", "kafka_partition", "kafka_offset")
+    candidates = change_candidates(changes).select(
+        *RATE_KEY, "val_id", "num_code", "nominal", "name", "value", "lsn", "kafka_ts", "kafka_partition",
+        "kafka_offset", "passed")
     if extra_events is not None:
-        passed = passed.unionByName(extra_events)
-    latest = cdc.latest_images(passed)
+        candidates = candidates.unionByName(extra_events.withColumn("passed", F.lit(True)))
+    latest = cdc.latest_images(candidates)
     return wh.write("stg_rates", cdc.apply_to_staging(wh.read("stg_rates"), latest, run_ts))
 
 

@@ -28,14 +28,16 @@ def distinct_records(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(RECORD_KEY)
 
 
-def parse_records(changes: DataFrame) -> DataFrame:
-    """Every distinct record with its parsed envelope and typed image.
+def parse_records(changes: DataFrame, distinct: bool = True) -> DataFrame:
+    """Every record (each distinct one once) with its parsed envelope and typed image.
 
     Extra columns: ``parsed`` (a valid envelope), ``has_image`` (the image
-    carries its key), ``tombstone`` (null value).
+    carries its key), ``tombstone`` (null value). ``distinct=False`` skips
+    collapsing copies, for callers that pick per key anyway and so need no
+    shuffle of whole records.
     """
     msg = F.from_json(F.col("msg_value"), CHANGE_MESSAGE, {"mode": "PERMISSIVE"})
-    recs = distinct_records(changes).withColumn("__m", msg)
+    recs = (distinct_records(changes) if distinct else changes).withColumn("__m", msg)
     env = F.when(F.col("__m.payload").isNotNull(), F.col("__m.payload")).otherwise(
         F.struct(*[F.col(f"__m.{f}") for f in ["before", "after", "source", "op", "ts_ms"]]))
     recs = recs.withColumn("__e", env)
@@ -90,6 +92,17 @@ def passed_changes(changes: DataFrame) -> DataFrame:
     return filter_reason(parse_records(changes)).where(F.col("reason") == "passed")
 
 
+def change_candidates(changes: DataFrame) -> DataFrame:
+    """Every landed record's typed image with a ``passed`` flag, unfiltered.
+
+    Feeds a per-key pick that orders passed records first; filtering before
+    the pick would make Spark evaluate the JSON parse again inside the
+    pushed-down predicate.
+    """
+    return filter_reason(parse_records(changes, distinct=False)).withColumn(
+        "passed", F.col("reason") == "passed")
+
+
 def read_change_stream(spark, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """The landed change topic as a stream of records with the declared schema.

@@ -32,7 +32,7 @@ from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans import jobs
 from fxstar.plans.warehouse import Warehouse
 from fxstar.sources import feed
-from fxstar.sources.changes import RECORD_KEY, passed_changes
+from fxstar.sources.changes import change_candidates
 
 RATE_KEY = ["rate_date", "char_code"]
 LANDED_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -109,9 +109,7 @@ def replicate_batch(wh: Warehouse, batch: DataFrame) -> None:
     when staging holds an older one; a newly inserted key takes the landing
     time of that change as ``event_ts``.
     """
-    latest = cdc.latest_images(passed_changes(batch).select(
-        *RATE_KEY, "val_id", "num_code", "nominal", "name", "value", "lsn",
-        "kafka_ts", *RECORD_KEY), extra=("kafka_ts",))
+    latest = cdc.latest_images(change_candidates(batch), extra=("kafka_ts",))
     staged = wh.stage("stream_latest", latest)
     if staged.isEmpty():
         return
