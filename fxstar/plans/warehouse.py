@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fxstar import schemas
 from fxstar.storage import conform, list_children, path_exists, read_table
@@ -46,8 +47,10 @@ class Warehouse:
             if self.base is None or not path_exists(self.spark, f"{self.base}/{name}.parquet"):
                 return self.spark.createDataFrame([], schemas.TABLES[name])
             return read_table(self.spark, self.base, name)
-        df = self.spark.read.option("basePath", path).parquet(path)
-        return conform(df, name) if name in schemas.TABLES else df
+        if name in schemas.TABLES:
+            df = self.spark.read.schema(schemas.TABLES[name]).option("basePath", path).parquet(path)
+            return conform(df, name)
+        return self.spark.read.option("basePath", path).parquet(path)
 
     def read_raw(self, name: str) -> DataFrame:
         """The newest version with every stored column (partition columns included)."""
@@ -77,6 +80,30 @@ class Warehouse:
         writer.parquet(path)
         return self.read(name)
 
+    def read_partitioned(self, name: str, partition_col: str) -> DataFrame:
+        """The newest version of ``name``, laid out by the integer ``partition_col``, with that column."""
+        path = self.location(name)
+        schema = T.StructType(list(schemas.TABLES[name].fields) + [T.StructField(partition_col, T.IntegerType())])
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+
+    def is_partitioned(self, name: str) -> bool:
+        """Whether the newest version of ``name`` holds no unpartitioned data files."""
+        path = self.location(name)
+        return path is not None and not any(c.startswith("part-") for c in list_children(self.spark, path))
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_col: str) -> None:
+        """Replace, in the newest version of ``name``, the partitions that ``rows`` covers.
+
+        ``rows`` must hold every row of each partition it touches; other
+        partitions are neither read nor written. The rows are staged first,
+        so no partition is read while it is overwritten. A failed replace
+        leaves some partitions old and some new; re-running the same update
+        converges, because the updates applied here are idempotent.
+        """
+        staged = self.stage(f"{name}-parts", rows)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(self.location(name)))
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result under the warehouse and read it back.
 
