@@ -86,19 +86,30 @@ def ingest_rates(raw: DataFrame, docs: DataFrame, run_ts: dt.datetime) -> DataFr
 def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime) -> dict:
     """Archive payloads, quarantine rejected fetches and upsert accepted rows.
 
-    Returns the written tables and ``rows_parsed``, the number of elements
-    in accepted documents.
+    raw_rates is kept by month and only the months holding accepted rows
+    are rewritten. Returns the written tables, ``rows_parsed`` (the number
+    of elements in accepted documents), and the touched months' rows before
+    and after the load (``touched_before``, ``touched_after``), from which
+    the load's change events follow.
     """
     judged = wh.stage("judged_docs", feed.judged_documents(docs))
     quarantine = wh.write("feed_quarantine", judged.where(F.col("verdict") != "accepted")
                           .select("doc_id", "rate_date", "fetched_at", "http_status", "verdict",
                                   "archived", "n_elements"))
     payloads = wh.write("payloads", upsert_archive(wh.read("payloads"), archive_rows(judged, _ts(run_ts))))
-    rows = feed.accepted_rows(judged)
-    raw = wh.write("raw_rates", upsert_raw(wh.read("raw_rates"), latest_feed_rows(rows, _ts(run_ts))))
+    rows = wh.stage("ingest_rows", latest_feed_rows(feed.accepted_rows(judged), _ts(run_ts)))
+    raw, before, after = _upsert_raw_months(wh, rows)
     parsed = judged.agg(F.sum(F.when(F.col("verdict") == "accepted", F.col("n_elements")))).first()[0]
     return {"raw_rates": raw, "payloads": payloads, "feed_quarantine": quarantine,
-            "rows_parsed": int(parsed or 0)}
+            "rows_parsed": int(parsed or 0), "touched_before": before, "touched_after": after}
+
+
+def _upsert_raw_months(wh: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    wh.lay_out_by_month("raw_rates")
+    months = wh.touched_months(rows)
+    before = wh.stage("raw_before", wh.read_months("raw_rates", months))
+    wh.upsert_months("raw_rates", rows, upsert_raw)
+    return wh.read("raw_rates"), before, wh.read_months("raw_rates", months)
 
 
 def catchup_job(wh: Warehouse, docs: DataFrame) -> dict:
@@ -112,8 +123,8 @@ def catchup_job(wh: Warehouse, docs: DataFrame) -> dict:
     judged = wh.stage("judged_docs", feed.judged_documents(docs))
     payloads = wh.write("payloads", upsert_archive(wh.read("payloads"),
                                                    archive_rows(judged, F.col("fetched_at"))))
-    rows = feed.accepted_rows(judged)
-    raw = wh.write("raw_rates", upsert_raw(wh.read("raw_rates"), latest_feed_rows(rows, F.col("fetched_at"))))
+    rows = wh.stage("catchup_rows", latest_feed_rows(feed.accepted_rows(judged), F.col("fetched_at")))
+    raw, _, _ = _upsert_raw_months(wh, rows)
     counts = judged.select("doc_id", "fetched_at", "verdict",
                            F.when(F.col("verdict") == "accepted", F.col("n_elements"))
                            .otherwise(0).cast("long").alias("rows_parsed"))
@@ -220,14 +231,14 @@ def replicate_batch_job(wh: Warehouse, changes: DataFrame, run_ts: dt.datetime,
 def daily_run_job(wh: Warehouse, as_of: dt.date, run_ts: dt.datetime,
                   threshold: Decimal = marts.DEFAULT_THRESHOLD) -> DataFrame:
     """The whole daily chain; returns one row per step with its count."""
-    old_raw = wh.read("raw_rates")
     ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts)
     landed = wh.read("rate_changes")
     top_lsn = max(_max_long(landed.select(F.get_json_object("msg_value", "$.source.lsn").cast("long").alias("l")), "l"),
                   _max_long(landed.select(F.get_json_object("msg_value", "$.payload.source.lsn")
                                           .cast("long").alias("l")), "l"),
                   _max_long(wh.read("stg_rates"), "source_lsn"))
-    events = capture_changes(old_raw, ingest["raw_rates"], top_lsn + 1, run_ts)
+    # Only the months the load rewrote can differ, so the diff reads those alone.
+    events = capture_changes(ingest["touched_before"], ingest["touched_after"], top_lsn + 1, run_ts)
     stg = replicate_batch_job(wh, landed, run_ts, events)
     ods = refresh_ods_job(wh, run_ts)
     loaded = load_star_job(wh, as_of, run_ts)

@@ -10,15 +10,25 @@ written. Appends add files to the newest version the warehouse owns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxstar import schemas
 from fxstar.storage import conform, list_children, path_exists, read_table
 
 
+MONTH = "month_key"
+
+
+def month_of(date_col: str) -> Column:
+    """yyyyMM of a date column: the storage partition of the rate tables laid out by month."""
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -104,6 +114,41 @@ class Warehouse:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.location(name)))
 
+    def lay_out_by_month(self, name: str, date_col: str = "rate_date") -> None:
+        """Write ``name`` once partitioned by the month of ``date_col``, unless it already is.
+
+        Range partitioning on (month, key) splits a large month over many
+        writing tasks.
+        """
+        if not self.is_partitioned(name):
+            self.write(name, self.read(name).withColumn(MONTH, month_of(date_col)), partition_by=[MONTH],
+                       sort_within=[date_col, "char_code"])
+
+    def read_months(self, name: str, months: list[int]) -> DataFrame:
+        """The rows of the given months of a month-partitioned table (partition pruned)."""
+        return self.read_partitioned(name, MONTH).where(F.col(MONTH).isin(months)).drop(MONTH)
+
+    def touched_months(self, source: DataFrame, date_col: str = "rate_date") -> list[int]:
+        """Months of ``source``'s dates: one entry per calendar month, a bounded list."""
+        return sorted(r[0] for r in source.select(month_of(date_col)).distinct().collect() if r[0] is not None)
+
+    def upsert_months(self, name: str, source: DataFrame,
+                      upsert: Callable[[DataFrame, DataFrame], DataFrame],
+                      date_col: str = "rate_date") -> list[int]:
+        """Apply ``upsert(current, source)`` to the months ``source`` touches, and replace those only.
+
+        A key that includes the date lives in the month of its date, so the
+        months of the source rows are all that can change; untouched months
+        are neither read nor rewritten, and a run costs the size of its
+        months, not of the table. Returns the months replaced.
+        """
+        self.lay_out_by_month(name, date_col)
+        months = self.touched_months(source, date_col)
+        if months:
+            updated = upsert(self.read_months(name, months), source)
+            self.replace_partitions(name, updated.withColumn(MONTH, month_of(date_col)), MONTH)
+        return months
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result under the warehouse and read it back.
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,44 +30,12 @@ from fxstar import schemas
 from fxstar.operators import cdc
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans import jobs
-from fxstar.plans.warehouse import Warehouse
+from fxstar.plans.warehouse import MONTH, Warehouse, month_of
 from fxstar.sources import feed
 from fxstar.sources.changes import change_candidates
 
 RATE_KEY = ["rate_date", "char_code"]
 LANDED_KEY = ["topic", "kafka_partition", "kafka_offset"]
-MONTH = "month_key"
-
-
-def month_of(date_col: str) -> Column:
-    """yyyyMM of a date column, the storage partition of the rate tables the streams write."""
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
-
-
-def lay_out_by_month(wh: Warehouse, name: str) -> None:
-    """Write ``name`` once partitioned by the month of its rate date, unless it already is."""
-    if not wh.is_partitioned(name):
-        wh.write(name, wh.read(name).withColumn(MONTH, month_of("rate_date")), partition_by=[MONTH])
-
-
-def upsert_months(wh: Warehouse, name: str, source: DataFrame,
-                  upsert: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Apply ``upsert(current, source)`` to the months ``source`` touches, and replace those only.
-
-    A rate key lives in the month of its date, so the months of a batch's
-    rows are all that can change. Their list (one entry per calendar month,
-    a bounded set) is the only thing collected; untouched months are neither
-    read nor rewritten, so a micro-batch costs the size of its months, not
-    of the table.
-    """
-    months = [r[0] for r in source.select(month_of("rate_date")).distinct().collect()]
-    if not months:
-        return
-    current = wh.read_partitioned(name, MONTH).where(F.col(MONTH).isin(months)).drop(MONTH)
-    updated = upsert(current, source)
-    wh.replace_partitions(name, updated.withColumn(MONTH, month_of("rate_date")), MONTH)
-
-
 def read_landed(spark: SparkSession, folder: str, schema: StructType,
                 file_glob: str | None = None, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
@@ -141,7 +109,7 @@ def replicate_batch(wh: Warehouse, batch: DataFrame) -> None:
     """
     latest = cdc.latest_images(change_candidates(batch), extra=("kafka_ts",))
     staged = wh.stage("stream_latest", latest)
-    upsert_months(wh, "stg_rates", staged,
+    wh.upsert_months("stg_rates", staged,
                   lambda current, rows: cdc.apply_to_staging(current, rows, event_ts_col="kafka_ts"))
 
 
@@ -149,7 +117,7 @@ def replicate_changes(spark: SparkSession, source: str, wh: Warehouse, checkpoin
                       file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the change replication until it has caught up; return staging."""
-    lay_out_by_month(wh, "stg_rates")
+    wh.lay_out_by_month("stg_rates")
     stream = read_landed(spark, source, schemas.RATE_CHANGES, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, lambda batch, _: replicate_batch(wh, batch), checkpoint, None)
     return wh.read("stg_rates")
@@ -187,7 +155,7 @@ def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
         wh.read("payloads"), jobs.archive_rows(judged, F.col("fetched_at")), only_newer=True))
     rows = wh.stage("stream_rows", pick_per_key(feed.accepted_rows(judged), RATE_KEY, WRITE_ORDER,
                                                 [*jobs.RAW_BUSINESS, *WRITE_ORDER]))
-    upsert_months(wh, "raw_rates_ordered", rows, upsert_raw_ordered)
+    wh.upsert_months("raw_rates_ordered", rows, upsert_raw_ordered)
 
 
 def start_ordered_raw(wh: Warehouse) -> None:
@@ -196,7 +164,8 @@ def start_ordered_raw(wh: Warehouse) -> None:
         seeded = wh.read("raw_rates").select(
             "*", F.lit(None).cast("timestamp").alias("w_fetched_at"),
             F.lit(None).cast("long").alias("w_doc_id"), F.lit(None).cast("int").alias("w_pos"))
-        wh.write("raw_rates_ordered", seeded.withColumn(MONTH, month_of("rate_date")), partition_by=[MONTH])
+        wh.write("raw_rates_ordered", seeded.withColumn(MONTH, month_of("rate_date")), partition_by=[MONTH],
+                 sort_within=RATE_KEY)
 
 
 def feed_stream_ingest(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
