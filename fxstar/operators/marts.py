@@ -6,8 +6,8 @@ unrounded values; rounding happens once, on output.
 Partitioning: the monthly aggregate is partial before its shuffle. The
 top-k filter on a dense rank plans as a window group limit, so only the top
 rows of each month leave the map side. The previous-rate window partitions
-by currency; a currency holds one row per date, so a partition is bounded
-by the length of the calendar, not by the data volume.
+by currency and year, so a window group holds at most a year of one
+currency, however long or dense its history.
 """
 
 from __future__ import annotations
@@ -92,11 +92,25 @@ def refresh_top_mart(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame,
 
 
 def previous_rate(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:
-    """Every stored rate with its currency's previous stored rate, over all history."""
-    rows = facts_with_codes(fact, dim_currency)
-    w = Window.partitionBy("char_code").orderBy("rate_date_key")
-    return rows.select("rate_date_key", "char_code", "rate_value",
-                       F.lag("rate_value").over(w).alias("prev_rate"))
+    """Every stored rate with its currency's previous stored rate, over all history.
+
+    The window runs per (currency, year), so no task holds more than a
+    year of one currency however long or dense its history. The first row
+    of each year takes the last stored value of the currency's latest
+    earlier year, from a per-(currency, year) table of last values (one row
+    per currency and year, so small) that is itself lagged per currency.
+    """
+    rows = facts_with_codes(fact, dim_currency).select(
+        "rate_date_key", "char_code", "rate_value", F.expr("rate_date_key div 10000").alias("__year"))
+    in_year = Window.partitionBy("char_code", "__year").orderBy("rate_date_key")
+    lagged = rows.select("*", F.lag("rate_value").over(in_year).alias("__prev"),
+                         F.lag("rate_date_key").over(in_year).isNull().alias("__first"))
+    last = rows.groupBy("char_code", "__year").agg(F.max_by("rate_value", "rate_date_key").alias("__last"))
+    carry = last.select("char_code", "__year",
+                        F.lag("__last").over(Window.partitionBy("char_code").orderBy("__year")).alias("__carry"))
+    return lagged.join(carry, ["char_code", "__year"]).select(
+        "rate_date_key", "char_code", "rate_value",
+        F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")).alias("prev_rate"))
 
 
 def relative_change(prev: DataFrame, scale: int = 8) -> DataFrame:

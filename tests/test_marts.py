@@ -115,3 +115,13 @@ def test_relative_change_is_exact_and_signed(spark):
     assert out[("AAA", 20250602)] == D("0.33333333")
     assert out[("AAA", 20250603)] == D("-0.50000000")
     assert out[("ZER", 20250602)] is None
+
+
+def test_previous_rate_crosses_years_and_empty_years(spark):
+    series = {"AAA": [(day("2023-06-01"), "1"), (day("2023-12-31"), "2"), (day("2025-01-02"), "3"),
+                      (day("2025-01-03"), "4")],
+              "BBB": [(day("2024-12-31"), "7"), (day("2025-01-01"), "8")]}
+    fact, _, dc = star(spark, series)
+    got = {(r["char_code"], r["rate_date_key"]): r["prev_rate"] for r in marts.previous_rate(fact, dc).collect()}
+    assert got == {("AAA", 20230601): None, ("AAA", 20231231): D("1"), ("AAA", 20250102): D("2"),
+                   ("AAA", 20250103): D("3"), ("BBB", 20241231): None, ("BBB", 20250101): D("7")}
