@@ -53,12 +53,16 @@ def apply_defaults(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and stream checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster names it. Only when
-    the session has none (local runs and tests) is a fresh local folder made
-    and recorded in the session, so every later call agrees on it.
+    Taken from ``spark.checkpoint.dir`` as the cluster names it. A local
+    session without one (a laptop or a test) gets a fresh local folder,
+    recorded in the session so every later call agrees on it; a cluster
+    session without one is an error, since executors cannot share a folder
+    local to one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="fxstar-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
