@@ -37,7 +37,7 @@ def parse_records(changes: DataFrame, distinct: bool = True) -> DataFrame:
     shuffle of whole records.
     """
     msg = F.from_json(F.col("msg_value"), CHANGE_MESSAGE, {"mode": "PERMISSIVE"})
-    recs = (distinct_records(changes) if distinct else changes).withColumn("__m", msg)
+    recs = changes.withColumn("__m", msg)
     env = F.when(F.col("__m.payload").isNotNull(), F.col("__m.payload")).otherwise(
         F.struct(*[F.col(f"__m.{f}") for f in ["before", "after", "source", "op", "ts_ms"]]))
     recs = recs.withColumn("__e", env)
@@ -47,7 +47,7 @@ def parse_records(changes: DataFrame, distinct: bool = True) -> DataFrame:
     recs = recs.withColumn("__i", img)
     i = F.col("__i")
     src = F.col("__e.source")
-    return recs.select(
+    out = recs.select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts",
         F.coalesce(parsed, F.lit(False)).alias("parsed"),
         F.col("msg_value").isNull().alias("tombstone"),
@@ -65,6 +65,9 @@ def parse_records(changes: DataFrame, distinct: bool = True) -> DataFrame:
         (F.col("__e.after").isNotNull() & F.col("__e.after.rate_date").isNotNull()
          & F.col("__e.after.char_code").isNotNull()).alias("has_image"),
     )
+    # Copies collapse after the parse: a later filter on the parsed columns
+    # then sits above the aggregate and cannot be pushed under the parse.
+    return distinct_records(out) if distinct else out
 
 
 def cdc_unwrap(changes: DataFrame) -> DataFrame:
