@@ -91,26 +91,31 @@ def refresh_top_mart(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame,
     return mart_replace(top_rates, fresh, trailing_cutoff(as_of, months_back))
 
 
-def previous_rate(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:
-    """Every stored rate with its currency's previous stored rate, over all history.
-
-    The window runs per (currency, year), so no task holds more than a
-    year of one currency however long or dense its history. The first row
-    of each year takes the last stored value of the currency's latest
-    earlier year, from a per-(currency, year) table of last values (one row
-    per currency and year, so small) that is itself lagged per currency.
+def previous_in_history(rows: DataFrame, by: str, order: str, value: str, out: str) -> DataFrame:
+    """``rows`` with ``out``: the ``value`` of the row of the same ``by`` with the next smaller ``order``.
+
+    ``order`` is a yyyyMMdd integer key. The window runs per (``by``, year),
+    so no task holds more than a year of one group however long or dense
+    its history. The first row of each year takes the last value of the
+    group's latest earlier year, from a per-(group, year) table of last
+    values (one row per group and year, so small) lagged per group.
     """
-    rows = facts_with_codes(fact, dim_currency).select(
-        "rate_date_key", "char_code", "rate_value", F.expr("rate_date_key div 10000").alias("__year"))
-    in_year = Window.partitionBy("char_code", "__year").orderBy("rate_date_key")
-    lagged = rows.select("*", F.lag("rate_value").over(in_year).alias("__prev"),
-                         F.lag("rate_date_key").over(in_year).isNull().alias("__first"))
-    last = rows.groupBy("char_code", "__year").agg(F.max_by("rate_value", "rate_date_key").alias("__last"))
-    carry = last.select("char_code", "__year",
-                        F.lag("__last").over(Window.partitionBy("char_code").orderBy("__year")).alias("__carry"))
-    return lagged.join(carry, ["char_code", "__year"]).select(
-        "rate_date_key", "char_code", "rate_value",
-        F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")).alias("prev_rate"))
+    year = F.expr(f"{order} div 10000")
+    keyed = rows.withColumn("__year", year)
+    in_year = Window.partitionBy(by, "__year").orderBy(order)
+    lagged = keyed.select("*", F.lag(value).over(in_year).alias("__prev"),
+                          F.lag(order).over(in_year).isNull().alias("__first"))
+    last = keyed.groupBy(by, "__year").agg(F.max_by(value, order).alias("__last"))
+    carry = last.select(by, "__year", F.lag("__last").over(Window.partitionBy(by).orderBy("__year")).alias("__carry"))
+    joined = lagged.join(carry, [by, "__year"])
+    return joined.select(*rows.columns,
+                         F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")).alias(out))
+
+
+def previous_rate(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:
+    """Every stored rate with its currency's previous stored rate, over all history."""
+    rows = facts_with_codes(fact, dim_currency).select("rate_date_key", "char_code", "rate_value")
+    return previous_in_history(rows, "char_code", "rate_date_key", "rate_value", "prev_rate")
 
 
 def relative_change(prev: DataFrame, scale: int = 8) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstar.functions.calendar import trailing_cutoff
-from fxstar.operators import cdc, marts, star
+from fxstar.operators import cdc, marts, reports, star
 from fxstar.operators.checks import unique_key_check as unique_key_report
 from fxstar.plans import jobs
 from fxstar.plans.warehouse import Warehouse
@@ -150,6 +150,20 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
                                "dim_date", "fact_rate", "rate_alerts", "top_rates"]})
 
 
+def mart_drift_check(spark: SparkSession, folder: str, k: int = marts.DEFAULT_K) -> DataFrame:
+    return reports.mart_drift_check(_t(spark, folder, "top_rates"), *_star_tables(spark, folder), k)
+
+
+def series_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.series_gap_report(_t(spark, folder, "fact_rate"), _t(spark, folder, "dim_currency"))
+
+
+def alert_staleness_report(spark: SparkSession, folder: str,
+                           threshold: Decimal = marts.DEFAULT_THRESHOLD) -> DataFrame:
+    return reports.alert_staleness_report(_t(spark, folder, "rate_alerts"), *_star_tables(spark, folder),
+                                          threshold)
+
+
 # ---------------------------------------------------------------- marts and alerts (jobs)
 
 def refresh_top_mart(spark: SparkSession, folder: str, as_of: dt.date | None = None,
