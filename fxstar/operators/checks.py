@@ -1,4 +1,4 @@
-"""Integrity reports that replace the reference database's constraints."""
+"""Integrity reports that stand in for database key constraints on Parquet tables."""
 
 from __future__ import annotations
 
