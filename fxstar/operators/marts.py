@@ -57,16 +57,50 @@ def _exact_mean(avg: DataFrame):
     return ratio_round(F.col("sum_value"), F.col("n_rates"), RANK_SCALE)
 
 
-def monthly_dense_rank(avg: DataFrame) -> DataFrame:
-    """Dense rank of the unrounded mean within each month, highest first."""
-    w = Window.partitionBy("month_start").orderBy(_exact_mean(avg).desc())
-    return avg.select("month_start", "char_code", "avg_rate",
-                      F.dense_rank().over(w).cast("int").alias("rank_in_month"))
+RANK_SLICES = 64
+
+
+def monthly_dense_rank(avg: DataFrame, slices: int = RANK_SLICES) -> DataFrame:
+    """Dense rank of the unrounded mean within each month, highest first.
+
+    A month is ranked in ``slices`` value ranges rather than in one task.
+    Approximate quantiles of each month's means (one row per month) cut it
+    into ranges; a row's slice is the number of cut points above its mean,
+    so equal means always share a slice and every mean of a lower slice is
+    higher than every mean of a later one. Each slice is ranked on its own,
+    and a table of distinct-mean counts per (month, slice), small and
+    bounded by the calendar, gives each slice its offset. The rank is exact
+    whatever the quantiles' accuracy; only the balance of the slices
+    depends on it.
+    """
+    keyed = avg.select("month_start", "char_code", "avg_rate", _exact_mean(avg).alias("__mean"))
+    if slices > 1:
+        probs = [i / slices for i in range(1, slices)]
+        cuts = keyed.groupBy("month_start").agg(F.percentile_approx("__mean", probs, 10000).alias("__cuts"))
+        sliced = keyed.join(F.broadcast(cuts), "month_start").withColumn(
+            "__slice", F.size(F.filter("__cuts", lambda c: c > F.col("__mean"))))
+    else:
+        sliced = keyed.withColumn("__slice", F.lit(0))
+    in_slice = Window.partitionBy("month_start", "__slice").orderBy(F.col("__mean").desc())
+    local = sliced.withColumn("__local", F.dense_rank().over(in_slice))
+    counts = sliced.groupBy("month_start", "__slice").agg(F.countDistinct("__mean").alias("__n"))
+    before = Window.partitionBy("month_start").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("month_start", "__slice", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return local.join(offsets, ["month_start", "__slice"]).select(
+        "month_start", "char_code", "avg_rate", (F.col("__offset") + F.col("__local")).cast("int").alias("rank_in_month"))
 
 
 def top_k_with_ties(avg: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Ranks 1..k of each month; ties share a rank, so a month may hold more than k rows."""
-    return monthly_dense_rank(avg).where(F.col("rank_in_month") <= k)
+    """Ranks 1..k of each month; ties share a rank, so a month may hold more than k rows.
+
+    The filter on a dense rank over the month plans as a window group limit:
+    every task keeps only the rows within the top k ranks of each month it
+    sees before the shuffle, so no task receives more than k ranks of
+    candidates per month and input task.
+    """
+    w = Window.partitionBy("month_start").orderBy(_exact_mean(avg).desc())
+    ranked = avg.select("month_start", "char_code", "avg_rate", F.dense_rank().over(w).cast("int").alias("rank_in_month"))
+    return ranked.where(F.col("rank_in_month") <= k)
 
 
 def mart_rows(star: DataFrame, as_of: dt.date, run_ts: dt.datetime, k: int = DEFAULT_K,

@@ -125,3 +125,19 @@ def test_previous_rate_crosses_years_and_empty_years(spark):
     got = {(r["char_code"], r["rate_date_key"]): r["prev_rate"] for r in marts.previous_rate(fact, dc).collect()}
     assert got == {("AAA", 20230601): None, ("AAA", 20231231): D("1"), ("AAA", 20250102): D("2"),
                    ("AAA", 20250103): D("3"), ("BBB", 20241231): None, ("BBB", 20250101): D("7")}
+
+
+def test_sliced_dense_rank_equals_the_plain_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(day("2025-06-01") if i % 3 else day("2025-07-01"), f"C{i:03d}", 1, D(str((i * 7) % 13)), D(str((i * 7) % 13)))
+            for i in range(150)]
+    avg = spark.createDataFrame(rows, "month_start date, char_code string, n_rates bigint, sum_value decimal(38,4), "
+                                      "avg_rate decimal(18,4)")
+    plain = avg.select("month_start", "char_code", F.dense_rank().over(
+        Window.partitionBy("month_start").orderBy(F.col("sum_value").desc())).alias("r"))
+    for slices in [1, 3, 8, 64]:
+        sliced = marts.monthly_dense_rank(avg, slices)
+        got = sorted((r["month_start"], r["char_code"], r["rank_in_month"]) for r in sliced.collect())
+        assert got == sorted((r["month_start"], r["char_code"], r["r"]) for r in plain.collect()), slices
