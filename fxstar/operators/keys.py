@@ -32,12 +32,13 @@ def assign_keys(new_rows: DataFrame, natural_key: Sequence[str], key_col: str,
         "__local", F.row_number().over(Window.partitionBy("__bucket").orderBy(*natural_key)))
     sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     # One row per non-empty bucket: a bounded table, so the running total
-    # over it may share one partition and be broadcast back.
+    # over it may share one partition; its join back is left to the planner,
+    # which broadcasts it once its size is known to be small.
     offsets = sizes.select(
         "__bucket",
         (F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"))
-    keyed = local.join(F.broadcast(offsets), "__bucket")
+    keyed = local.join(offsets, "__bucket")
     return keyed.withColumn(
         key_col,
         (F.lit(int(start_after)) + F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("long"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fxstar.functions.calendar import trailing_cutoff
 from fxstar.functions.exact import at_least_ratio, ratio_round
 from fxstar.operators.keys import assign_keys, max_key
+from fxstar.operators.sizing import broadcast_if_small
 from fxstar.operators.star import calendar_dim, facts_with_codes, star_join
 
 DEFAULT_THRESHOLD = Decimal("0.05")
@@ -77,7 +78,7 @@ def monthly_dense_rank(avg: DataFrame, slices: int = RANK_SLICES) -> DataFrame:
     if slices > 1:
         probs = [i / slices for i in range(1, slices)]
         cuts = keyed.groupBy("month_start").agg(F.percentile_approx("__mean", probs, 10000).alias("__cuts"))
-        sliced = keyed.join(F.broadcast(cuts), "month_start").withColumn(
+        sliced = keyed.join(broadcast_if_small(cuts), "month_start").withColumn(
             "__slice", F.size(F.filter("__cuts", lambda c: c > F.col("__mean"))))
     else:
         sliced = keyed.withColumn("__slice", F.lit(0))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fxstar.functions.exact import at_least_ratio
 from fxstar.operators.marts import DEFAULT_K, DEFAULT_THRESHOLD, monthly_avg, previous_in_history, \
     previous_rate, top_k_with_ties
+from fxstar.operators.sizing import broadcast_if_small
 from fxstar.operators.star import calendar_dim, facts_with_codes, star_join
 
 
@@ -27,10 +28,11 @@ def mart_drift_check(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame,
     is where drift accumulates). ``status`` is "added" (ranked now, not
     stored), "dropped" (stored, not ranked now), "rank_changed" or
     "avg_changed". The mart has one row per month and ranked code, a size
-    fixed by the calendar, so its month list is broadcast to restrict the
-    facts before they are averaged.
+    fixed by the calendar, so its month list is small enough to broadcast
+    (checked against the session's limit) to restrict the facts before they
+    are averaged.
     """
-    months = F.broadcast(top_rates.select("month_start").distinct())
+    months = broadcast_if_small(top_rates.select("month_start").distinct())
     rows = star_join(fact, dim_date, dim_currency).join(months, "month_start", "left_semi")
     fresh = top_k_with_ties(monthly_avg(rows), k).select(
         "month_start", "char_code", F.col("avg_rate").alias("fresh_avg"),

@@ -1,0 +1,30 @@
+"""Size-checked broadcast hints."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    """The session's broadcast limit in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
+    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``, computed from file sizes and plan statistics without a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is within ``limit_bytes``.
+
+    The limit defaults to the session's broadcast threshold. A larger side
+    is returned unmarked, so the planner keeps a shuffle join for it, and
+    adaptive execution can still broadcast it once a stage has measured it
+    small.
+    """
+    limit = broadcast_threshold(df) if limit_bytes is None else limit_bytes
+    if limit < 0:
+        return df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df

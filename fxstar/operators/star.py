@@ -1,10 +1,11 @@
 """Star-schema maintenance: calendar and currency dimensions and the daily fact.
 
 Broadcast policy: ``dim_date`` holds one row per calendar day, a size fixed
-by the calendar, so it is broadcast explicitly. ``dim_currency`` grows with
-the number of currencies, so it carries no hint; adaptive execution turns
-its join into a broadcast at run time only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold``, and keeps a shuffle join beyond.
+by the calendar; it is marked for broadcast after its size estimate is
+checked against the session's limit. ``dim_currency`` grows with the number
+of currencies, so it carries no hint; the planner and adaptive execution
+broadcast it only when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold``, and keep a shuffle join beyond.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fxstar.functions.calendar import date_key, month_start
 from fxstar.operators.keys import assign_keys, max_key
+from fxstar.operators.sizing import broadcast_if_small
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -23,8 +25,13 @@ CURRENCY_ATTRS = ["num_code", "val_id", "name", "nominal"]
 
 
 def calendar_dim(dim_date: DataFrame) -> DataFrame:
-    """The calendar dimension marked for broadcast (size bounded by the calendar)."""
-    return F.broadcast(dim_date)
+    """The calendar dimension, marked for broadcast when its measured size allows.
+
+    It holds one row per calendar day, so it stays small; the hint is still
+    given only after checking its size estimate against the session's
+    broadcast limit.
+    """
+    return broadcast_if_small(dim_date)
 
 
 def dim_date_derive(ods: DataFrame) -> DataFrame:

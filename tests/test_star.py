@@ -83,5 +83,16 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_calendar(spark):
     for df in [mart, alerts]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    mart_plan = mart._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in mart_plan.lower()
+    mart.collect()
+    assert "BroadcastHashJoin" in mart._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_hint_follows_the_size_check(spark):
+    from fxstar.operators.sizing import broadcast_if_small
+    small = spark.range(10)
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(broadcast_if_small(small))
+    assert not hinted(broadcast_if_small(small, limit_bytes=0))
