@@ -137,3 +137,13 @@ def read_kafka_stream(spark, bootstrap_servers: str, topic: str,
         "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"))
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Publish ``(topic, msg_key, msg_value)`` records to Kafka, each to its own topic.
+
+    Needs the Kafka connector on the classpath; without a broker, records are
+    written as JSON lines instead (see ``fxstar.plans.queries.cdc_publish``).
+    """
+    (records.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
