@@ -141,3 +141,20 @@ def test_sliced_dense_rank_equals_the_plain_window_rank(spark):
         sliced = marts.monthly_dense_rank(avg, slices)
         got = sorted((r["month_start"], r["char_code"], r["rank_in_month"]) for r in sliced.collect())
         assert got == sorted((r["month_start"], r["char_code"], r["r"]) for r in plain.collect()), slices
+
+
+def test_backfill_replay_stamps_each_month_by_the_last_run_covering_it(spark, scratch):
+    from fxstar.plans import jobs
+    from fxstar.plans.warehouse import Warehouse
+
+    series = {"AAA": [(day(f"2025-{m:02d}-10"), str(m)) for m in range(1, 8)]}
+    fact, dd, dc = star(spark, series)
+    old = table(spark, "top_rates", [(day("2025-01-01"), "OLD", D("1"), 1, ts("2025-01-31T00:00:00"))])
+    base = f"{scratch}/base"
+    for name, df in [("fact_rate", fact), ("dim_date", dd), ("dim_currency", dc), ("top_rates", old)]:
+        df.write.parquet(f"{base}/{name}.parquet")
+    mart = jobs.mart_backfill_job(Warehouse(spark, f"{scratch}/wh", base=base), day("2025-06-29"), day("2025-07-02"))
+    got = {(r["month_start"].isoformat(), r["char_code"]): r["refreshed_at"].isoformat() for r in mart.collect()}
+    assert got == {("2025-01-01", "OLD"): "2025-01-31T00:00:00",
+                   ("2025-02-01", "AAA"): "2025-06-30T00:00:00",     # last run with cutoff 2025-02-01
+                   **{(f"2025-{m:02d}-01", "AAA"): "2025-07-02T00:00:00" for m in range(3, 8)}}
