@@ -11,14 +11,15 @@ written. Appends add files to the newest version the warehouse owns.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxstar import schemas
-from fxstar.storage import conform, list_children, path_exists, read_table
+from fxstar.storage import conform, list_children, path_exists, read_table, remove_own_folder
 
 
 MONTH = "month_key"
@@ -34,6 +35,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: str | None = None
+    staged: list[str] = field(default_factory=list)
 
     def _versions(self, name: str) -> list[int]:
         out = []
@@ -121,8 +123,9 @@ class Warehouse:
         writing tasks.
         """
         if not self.is_partitioned(name):
+            keys = [c for c in schemas.KEYS.get(name, [date_col]) if c != date_col]
             self.write(name, self.read(name).withColumn(MONTH, month_of(date_col)), partition_by=[MONTH],
-                       sort_within=[date_col, "char_code"])
+                       sort_within=[date_col, *keys])
 
     def read_months(self, name: str, months: list[int]) -> DataFrame:
         """The rows of the given months of a month-partitioned table (partition pruned)."""
@@ -155,10 +158,16 @@ class Warehouse:
         Cuts lineage, and fixes a result computed from a table before that
         table is written to.
         """
-        path = f"{self.root}/_stage/{name}-{len(list_children(self.spark, f'{self.root}/_stage'))}"
+        path = f"{self.root}/_stage/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(path)
+        self.staged.append(path)
         return self.spark.read.parquet(path)
 
+    def drop_stages(self) -> None:
+        """Remove the intermediate results this warehouse object staged, once nothing reads them."""
+        while self.staged:
+            remove_own_folder(self.spark, self.staged.pop())
+
     def append(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add ``rows`` to table ``name`` without rewriting what is stored."""
         path = self.location(name)

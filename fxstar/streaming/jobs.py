@@ -110,7 +110,8 @@ def replicate_batch(wh: Warehouse, batch: DataFrame) -> None:
     latest = cdc.latest_images(change_candidates(batch), extra=("kafka_ts",))
     staged = wh.stage("stream_latest", latest)
     wh.upsert_months("stg_rates", staged,
-                  lambda current, rows: cdc.apply_to_staging(current, rows, event_ts_col="kafka_ts"))
+                     lambda current, rows: cdc.apply_to_staging(current, rows, event_ts_col="kafka_ts"))
+    wh.drop_stages()
 
 
 def replicate_changes(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
@@ -148,14 +149,17 @@ def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Judge, archive, quarantine and load one micro-batch of landed fetches."""
     judged = wh.stage("stream_judged", feed.judged_documents(batch))
     if judged.isEmpty():
+        wh.drop_stages()
         return
     rejected = judged.where(F.col("verdict") != "accepted")
     wh.append("feed_quarantine", rejected)
-    wh.write("payloads", jobs.upsert_archive(
-        wh.read("payloads"), jobs.archive_rows(judged, F.col("fetched_at")), only_newer=True))
+    archive = wh.stage("stream_archive", jobs.archive_rows(judged, F.col("fetched_at")))
+    wh.upsert_months("payloads", archive,
+                     lambda current, offered: jobs.upsert_archive(current, offered, only_newer=True))
     rows = wh.stage("stream_rows", pick_per_key(feed.accepted_rows(judged), RATE_KEY, WRITE_ORDER,
                                                 [*jobs.RAW_BUSINESS, *WRITE_ORDER]))
     wh.upsert_months("raw_rates_ordered", rows, upsert_raw_ordered)
+    wh.drop_stages()
 
 
 def start_ordered_raw(wh: Warehouse) -> None:
