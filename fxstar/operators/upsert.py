@@ -89,8 +89,3 @@ def keyed_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
         dtype = target.schema[c].dataType
         out.append(F.when(~had, ins).when(matched, upd).otherwise(old).cast(dtype).alias(c))
     return joined.select(*keys, *out).select(*target.columns)
-
-
-def anti_by_key(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key has no row in ``other`` (``NOT EXISTS``)."""
-    return df.join(other.select(*keys), list(keys), "left_anti")

@@ -20,7 +20,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstar.functions.calendar import trailing_cutoff
 from fxstar.operators import cdc, marts, reports, star
 from fxstar.operators.checks import unique_key_check as unique_key_report
 from fxstar.plans import jobs
@@ -41,12 +40,6 @@ def _latest(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
-def _as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.astimezone(UTC).date() if value.tzinfo else value.date()
-    return value
-
-
 def midnight_after(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0, 0), tzinfo=UTC)
 
@@ -402,7 +395,3 @@ def warehouse_daily_run(spark: SparkSession, folder: str, as_of: dt.date | None
                         run_ts: dt.datetime | None = None) -> DataFrame:
     as_of = as_of or feed_clock(spark, folder)
     return jobs.daily_run_job(warehouse(spark, folder), as_of, run_ts or midnight_after(as_of))
-
-
-def mart_cutoff(as_of: dt.date) -> dt.date:
-    return trailing_cutoff(as_of)

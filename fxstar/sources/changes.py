@@ -90,11 +90,6 @@ def cdc_filter(changes: DataFrame) -> DataFrame:
     return filter_reason(parse_records(changes)).select(*RECORD_KEY, "reason")
 
 
-def passed_changes(changes: DataFrame) -> DataFrame:
-    """Records that may reach staging: this table's inserts, updates and snapshot reads."""
-    return filter_reason(parse_records(changes)).where(F.col("reason") == "passed")
-
-
 def change_candidates(changes: DataFrame) -> DataFrame:
     """Every landed record's typed image with a ``passed`` flag, unfiltered.
 

@@ -35,9 +35,6 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-VERDICTS = ["http_error", "malformed", "bad_bytes", "empty", "bad_row", "accepted"]
-
-
 def http_ok(status: Column) -> Column:
     return status.between(200, 299)
 
