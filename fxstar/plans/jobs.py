@@ -83,9 +83,17 @@ def ingest_rates(raw: DataFrame, docs: DataFrame, run_ts: dt.datetime) -> DataFr
     return upsert_raw(raw, latest_feed_rows(feed.accepted_rows(judged), _ts(run_ts)))
 
 
-def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime) -> dict:
+class RejectedFetches(ValueError):
+    """A strict ingest met fetches that break the raw table's rules."""
+
+
+def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict: bool = False) -> dict:
     """Archive payloads, quarantine rejected fetches and upsert accepted rows.
 
+    With ``strict``, a successful fetch whose document is malformed, holds
+    undecodable bytes or breaks a row rule fails the run before anything
+    is written, instead of being quarantined.
+
     raw_rates is kept by month and only the months holding accepted rows
     are rewritten. Returns the written tables, ``rows_parsed`` (the number
     of elements in accepted documents), and the touched months' rows before
@@ -93,6 +101,12 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime) -> dic
     the load's change events follow.
     """
     judged = wh.stage("judged_docs", feed.judged_documents(docs))
+    if strict:
+        broken = judged.where(F.col("verdict").isin("malformed", "bad_bytes", "bad_row"))
+        first = broken.orderBy("doc_id").select("doc_id", "verdict").first()
+        if first is not None:
+            raise RejectedFetches(f"{broken.count()} fetches break the rules, first doc_id {first['doc_id']} "
+                                  f"({first['verdict']})")
     quarantine = wh.write("feed_quarantine", judged.where(F.col("verdict") != "accepted")
                           .select("doc_id", "rate_date", "fetched_at", "http_status", "verdict",
                                   "archived", "n_elements"))

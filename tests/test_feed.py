@@ -170,3 +170,18 @@ def test_backfill_lists_unloaded_days_in_the_window(spark):
            .orderBy("rate_date").collect()]
     assert got == ["2025-05-19", "2025-05-21", "2025-05-22"]
     assert feed.backfill_dates(raw, day("2025-05-22"), day("2025-05-18")).count() == 0
+
+
+def test_strict_ingest_fails_before_writing(spark, scratch):
+    import pytest
+
+    from fxstar.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    rows = [(1, "2025-06-01", "2025-06-01 10:00:00", 200, document(valute("USD"))),
+            (2, "2025-06-02", "2025-06-02 10:00:00", 200, document(valute("USD", value="abc")))]
+    with pytest.raises(jobs.RejectedFetches, match="first doc_id 2"):
+        jobs.ingest_rates_job(wh, docs(spark, rows), ts("2025-06-03T00:00:00"), strict=True)
+    assert wh.location("raw_rates") is None and wh.location("payloads") is None
+    loaded = jobs.ingest_rates_job(wh, docs(spark, rows[:1]), ts("2025-06-03T00:00:00"), strict=True)
+    assert loaded["rows_parsed"] == 1
