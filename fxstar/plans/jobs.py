@@ -247,10 +247,11 @@ def daily_run_job(wh: Warehouse, as_of: dt.date, run_ts: dt.datetime,
     """The whole daily chain; returns one row per step with its count."""
     ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts)
     landed = wh.read("rate_changes")
-    top_lsn = max(_max_long(landed.select(F.get_json_object("msg_value", "$.source.lsn").cast("long").alias("l")), "l"),
-                  _max_long(landed.select(F.get_json_object("msg_value", "$.payload.source.lsn")
-                                          .cast("long").alias("l")), "l"),
-                  _max_long(wh.read("stg_rates"), "source_lsn"))
+    # New capture events must order after every landed change: one pass over
+    # the topic finds the largest log position, bare or wrapped.
+    landed_lsn = F.coalesce(F.get_json_object("msg_value", "$.payload.source.lsn"),
+                            F.get_json_object("msg_value", "$.source.lsn")).try_cast("long")
+    top_lsn = max(_max_long(landed.select(landed_lsn.alias("l")), "l"), _max_long(wh.read("stg_rates"), "source_lsn"))
     # Only the months the load rewrote can differ, so the diff reads those alone.
     events = capture_changes(ingest["touched_before"], ingest["touched_after"], top_lsn + 1, run_ts)
     stg = replicate_batch_job(wh, landed, run_ts, events)
