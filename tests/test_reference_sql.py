@@ -9,6 +9,7 @@ import pytest
 
 from compare import compare, duckdb_over
 from fxstar.plans import queries
+from fxstar.streaming import queries as streaming_queries
 
 SQL_NAMES = sorted(p.stem for p in queries.SQL_FOLDER.glob("*.sql"))
 
@@ -25,6 +26,7 @@ def _folders():
 @pytest.mark.parametrize("name", SQL_NAMES)
 def test_query_matches_sql(spark, folder, name):
     con = duckdb_over(folder)
-    df = getattr(queries, name)(spark, folder)
+    query = getattr(queries, name, None) or getattr(streaming_queries, name)
+    df = query(spark, folder)
     ok, message = compare(df, con, queries.reference_sql(name))
     assert ok, message
