@@ -87,7 +87,8 @@ class RejectedFetches(ValueError):
     """A strict ingest met fetches that break the raw table's rules."""
 
 
-def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict: bool = False) -> dict:
+def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict: bool = False,
+                     keep_touched: bool = False) -> dict:
     """Archive payloads, quarantine rejected fetches and upsert accepted rows.
 
     With ``strict``, a successful fetch whose document is malformed, holds
@@ -97,8 +98,8 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
     raw_rates is kept by month and only the months holding accepted rows
     are rewritten. Returns the written tables, ``rows_parsed`` (the number
     of elements in accepted documents), and the touched months' rows before
-    and after the load (``touched_before``, ``touched_after``), from which
-    the load's change events follow.
+    and after the load (``touched_before``, ``touched_after``, with
+    ``keep_touched``), from which the load's change events follow.
     """
     judged = wh.stage("judged_docs", feed.judged_documents(docs))
     if strict:
@@ -112,14 +113,18 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
                                   "archived", "n_elements"))
     payloads = wh.write("payloads", upsert_archive(wh.read("payloads"), archive_rows(judged, _ts(run_ts))))
     rows = wh.stage("ingest_rows", latest_feed_rows(feed.accepted_rows(judged), _ts(run_ts)))
-    raw, before, after = _upsert_raw_months(wh, rows)
+    raw, before, after = _upsert_raw_months(wh, rows, keep_touched)
     parsed = judged.agg(F.sum(F.when(F.col("verdict") == "accepted", F.col("n_elements")))).first()[0]
     return {"raw_rates": raw, "payloads": payloads, "feed_quarantine": quarantine,
             "rows_parsed": int(parsed or 0), "touched_before": before, "touched_after": after}
 
 
-def _upsert_raw_months(wh: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _upsert_raw_months(wh: Warehouse, rows: DataFrame, keep_touched: bool = False):
+    """raw_rates after upserting ``rows`` by month, and optionally the touched months before and after."""
     wh.lay_out_by_month("raw_rates")
+    if not keep_touched:
+        wh.upsert_months("raw_rates", rows, upsert_raw)
+        return wh.read("raw_rates"), None, None
     months = wh.touched_months(rows)
     before = wh.stage("raw_before", wh.read_months("raw_rates", months))
     wh.upsert_months("raw_rates", rows, upsert_raw)
@@ -245,7 +250,7 @@ def replicate_batch_job(wh: Warehouse, changes: DataFrame, run_ts: dt.datetime,
 def daily_run_job(wh: Warehouse, as_of: dt.date, run_ts: dt.datetime,
                   threshold: Decimal = marts.DEFAULT_THRESHOLD) -> DataFrame:
     """The whole daily chain; returns one row per step with its count."""
-    ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts)
+    ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts, keep_touched=True)
     landed = wh.read("rate_changes")
     # New capture events must order after every landed change: one pass over
     # the topic finds the largest log position, bare or wrapped.
