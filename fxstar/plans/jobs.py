@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxstar.functions.calendar import trailing_cutoff
@@ -101,7 +101,10 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
     and after the load (``touched_before``, ``touched_after``, with
     ``keep_touched``), from which the load's change events follow.
     """
-    judged = wh.stage("judged_docs", feed.judged_documents(docs))
+    # The parsed-row count is observed while the judged fetches are written.
+    counted = Observation("ingest")
+    judged = wh.stage("judged_docs", feed.judged_documents(docs).observe(
+        counted, F.sum(F.when(F.col("verdict") == "accepted", F.col("n_elements"))).alias("rows_parsed")))
     if strict:
         broken = judged.where(F.col("verdict").isin("malformed", "bad_bytes", "bad_row"))
         first = broken.orderBy("doc_id").select("doc_id", "verdict").first()
@@ -114,7 +117,7 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
     payloads = wh.write("payloads", upsert_archive(wh.read("payloads"), archive_rows(judged, _ts(run_ts))))
     rows = wh.stage("ingest_rows", latest_feed_rows(feed.accepted_rows(judged), _ts(run_ts)))
     raw, before, after = _upsert_raw_months(wh, rows, keep_touched)
-    parsed = judged.agg(F.sum(F.when(F.col("verdict") == "accepted", F.col("n_elements")))).first()[0]
+    parsed = counted.get.get("rows_parsed")
     return {"raw_rates": raw, "payloads": payloads, "feed_quarantine": quarantine,
             "rows_parsed": int(parsed or 0), "touched_before": before, "touched_after": after}
 
