@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxstar.functions.calendar import date_key
 from fxstar.functions.exact import at_least_ratio
 from fxstar.operators.marts import DEFAULT_K, DEFAULT_THRESHOLD, monthly_avg, previous_in_history, \
     previous_rate, top_k_with_ties
@@ -85,3 +86,41 @@ def alert_staleness_report(rate_alerts: DataFrame, fact: DataFrame, dim_date: Da
                      F.col("prev_value").alias("stored_prev"), "current_prev",
                      F.col("new_value").alias("stored_new"), "current_new")
             .where(F.col("status").isNotNull()))
+
+
+def change_lag_report(candidates: DataFrame) -> DataFrame:
+    """Per landing day: passed changes, keys they touch, the largest source-to-landing lag, the oldest date.
+
+    ``candidates`` are parsed landed records, each distinct record once, with
+    their ``passed`` flag (see ``fxstar.sources.changes``). The lag is the
+    landing time minus the source's commit time, in milliseconds; the
+    oldest rate date shows how far back corrections reach.
+    """
+    passed = candidates.where(F.col("passed"))
+    return passed.groupBy(F.to_date("kafka_ts").alias("land_date")).agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.countDistinct("rate_date", "char_code").alias("n_keys"),
+        F.max(F.unix_millis("kafka_ts") - F.col("source_ts_ms")).alias("max_lag_ms"),
+        F.min("rate_date").alias("oldest_rate_date"))
+
+
+ATTRIBUTES = ["num_code", "val_id", "name", "nominal"]
+
+
+def currency_attribute_history(ods: DataFrame) -> DataFrame:
+    """Each change of a currency's descriptive attributes between consecutive stored days.
+
+    One row per (currency, day, attribute) whose value differs from the
+    currency's previous stored day, with both values as text. The currency
+    dimension keeps no history, so this is where renames and nominal
+    changes remain visible.
+    """
+    rows = ods.select("char_code", "rate_date", date_key(F.col("rate_date")).alias("date_key"),
+                      F.struct(*[F.col(a).cast("string").alias(a) for a in ATTRIBUTES]).alias("attrs"))
+    prev = previous_in_history(rows, "char_code", "date_key", "attrs", "prev_attrs")
+    changes = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"prev_attrs.{a}").alias("old_value"),
+                                 F.col(f"attrs.{a}").alias("new_value")) for a in ATTRIBUTES])
+    exploded = prev.where(F.col("prev_attrs").isNotNull()).select(
+        "char_code", F.col("rate_date").alias("changed_on"), F.explode(changes).alias("c"))
+    return (exploded.select("char_code", "changed_on", "c.attribute", "c.old_value", "c.new_value")
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))

@@ -157,6 +157,14 @@ def alert_staleness_report(spark: SparkSession, folder: str,
                                           threshold)
 
 
+def change_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.change_lag_report(chg.change_candidates(_t(spark, folder, "rate_changes"), distinct=True))
+
+
+def currency_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.currency_attribute_history(_t(spark, folder, "ods_rates"))
+
+
 # ---------------------------------------------------------------- marts and alerts (jobs)
 
 def refresh_top_mart(spark: SparkSession, folder: str, as_of: dt.date | None = None,

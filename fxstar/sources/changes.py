@@ -53,6 +53,7 @@ def parse_records(changes: DataFrame, distinct: bool = True) -> DataFrame:
         F.col("msg_value").isNull().alias("tombstone"),
         op.alias("op"),
         src["lsn"].alias("lsn"),
+        src["ts_ms"].alias("source_ts_ms"),
         F.concat(src["schema"], F.lit("."), src["table"]).alias("src_table"),
         F.date_from_unix_date(i["rate_date"].try_cast("int")).alias("rate_date"),
         i["val_id"].alias("val_id"),
@@ -90,14 +91,14 @@ def cdc_filter(changes: DataFrame) -> DataFrame:
     return filter_reason(parse_records(changes)).select(*RECORD_KEY, "reason")
 
 
-def change_candidates(changes: DataFrame) -> DataFrame:
+def change_candidates(changes: DataFrame, distinct: bool = False) -> DataFrame:
     """Every landed record's typed image with a ``passed`` flag, unfiltered.
 
     Feeds a per-key pick that orders passed records first; filtering before
     the pick would make Spark evaluate the JSON parse again inside the
-    pushed-down predicate.
+    pushed-down predicate. ``distinct`` keeps each record once, for counts.
     """
-    return filter_reason(parse_records(changes, distinct=False)).withColumn(
+    return filter_reason(parse_records(changes, distinct=distinct)).withColumn(
         "passed", F.col("reason") == "passed")
 
 

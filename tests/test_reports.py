@@ -44,3 +44,32 @@ def test_stale_alerts_name_what_changed(spark):
     ])
     got = {r["alert_id"]: r["status"] for r in reports.alert_staleness_report(alerts, fact, dd, dc).collect()}
     assert got == {2: "no_longer_a_rise", 3: "new_value_changed", 4: "prev_value_changed", 5: "fact_missing"}
+
+
+def test_attribute_history_lists_each_change_across_years(spark):
+    ods = table(spark, "ods_rates", [
+        (day("2024-12-30"), "AAA", "001", "R1", "Old", 1, D("1"), None),
+        (day("2024-12-31"), "AAA", "001", "R1", "Old", 1, D("1"), None),
+        (day("2025-01-02"), "AAA", "001", "R1", "New", 10, D("1"), None),     # renamed and renominated
+        (day("2025-01-03"), "AAA", "002", "R1", "New", 10, D("1"), None),
+        (day("2025-01-03"), "BBB", "003", "R3", "Same", 1, D("1"), None),
+    ])
+    got = sorted((r["char_code"], r["changed_on"].isoformat(), r["attribute"], r["old_value"], r["new_value"])
+                 for r in reports.currency_attribute_history(ods).collect())
+    assert got == [("AAA", "2025-01-02", "name", "Old", "New"), ("AAA", "2025-01-02", "nominal", "1", "10"),
+                   ("AAA", "2025-01-03", "num_code", "001", "002")]
+
+
+def test_change_lag_counts_passed_records_once_per_landing_day(spark):
+    from fxstar.sources.changes import change_candidates
+    from test_cdc import envelope, records
+
+    values = [envelope("c", 1, code="AAA", days=20000), envelope("u", 2, code="AAA", days=20000),
+              envelope("c", 3, code="BBB", days=19990), envelope("d", 4, code="AAA"), None]
+    landed = records(spark, values)
+    landed = landed.unionByName(landed.where("kafka_offset = 0"))             # a record landed twice
+    row = reports.change_lag_report(change_candidates(landed, distinct=True)).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert (r["n_changes"], r["n_keys"], r["oldest_rate_date"]) == (3, 2, day("2024-09-24"))
+    assert r["max_lag_ms"] == 1735689602000                                  # source ts_ms is 0 in these records
