@@ -8,9 +8,12 @@ and rate-jump alerts in exact decimal arithmetic.
 Layout:
 
 * ``fxstar.functions``  column expressions (codec, coercion, exact decimals, calendar)
-* ``fxstar.sources``    readers for landed feed fetches and the change topic
-* ``fxstar.operators``  DataFrame-to-DataFrame operators (upserts, keys, star, marts, CDC, checks)
-* ``fxstar.plans``      the end-to-end jobs and the table-folder query layer
+* ``fxstar.sources``    landed feed fetches, the live feed source, and the change topic
+* ``fxstar.operators``  DataFrame-to-DataFrame operators: upserts, keys, star schema, marts and
+                        alerts, change capture and apply, integrity checks, consistency reports,
+                        size-checked broadcasts
+* ``fxstar.plans``      the jobs, the Parquet warehouse they write, every job and operator as a
+                        query over a folder of tables, and plain-SQL statements of the exact ones
 * ``fxstar.streaming``  Structured Streaming jobs for the change topic and the feed
 """
 
