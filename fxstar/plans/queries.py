@@ -72,7 +72,7 @@ def stage_clock(spark: SparkSession, folder: str) -> dt.date:
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """Plain SQL stating what query ``name`` returns with its default parameters.
 
     The statements read the given tables as views named after them and

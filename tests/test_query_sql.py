@@ -28,5 +28,5 @@ def test_query_matches_sql(spark, folder, name):
     con = duckdb_over(folder)
     query = getattr(queries, name, None) or getattr(streaming_queries, name)
     df = query(spark, folder)
-    ok, message = compare(df, con, queries.reference_sql(name))
+    ok, message = compare(df, con, queries.query_sql(name))
     assert ok, message
