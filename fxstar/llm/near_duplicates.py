@@ -30,30 +30,27 @@ COMMON_SHARE = 1 / 1000
 BUCKETS = 512
 
 
-def common_shingles(texts: DataFrame) -> np.ndarray:
+def common_shingles(sketched: DataFrame) -> np.ndarray:
     """The shingles that many texts hold, in ascending order.
 
     They only decide the order of keys, so that counts below half the share in a
     batch may be left out: the join is exact with any order.
     """
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, counts = np.unique(np.concatenate([shingle_set(t) for t in batch.column("text").to_pylist()]),
-                                      return_counts=True)
-            often = counts >= max(2, COMMON_SHARE * batch.num_rows / 2)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["key", "n"])
-
-    least = max(4, COMMON_SHARE / 2 * texts.count())
-    rows = texts.mapInArrow(frequent, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(f"n >= {least}")
+    least = max(4, COMMON_SHARE / 2 * sketched.count())
+    rows = (sketched.where("often is not null").select(F.explode("often").alias("o"))
+            .groupBy("o.key").agg(F.sum("o.n").alias("n")).where(f"n >= {least}"))
     return np.sort(rows.select("key").toPandas()["key"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def prefix_keys(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``(key, id)``: the shingles under which each text (``id``, ``text``) must meet all similar ones."""
-    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
+def prefix_keys(texts: DataFrame, common: np.ndarray, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``(key, id)``: the shingles under which each text (``id``, ``text``) must meet all similar ones.
+
+    Those in ``common`` go last.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = common.value
+        often = shared.value
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
@@ -69,16 +66,28 @@ def prefix_keys(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """``(id, n_shingles, sketch)`` of every text; the sketch holds 16-bit counts."""
+    """``(id, n_shingles, sketch, often)`` of every text.
+
+    The first row of each batch lists the shingles found ``often`` in the batch, with their counts.
+    """
+    listed = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
             counts = [np.bincount((s % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS) for s in sets]
+            keys, numbers = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
+            frequent = numbers >= max(2, COMMON_SHARE * len(sets) / 2)
+            often = pa.StructArray.from_arrays([pa.array(keys[frequent].view(np.int64)),
+                                                pa.array(numbers[frequent].astype(np.int64))], ["key", "n"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([sketch_bytes(c) for c in counts], pa.binary())], ["id", "n_shingles", "sketch"])
+                 pa.array([sketch_bytes(c) for c in counts], pa.binary()),
+                 pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(often)], pa.int32()), often).cast(listed),
+                                   pa.nulls(max(len(sets) - 1, 0), listed)])[:len(sets)]],
+                ["id", "n_shingles", "sketch", "often"])
 
-    return texts.mapInArrow(count, "id long, n_shingles long, sketch binary")
+    return texts.mapInArrow(count, "id long, n_shingles long, sketch binary, often array<struct<key: bigint, n: bigint>>")
 
 
 def sketch_bytes(counts: np.ndarray) -> bytes:
@@ -140,7 +149,7 @@ def duplicate_groups(texts: DataFrame, sketched: DataFrame, percent: int = SIMIL
     A component is called by its smallest id. Empty texts are similar to nothing.
     """
     radius = 1 - percent / 100
-    pairs = stored(bounded(pivot_pairs(prefix_keys(texts, percent)), sketched))
+    pairs = stored(bounded(pivot_pairs(prefix_keys(texts, common_shingles(sketched), percent)), sketched))
     close = distances(pairs.where(f"distance <= {2 * radius} + 1e-9"), texts, percent)
     remote = pairs.where(f"distance > {2 * radius} + 1e-9").withColumn("near", F.lit(False))
     left = left_over(close.unionByName(remote), percent)

@@ -40,7 +40,10 @@ def sequence_hashes(words: np.ndarray, size: int = SIZE) -> np.ndarray:
 
 def shingle_set(text: str | None, size: int = SIZE) -> np.ndarray:
     """The distinct shingles of a text in ascending order, the letters A-Z lower-cased."""
-    return np.unique(sequence_hashes(word_hashes((text or "").encode().lower()), size))
+    found = np.sort(sequence_hashes(word_hashes((text or "").encode().lower()), size))
+    fresh = np.ones(len(found), dtype=bool)
+    np.not_equal(found[1:], found[:-1], out=fresh[1:])
+    return found[fresh]
 
 
 def common(a: np.ndarray, b: np.ndarray) -> int:
