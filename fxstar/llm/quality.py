@@ -34,6 +34,7 @@ RULES = {
 }
 STEPS = 50  # cutoffs to choose from, evenly spaced between 0 and 1
 MOST_STRATA = 10_000  # languages up to which the cutoffs are broadcast
+MOST_BROADCAST_ROWS = 200_000  # of one number each
 
 # A rejected good document weighs as much as this many rejected bad ones.
 GOOD_WEIGHT = 10
@@ -147,6 +148,13 @@ def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judged(rows, limits).withColumnRenamed("key", "doc_id").withColumnRenamed("stratum", "lang")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``, ``lang``) that no rule rejects, with all their columns."""
+    verdicts = quality_of(docs, labels)
+    rejected = stored(verdicts.where("not kept").select("doc_id").distinct())
+    return docs.join(broadcast_if_small(rejected, MOST_BROADCAST_ROWS), "doc_id", "left_anti")
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its counts, whether a fixed rule fails it, and whether it is kept."""
     return quality_of(read(spark, folder, "documents"), read(spark, folder, "labels")).select(
