@@ -161,10 +161,12 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     Every byte goes that lies in a string of 100 bytes which also starts earlier,
     in a document with a smaller id or further up in the same one. A null text
     counts as empty. Ids tell documents apart: rows that repeat an id are taken
-    for the same document.
+    for the same document, rows without one are left out.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = repeated_ranges(texts.where("id is not null")).groupBy("id").agg(
+    # Both joins with the texts are written alike, so that Spark shuffles the texts once.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")
+                        ).where("id is not null")
+    ranges = repeated_ranges(texts).groupBy("id").agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
