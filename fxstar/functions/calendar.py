@@ -17,9 +17,9 @@ def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 
 
-def month_key(date_key_col: Column) -> Column:
-    """yyyyMM of an integer yyyyMMdd key."""
-    return (date_key_col / 100).cast("int")
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
 def trailing_cutoff(as_of: dt.date, months_back: int = 4) -> dt.date:

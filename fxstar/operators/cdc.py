@@ -63,7 +63,7 @@ def staging_upsert(stg: DataFrame, changes: DataFrame, run_ts: dt.datetime) -> D
 
 
 def _iso_micros(ts) -> F.Column:
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def cdc_snapshot(raw: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def trailing_months(star: DataFrame, as_of: dt.date, months_back: int = 4) -> Da
     return star.where(F.col("full_date") >= F.lit(cutoff))
 
 
+def recent_facts(fact: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Facts from ``cutoff`` on, filtered by the columns of the stored table so that its scan is pruned."""
+    first = cutoff.year * 10000 + cutoff.month * 100 + cutoff.day
+    recent = fact.where(F.col("rate_date_key") >= first)
+    return recent.where(F.col("month_key") >= first // 100) if "month_key" in fact.columns else recent
+
+
 def monthly_avg(star: DataFrame) -> DataFrame:
     """Count, exact sum and rounded mean of the rates per month and currency."""
     agg = star.groupBy("month_start", "char_code").agg(
@@ -121,7 +128,7 @@ def refresh_top_mart(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame,
                      dim_currency: DataFrame, as_of: dt.date, run_ts: dt.datetime,
                      k: int = DEFAULT_K, months_back: int = 4) -> DataFrame:
     """The whole mart after one refresh."""
-    star = star_join(fact, dim_date, dim_currency)
+    star = star_join(recent_facts(fact, trailing_cutoff(as_of, months_back)), dim_date, dim_currency)
     fresh = mart_rows(star, as_of, run_ts, k, months_back)
     return mart_replace(top_rates, fresh, trailing_cutoff(as_of, months_back))
 
@@ -129,22 +136,9 @@ def refresh_top_mart(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame,
 def previous_in_history(rows: DataFrame, by: str, order: str, value: str, out: str) -> DataFrame:
     """``rows`` with ``out``: the ``value`` of the row of the same ``by`` with the next smaller ``order``.
 
-    ``order`` is a yyyyMMdd integer key. The window runs per (``by``, year),
-    so no task holds more than a year of one group however long or dense
-    its history. The first row of each year takes the last value of the
-    group's latest earlier year, from a per-(group, year) table of last
-    values (one row per group and year, so small) lagged per group.
+    A group holds one row per calendar day at most, so the window needs no further split.
     """
-    year = F.expr(f"{order} div 10000")
-    keyed = rows.withColumn("__year", year)
-    in_year = Window.partitionBy(by, "__year").orderBy(order)
-    lagged = keyed.select("*", F.lag(value).over(in_year).alias("__prev"),
-                          F.lag(order).over(in_year).isNull().alias("__first"))
-    last = keyed.groupBy(by, "__year").agg(F.max_by(value, order).alias("__last"))
-    carry = last.select(by, "__year", F.lag("__last").over(Window.partitionBy(by).orderBy("__year")).alias("__carry"))
-    joined = lagged.join(carry, [by, "__year"])
-    return joined.select(*rows.columns,
-                         F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")).alias(out))
+    return rows.withColumn(out, F.lag(value).over(Window.partitionBy(by).orderBy(order)))
 
 
 def previous_rate(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:

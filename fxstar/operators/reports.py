@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxstar.functions.calendar import date_key
+from fxstar.functions.calendar import date_key, utc_day
 from fxstar.functions.exact import at_least_ratio
 from fxstar.operators.marts import DEFAULT_K, DEFAULT_THRESHOLD, monthly_avg, previous_in_history, \
     previous_rate, top_k_with_ties
@@ -97,7 +97,7 @@ def change_lag_report(candidates: DataFrame) -> DataFrame:
     oldest rate date shows how far back corrections reach.
     """
     passed = candidates.where(F.col("passed"))
-    return passed.groupBy(F.to_date("kafka_ts").alias("land_date")).agg(
+    return passed.groupBy(utc_day(F.col("kafka_ts")).alias("land_date")).agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.countDistinct("rate_date", "char_code").alias("n_keys"),
         F.max(F.unix_millis("kafka_ts") - F.col("source_ts_ms")).alias("max_lag_ms"),

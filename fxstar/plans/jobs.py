@@ -190,7 +190,7 @@ def star_output(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- marts and alerts
 
 def refresh_top_mart_job(wh: Warehouse, as_of: dt.date, run_ts: dt.datetime, k: int = 5) -> DataFrame:
-    mart = marts.refresh_top_mart(wh.read("top_rates"), wh.read("fact_rate"), wh.read("dim_date"),
+    mart = marts.refresh_top_mart(wh.read("top_rates"), wh.read_raw("fact_rate"), wh.read("dim_date"),
                                   wh.read("dim_currency"), as_of, run_ts, k)
     return wh.write("top_rates", mart)
 
@@ -202,7 +202,8 @@ def mart_backfill_job(wh: Warehouse, first: dt.date, last: dt.date, k: int = 5)
     ``cutoff(first)`` on are computed once; each run keeps the months before
     its own cutoff and replaces the rest, stamped with its own run time.
     """
-    star_rows = star.star_join(wh.read("fact_rate"), wh.read("dim_date"), wh.read("dim_currency"))
+    recent = marts.recent_facts(wh.read_raw("fact_rate"), trailing_cutoff(first))
+    star_rows = star.star_join(recent, wh.read("dim_date"), wh.read("dim_currency"))
     ranked = wh.stage("mart_ranked", marts.top_k_with_ties(
         marts.monthly_avg(marts.trailing_months(star_rows, first)), k))
     mart = wh.read("top_rates")

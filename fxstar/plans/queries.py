@@ -27,6 +27,7 @@ from fxstar.plans.warehouse import Warehouse
 from fxstar.session import apply_defaults, work_root
 from fxstar.sources import changes as chg
 from fxstar.sources import feed
+from fxstar.functions.calendar import trailing_cutoff, utc_day
 from fxstar.storage import new_folder, read_table
 
 UTC = dt.timezone.utc
@@ -45,8 +46,9 @@ def midnight_after(day: dt.date) -> dt.datetime:
 
 
 def _latest_day(df: DataFrame, col: str) -> dt.date:
-    """Latest UTC calendar day of a date or timestamp column (answered from file footers)."""
-    return df.agg(F.max(F.to_date(col))).first()[0]
+    """Latest UTC calendar day of a date or timestamp column."""
+    day = F.col(col) if df.schema[col].dataType.typeName() == "date" else utc_day(F.col(col))
+    return df.agg(F.max(day)).first()[0]
 
 
 def star_clock(spark: SparkSession, folder: str) -> dt.date:
@@ -99,7 +101,9 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_months(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     as_of = as_of or star_clock(spark, folder)
-    rows = marts.trailing_months(star.star_join(*_star_tables(spark, folder)), as_of)
+    fact, dim_date, dim_currency = _star_tables(spark, folder)
+    recent = marts.recent_facts(fact, trailing_cutoff(as_of))
+    rows = marts.trailing_months(star.star_join(recent, dim_date, dim_currency), as_of)
     return rows.select("full_date", "month_start", "char_code", "rate_value")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fxstar.schemas import CHANGE_MESSAGE, RATE_CHANGES
 
@@ -36,7 +37,10 @@ def parse_records(changes: DataFrame, distinct: bool = True) -> DataFrame:
     collapsing copies, for callers that pick per key anyway and so need no
     shuffle of whole records.
     """
-    msg = F.from_json(F.col("msg_value"), CHANGE_MESSAGE, {"mode": "PERMISSIVE"})
+    # Parsed as a list, which shows whether anything follows the object.
+    listed = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")), ArrayType(CHANGE_MESSAGE),
+                         {"mode": "PERMISSIVE"})
+    msg = F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
     recs = changes.withColumn("__m", msg)
     env = F.when(F.col("__m.payload").isNotNull(), F.col("__m.payload")).otherwise(
         F.struct(*[F.col(f"__m.{f}") for f in ["before", "after", "source", "op", "ts_ms"]]))
@@ -102,21 +106,6 @@ def change_candidates(changes: DataFrame, distinct: bool = False) -> DataFrame:
         "passed", F.col("reason") == "passed")
 
 
-def read_change_stream(spark, folder: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """The landed change topic as a stream of records with the declared schema.
-
-    ``folder`` holds landed files (Parquet, or JSON lines with
-    ``fmt="json"``); ``file_glob`` restricts which files are read.
-    """
-    reader = spark.readStream.schema(RATE_CHANGES).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
-
-
 def read_kafka_stream(spark, bootstrap_servers: str, topic: str,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The change topic read straight from Kafka, in the landed-record shape.

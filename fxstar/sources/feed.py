@@ -66,6 +66,15 @@ def parse_document(payload: Column) -> Column:
     return F.from_xml(payload, DOCUMENT_SCHEMA, XML_OPTIONS)
 
 
+def ends_with_root(payload: Column) -> Column:
+    """Whether nothing but white space, comments and instructions follows the root element's end.
+
+    The parser stops there and would accept any text after it.
+    """
+    bare = F.regexp_replace(payload, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
+    return bare.rlike(r">\s*$") & ~bare.rlike(r"(</ValCurs\s*>|<ValCurs[^<>]*/>)\s*\S")
+
+
 def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
@@ -122,7 +131,8 @@ def judged_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "rate_date", "fetched_at", "http_status", "payload",
         dropped_byte_count(content, F.col("payload")).alias("dropped_bytes"),
         parse_document(F.col("payload")).alias("__doc"))
-    well_formed = F.coalesce(F.col("__doc").isNotNull() & F.col("__doc._corrupt_record").isNull(), F.lit(False))
+    well_formed = F.coalesce(F.col("__doc").isNotNull() & F.col("__doc._corrupt_record").isNull()
+                             & ends_with_root(F.col("payload")), F.lit(False))
     typed = parsed.select(
         "doc_id", "rate_date", "fetched_at", "http_status", "payload", "dropped_bytes",
         F.when(well_formed, typed_elements(F.coalesce(F.col("__doc.Valute"), F.array()))).alias("elements"))

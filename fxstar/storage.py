@@ -33,16 +33,6 @@ def new_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table read back."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system behind ``path`` and its Path object."""
     jvm = spark.sparkContext._jvm

@@ -27,43 +27,58 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fxstar import schemas
+from fxstar.functions.calendar import utc_day
 from fxstar.operators import cdc
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans import jobs
 from fxstar.plans.warehouse import MONTH, Warehouse, month_of
 from fxstar.sources import feed
 from fxstar.sources.changes import change_candidates
+from fxstar.storage import hadoop_fs
 
 RATE_KEY = ["rate_date", "char_code"]
 LANDED_KEY = ["topic", "kafka_partition", "kafka_offset"]
-def read_landed(spark: SparkSession, folder: str, schema: StructType,
-                file_glob: str | None = None, max_files_per_trigger: int | None = None,
+CAUGHT_UP = {"availableNow": True}
+
+
+def read_landed(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
-    """Files landing in ``folder`` as a stream of rows with a declared schema.
+    """The table landing at ``path`` as a stream of rows with a declared schema.
 
-    ``file_glob`` restricts which file names are read (for a folder holding
-    several tables); ``max_files_per_trigger`` bounds a micro-batch.
+    ``path`` is the folder that part files land in, or a single file; it must
+    exist. ``max_files_per_trigger`` bounds a micro-batch.
     """
+    fs, place = hadoop_fs(spark, path)
+    if not fs.exists(place):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    if fs.getFileStatus(place).isFile():
+        # Streams read folders only: take the one file from its own.
+        return reader.option("pathGlobFilter", str(place.getName())).load(str(place.getParent()))
+    return reader.load(path)
+
+
+def as_stream(spark: SparkSession, source: str | DataFrame, schema: StructType,
+              max_files_per_trigger: int | None) -> DataFrame:
+    """``source`` if it is a stream already (from Kafka, say), else the table landing at that path."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_landed(spark, source, schema, max_files_per_trigger)
 
 
 def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], None],
-                        checkpoint: str, name: str | None = None) -> StreamingQuery:
+                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Process everything landed so far, batch by batch, then stop.
 
-    ``trigger(availableNow=True)`` honours the per-trigger limits, so a
-    large backlog still runs as bounded micro-batches. A later call with
-    the same checkpoint resumes after the last committed batch.
+    The default trigger honours the per-trigger limits, so a large backlog
+    still runs as bounded micro-batches. With another one, such as
+    ``{"processingTime": "1 minute"}``, the job runs until it is stopped. A
+    later call with the same checkpoint resumes after the last committed batch.
     """
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(**(trigger or CAUGHT_UP)).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -81,7 +96,7 @@ def land_batch(wh: Warehouse, batch: DataFrame) -> None:
     from the day-partitioned table.
     """
     records = (batch.dropDuplicates(LANDED_KEY)
-               .withColumn("land_date", F.to_date("kafka_ts")))
+               .withColumn("land_date", utc_day(F.col("kafka_ts"))))
     days = [r[0] for r in records.select("land_date").distinct().collect()]
     if not days:
         return
@@ -90,11 +105,11 @@ def land_batch(wh: Warehouse, batch: DataFrame) -> None:
     wh.append("landed_changes", fresh, partition_by=["land_date"])
 
 
-def land_changes(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def land_changes(spark: SparkSession, source: str | DataFrame, wh: Warehouse, checkpoint: str,
+                 max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Land the change topic's records into ``landed_changes``; return the table."""
-    stream = read_landed(spark, source, schemas.RATE_CHANGES, file_glob, max_files_per_trigger)
-    run_until_caught_up(stream, lambda batch, _: land_batch(wh, batch), checkpoint, None)
+    stream = as_stream(spark, source, schemas.RATE_CHANGES, max_files_per_trigger)
+    run_until_caught_up(stream, lambda batch, _: land_batch(wh, batch), checkpoint, trigger)
     return wh.read("landed_changes").select(*[f.name for f in schemas.RATE_CHANGES.fields])
 
 
@@ -114,13 +129,12 @@ def replicate_batch(wh: Warehouse, batch: DataFrame) -> None:
     wh.drop_stages()
 
 
-def replicate_changes(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
-                      file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def replicate_changes(spark: SparkSession, source: str | DataFrame, wh: Warehouse, checkpoint: str,
+                      max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Run the change replication until it has caught up; return staging."""
     wh.lay_out_by_month("stg_rates")
-    stream = read_landed(spark, source, schemas.RATE_CHANGES, file_glob, max_files_per_trigger)
-    run_until_caught_up(stream, lambda batch, _: replicate_batch(wh, batch), checkpoint, None)
+    stream = as_stream(spark, source, schemas.RATE_CHANGES, max_files_per_trigger)
+    run_until_caught_up(stream, lambda batch, _: replicate_batch(wh, batch), checkpoint, trigger)
     return wh.read("stg_rates")
 
 
@@ -152,7 +166,8 @@ def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
         wh.drop_stages()
         return
     rejected = judged.where(F.col("verdict") != "accepted")
-    wh.append("feed_quarantine", rejected)
+    known = wh.read("feed_quarantine").select("doc_id")  # a replayed batch finds its own rows here
+    wh.append("feed_quarantine", wh.stage("stream_rejected", rejected.join(known, "doc_id", "left_anti")))
     archive = wh.stage("stream_archive", jobs.archive_rows(judged, F.col("fetched_at")))
     wh.upsert_months("payloads", archive,
                      lambda current, offered: jobs.upsert_archive(current, offered, only_newer=True))
@@ -172,11 +187,10 @@ def start_ordered_raw(wh: Warehouse) -> None:
                  sort_within=RATE_KEY)
 
 
-def feed_stream_ingest(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
-                       file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream_ingest(spark: SparkSession, source: str | DataFrame, wh: Warehouse, checkpoint: str,
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Ingest landed fetches until caught up; return raw_rates."""
     start_ordered_raw(wh)
-    stream = read_landed(spark, source, schemas.RATE_DOCS, file_glob, max_files_per_trigger)
-    run_until_caught_up(stream, lambda batch, _: ingest_batch(wh, batch), checkpoint, None)
+    stream = as_stream(spark, source, schemas.RATE_DOCS, max_files_per_trigger)
+    run_until_caught_up(stream, lambda batch, _: ingest_batch(wh, batch), checkpoint, trigger)
     return wh.read("raw_rates_ordered").select(*[f.name for f in schemas.RAW_RATES.fields])

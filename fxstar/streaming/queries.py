@@ -21,17 +21,16 @@ def _checkpoint(wh, name: str) -> str:
 def cdc_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The change topic's records landed once each, as a restartable stream."""
     wh = warehouse(spark, folder)
-    return jobs.land_changes(spark, folder, wh, _checkpoint(wh, "landing"), file_glob="rate_changes.parquet")
+    return jobs.land_changes(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "landing"))
 
 
 def replicate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Staging after streaming every landed change into it."""
     wh = warehouse(spark, folder)
-    return jobs.replicate_changes(spark, folder, wh, _checkpoint(wh, "replication"),
-                                  file_glob="rate_changes.parquet")
+    return jobs.replicate_changes(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "replication"))
 
 
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """raw_rates after streaming every landed fetch into the warehouse."""
     wh = warehouse(spark, folder)
-    return jobs.feed_stream_ingest(spark, folder, wh, _checkpoint(wh, "feed"), file_glob="rate_docs.parquet")
+    return jobs.feed_stream_ingest(spark, f"{folder}/rate_docs.parquet", wh, _checkpoint(wh, "feed"))

@@ -11,6 +11,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import D, day, table, ts
+from fxstar.functions.calendar import utc_day
 from fxstar.operators import cdc
 from fxstar.sources.changes import cdc_filter, cdc_unwrap
 
@@ -118,3 +119,20 @@ def test_reconcile_reports_missing_extra_and_different(spark):
         (None, day("2025-06-01"), "R", "1", "D", 1, "n", D("1"), 5)])
     got = {r["char_code"]: r["status"] for r in cdc.replication_reconcile(raw, stg).collect()}
     assert got == {"A": "missing_in_staging", "C": "different", "D": "extra_in_staging"}
+
+
+def test_text_after_the_json_object_is_not_a_change(spark):
+    one = envelope("c", 1)
+    values = [one, one + " trailing", one + one, one + "," + one, one[:-5], one + " "]
+    assert [r["kafka_offset"] for r in cdc_unwrap(records(spark, values)).orderBy("kafka_offset").collect()] == [0, 5]
+
+
+def test_snapshot_times_are_utc_in_any_session_zone(spark):
+    raw = table(spark, "raw_rates", [(day("2025-01-01"), "R1", "001", "USD", 1, "N", D("1"), ts("2025-01-01T00:30:00"))])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert cdc.cdc_snapshot(raw).first()["load_ts"] == "2025-01-01T00:30:00.000000Z"
+        assert raw.select(utc_day(F.col("load_ts"))).first()[0] == day("2025-01-01")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -185,3 +185,11 @@ def test_strict_ingest_fails_before_writing(spark, scratch):
     assert wh.location("raw_rates") is None and wh.location("payloads") is None
     loaded = jobs.ingest_rates_job(wh, docs(spark, rows[:1]), ts("2025-06-03T00:00:00"), strict=True)
     assert loaded["rows_parsed"] == 1
+
+
+def test_text_after_the_root_makes_a_document_malformed(spark):
+    good = document(valute("USD"))
+    bodies = [good, good + b"garbage", good + good, good + b" <!-- note --> \n", b"<ValCurs/>", b"<ValCurs/>x"]
+    fetches = docs(spark, [(i, "2025-06-01", "2025-06-01 10:00:00", 200, b) for i, b in enumerate(bodies)])
+    verdicts = [r["verdict"] for r in feed.feed_quarantine(fetches).orderBy("doc_id").collect()]
+    assert verdicts == ["accepted", "malformed", "malformed", "accepted", "empty", "malformed"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import D, day, star, table, ts
+from fxstar.operators.star import with_month_key
 from fxstar.operators import marts
 from fxstar.operators.star import star_join
 
@@ -158,3 +159,12 @@ def test_backfill_replay_stamps_each_month_by_the_last_run_covering_it(spark, sc
     assert got == {("2025-01-01", "OLD"): "2025-01-31T00:00:00",
                    ("2025-02-01", "AAA"): "2025-06-30T00:00:00",     # last run with cutoff 2025-02-01
                    **{(f"2025-{m:02d}-01", "AAA"): "2025-07-02T00:00:00" for m in range(3, 8)}}
+
+
+def test_recent_facts_reach_the_scan_as_key_and_month_filters(spark, scratch):
+    fact, dim_date, dim_currency = star(spark, {"AAA": [(day("2024-01-05"), "1"), (day("2025-06-05"), "2")]})
+    with_month_key(fact).write.partitionBy("month_key").parquet(f"{scratch}/fact")
+    recent = marts.recent_facts(spark.read.parquet(f"{scratch}/fact"), day("2025-02-01"))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_key" in plan and "GreaterThanOrEqual(rate_date_key,20250201)" in plan
+    assert recent.count() == 1

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from builders import day, table, ts
 from fxstar.operators import cdc
 from fxstar.plans import jobs as batch_jobs
@@ -78,3 +81,31 @@ def test_feed_stream_matches_batch_ingest_whatever_the_arrival_order(spark, scra
     assert {r["doc_id"] for r in wh.read("feed_quarantine").collect()} == {3, 4}
     assert [r["doc_id"] for r in wh.read("payloads").collect()] == [3]
     assert day("2025-06-01") in {r["rate_date"] for r in streamed.collect()}
+
+
+def test_a_table_streams_alike_as_one_file_and_as_a_folder(spark, scratch):
+    recs = records(spark, [envelope("c", i, code=f"K{i}") for i in range(8)])
+    recs.repartition(3).write.parquet(f"{scratch}/parts/rate_changes.parquet")
+    recs.coalesce(1).write.parquet(f"{scratch}/one")
+    [only] = Path(f"{scratch}/one").glob("part-*.parquet")
+    landed = [sorted(jobs.land_changes(spark, path, Warehouse(spark, f"{scratch}/wh{n}"), f"{scratch}/ck{n}").collect())
+              for n, path in enumerate((f"{scratch}/parts/rate_changes.parquet", str(only)))]
+    assert landed[0] == landed[1] == sorted(recs.collect())
+
+
+def test_a_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        jobs.land_changes(spark, f"{scratch}/none", Warehouse(spark, f"{scratch}/wh"), f"{scratch}/ck")
+
+
+def test_a_job_takes_any_stream_and_a_replayed_batch_quarantines_once(spark, scratch):
+    fetches = docs(spark, [(4, "2025-06-02", "2025-06-02 10:00:00", 404, b"missing")])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    jobs.start_ordered_raw(wh)
+    for _ in range(2):
+        jobs.ingest_batch(wh, fetches)
+    assert [r["doc_id"] for r in wh.read("feed_quarantine").collect()] == [4]
+    recs = records(spark, [envelope("c", 1, code="A")])
+    _land(recs, f"{scratch}/landing")
+    stream = jobs.read_landed(spark, f"{scratch}/landing", recs.schema)
+    assert jobs.land_changes(spark, stream, wh, f"{scratch}/ck").collect() == recs.collect()
