@@ -91,12 +91,14 @@ def sketches(texts: DataFrame) -> DataFrame:
 
 
 def sketch_bytes(counts: np.ndarray) -> bytes:
-    """One byte a bucket where that is enough, else four."""
-    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+    """The counts compressed, after a byte that tells how many bytes each takes."""
+    kind = np.uint8 if counts.max() < 256 else np.uint32
+    return bytes([np.dtype(kind).itemsize]) + pa.compress(counts.astype(kind).tobytes(), codec="zstd", asbytes=True)
 
 
 def sketch_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.uint8 if len(data) == BUCKETS else np.uint32).astype(np.int32)
+    kind = np.uint8 if data[0] == 1 else np.uint32
+    return np.frombuffer(pa.decompress(data[1:], BUCKETS * data[0], codec="zstd", asbytes=True), dtype=kind).astype(np.int32)
 
 
 def least_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -121,18 +123,22 @@ def bounded(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
 
 
 def likely_pairs(members: DataFrame, sketched: DataFrame, radius: float) -> DataFrame:
-    """Pairs of members of one region (``pivot``, ``id``) that their sketches do not tell apart."""
+    """Pairs of members of one region (``pivot``, ``id``, ``near``) that their sketches do not tell apart.
+
+    Two members near the pivot are linked through it and give no pair.
+    """
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         counts = np.stack([sketch_counts(x) for x in table.column("sketch").to_pylist()])
         order = np.argsort(counts.sum(axis=1), kind="stable")
-        ids, counts = ids[order], counts[order]
+        ids, counts, far = ids[order], counts[order], ~table.column("near").to_numpy()[order]
         sizes, found = counts.sum(axis=1), []
         # Similar sets differ little in size: a window of the sorted sizes holds all partners.
         ends = np.searchsorted(sizes, sizes / (1 - radius) + 1e-6, side="right")
         for n, end in enumerate(ends.tolist()):
-            near = np.flatnonzero(least_distances(counts[n], counts[n + 1:end]) <= radius + 1e-9) + n + 1
-            found += [(min(ids[n], ids[m]), max(ids[n], ids[m])) for m in near]
+            others = np.arange(n + 1, end) if far[n] else np.flatnonzero(far[n + 1:end]) + n + 1
+            likely = others[least_distances(counts[n], counts[others]) <= radius + 1e-9]
+            found += [(min(ids[n], ids[m]), max(ids[n], ids[m])) for m in likely]
         return pa.table({"pivot": pa.array([a for a, _ in found], pa.int64()), "id": pa.array([b for _, b in found], pa.int64())})
 
     return (members.join(sketched.select("id", "sketch"), "id").groupBy("pivot")

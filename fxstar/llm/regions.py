@@ -88,13 +88,12 @@ def distances(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT
     held = texts.join(wanted, "id", "left_semi")
     around = held.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
     return stored(pairs.select("pivot", "id").join(held, "id").join(around, "pivot")
-                  .repartition("pivot", F.pmod("id", F.lit(8)))
                   .select("pivot", "pivot_text", "id", "text")
                   .mapInArrow(measure, "pivot long, id long, distance double, near boolean"))
 
 
 def left_over(measured: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Members (``pivot``, ``id``) of regions that may be similar to one another but not both to the pivot.
+    """Members (``pivot``, ``id``, ``near``) of regions that may be similar to one another but not both to the pivot.
 
     ``measured`` has each member's distance from its pivot, or a lower bound if
     that proves that the member is further away than twice the radius.
@@ -105,7 +104,7 @@ def left_over(measured: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     return stored(measured.join(nearest_far, "pivot")
                   .where(f"not near or distance > 0 and distance >= far_from - {radius} - 1e-9")
                   .withColumn("members", F.count("*").over(Window.partitionBy("pivot"))).where("members > 1")
-                  .select("pivot", "id"))
+                  .select("pivot", "id", "near"))
 
 
 def as_links(measured: DataFrame) -> DataFrame:
