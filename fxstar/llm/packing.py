@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from fxstar.llm.tables import blocks, read
 
 LENGTH = 1024
 END_TOKEN = 0
-STREAM_BYTES = 4 << 20
+STREAM_BYTES = 2 << 20
 # What a cut costs, in tokens of padding.
 SENTENCE_PENALTY, WORD_PENALTY = 2, 10
 # Without a sentence end for so many tokens, a cut elsewhere is offered.
@@ -59,7 +58,6 @@ def best_cuts(positions: list[int], penalties: list[int], length: int = LENGTH)
     return [positions[k] for k in reversed(chain)]
 
 
-@cache
 def ends_sentence(word: str) -> bool:
     return "\n" in word or word.rstrip("\"')]").endswith((".", "!", "?"))
 
@@ -71,7 +69,7 @@ def token_stream(texts: list[str], content: bytes) -> tuple[np.ndarray, np.ndarr
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
     flat, starts = gather(np.array([i for x in ids for i in x], dtype=np.uint32), offsets, found.codes)
     stops = starts[found.bounds[1:]]
-    closing = np.fromiter(map(ends_sentence.__wrapped__, found.words), dtype=bool, count=len(found.words))
+    closing = np.fromiter(map(ends_sentence, found.words), dtype=bool, count=len(found.words))
     sentences = starts[1:][closing[found.codes]]
     shift = np.searchsorted(stops, sentences)  # end tokens that go before
     return (np.insert(flat, stops, END_TOKEN), np.concatenate([[0], stops + np.arange(1, len(stops) + 1)]),

@@ -50,12 +50,16 @@ def character_classes() -> np.ndarray:
     return table
 
 
-@cache
-def powers(base: int, exponent: int) -> np.ndarray:
-    """``base ** 0 .. base ** (2 ** exponent - 1)`` modulo 2**64."""
-    out = np.full(1 << exponent, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out, dtype=np.uint64)
+POWERS: dict[int, np.ndarray] = {}  # one table per base, as long as the longest text so far needed
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """``base ** 0 .. base ** (count - 1)`` modulo 2**64."""
+    if base not in POWERS or len(POWERS[base]) < count:
+        table = np.full(1 << count.bit_length(), base, dtype=np.uint64)
+        table[0] = 1
+        POWERS[base] = np.multiply.accumulate(table, out=table)
+    return POWERS[base][:count]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -77,8 +81,8 @@ def piece_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     size = len(values)
     sums = np.zeros(size + 1, dtype=np.uint64)
     table = scrambled(256 if values.dtype == np.uint8 else sys.maxunicode + 1)
-    np.cumsum(table[values] * powers(BASE, size.bit_length())[:size], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * powers(BASE_INVERSE, size.bit_length())[starts]
+    np.cumsum(table[values] * powers(BASE, size), out=sums[1:])
+    return scramble((sums[ends] - sums[starts]) * powers(BASE_INVERSE, size + 1)[starts]
                     + (ends - starts).astype(np.uint64))
 
 

@@ -45,9 +45,8 @@ def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if size < LENGTH:
         return (np.zeros(0, dtype=np.uint64),) * 2 + (np.zeros(0, dtype=np.int64),)
     sums = np.zeros(size + 1, dtype=np.uint64)
-    exponent = size.bit_length()
-    np.cumsum(scrambled(256)[np.frombuffer(text, dtype=np.uint8)] * powers(BASE, exponent)[:size], out=sums[1:])
-    inverse = powers(BASE_INVERSE, exponent)
+    np.cumsum(scrambled(256)[np.frombuffer(text, dtype=np.uint8)] * powers(BASE, size), out=sums[1:])
+    inverse = powers(BASE_INVERSE, size)
     grams = (sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:size - ANCHOR + 1]
     # The upper half orders anchors, the lower half makes the first of equal ones win and tells its place.
     ordered = ((grams * np.uint64(BASE)) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)

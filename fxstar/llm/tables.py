@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
     """Cut record batches so that each holds about ``most_bytes`` of ``column`` (one row at least)."""
     for batch in batches:
         start, held = 0, 0
-        sizes = [0 if v is None else len(v) for v in batch.column(column).cast(pa.large_binary()).to_pylist()] \
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist() \
             if batch.get_total_buffer_size() > most_bytes else []
         for row, size in enumerate(sizes):
             if row > start and held + size > most_bytes:
