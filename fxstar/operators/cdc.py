@@ -122,6 +122,30 @@ def cdc_capture(old: DataFrame, new: DataFrame) -> DataFrame:
             .select("rate_date", "char_code", "op", "val_id", "num_code", "nominal", "name", "value", "load_ts"))
 
 
+def load_events(old: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The change events of upserting ``loaded`` (one row per key) into the raw table ``old``.
+
+    The same rows as :func:`cdc_capture` gives for the table before and after
+    the load: a load deletes nothing, so only the loaded keys can differ.
+    """
+    cols = [*BUSINESS, "load_ts"]
+    typed = loaded.select(*RATE_KEY, *[F.col(c).cast(old.schema[c].dataType).alias(c) for c in cols])
+    before = old.select(*RATE_KEY, F.struct(*cols).alias("before"))
+    op = F.when(F.col("before").isNull(), "c").when(~F.struct(*cols).eqNullSafe(F.col("before")), "u")
+    return (typed.join(before, RATE_KEY, "left").withColumn("op", op).where(F.col("op").isNotNull())
+            .select("rate_date", "char_code", "op", "val_id", "num_code", "nominal", "name", "value", "load_ts"))
+
+
+def apply_captured(stg: DataFrame, events: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Bring captured events, which have no log position, into staging.
+
+    They change the values but not the stored ``source_lsn``, so every later
+    change of the log still applies, and replayed older ones still do not.
+    """
+    return keyed_upsert(stg, events, RATE_KEY, update={c: c for c in BUSINESS},
+                        insert={"event_ts": F.lit(run_ts).cast("timestamp"), "source_lsn": F.lit(None)})
+
+
 def replication_reconcile(raw: DataFrame, stg: DataFrame) -> DataFrame:
     """Keys missing from staging, extra in staging, or different in a business column."""
     r = raw.select(*RATE_KEY, *[F.col(c).alias(f"r_{c}") for c in BUSINESS], F.lit(True).alias("__r"))

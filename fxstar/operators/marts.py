@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from fxstar.functions.calendar import trailing_cutoff
 from fxstar.functions.exact import at_least_ratio, ratio_round
 from fxstar.operators.keys import assign_keys, max_key
-from fxstar.operators.sizing import broadcast_if_small
-from fxstar.operators.star import calendar_dim, facts_with_codes, star_join
+from fxstar.operators.star import facts_with_codes, star_join
+from fxstar.session import work_root
 
 DEFAULT_THRESHOLD = Decimal("0.05")
 DEFAULT_K = 5
@@ -79,13 +79,15 @@ def monthly_dense_rank(avg: DataFrame, slices: int = RANK_SLICES) -> DataFrame:
     and a table of distinct-mean counts per (month, slice), small and
     bounded by the calendar, gives each slice its offset. The rank is exact
     whatever the quantiles' accuracy; only the balance of the slices
-    depends on it.
+    depends on it. The cut points are stored, so that the ranks and the
+    offsets see the same ones.
     """
     keyed = avg.select("month_start", "char_code", "avg_rate", _exact_mean(avg).alias("__mean"))
     if slices > 1:
         probs = [i / slices for i in range(1, slices)]
         cuts = keyed.groupBy("month_start").agg(F.percentile_approx("__mean", probs, 10000).alias("__cuts"))
-        sliced = keyed.join(broadcast_if_small(cuts), "month_start").withColumn(
+        work_root(avg.sparkSession)
+        sliced = keyed.join(cuts.checkpoint(), "month_start").withColumn(
             "__slice", F.size(F.filter("__cuts", lambda c: c > F.col("__mean"))))
     else:
         sliced = keyed.withColumn("__slice", F.lit(0))
@@ -158,8 +160,7 @@ def jump_filter(prev: DataFrame, dim_date: DataFrame,
                 threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
     """Rises of at least ``threshold`` over the previous stored rate, across all history."""
     rises = prev.where(at_least_ratio(F.col("rate_value"), F.col("prev_rate"), Decimal(threshold)))
-    dd = calendar_dim(dim_date.select(F.col("date_key").alias("rate_date_key"),
-                                      F.col("full_date").alias("rate_date")))
+    dd = dim_date.select(F.col("date_key").alias("rate_date_key"), F.col("full_date").alias("rate_date"))
     change = ratio_round(F.col("rate_value") - F.col("prev_rate"), F.col("prev_rate"), 4)
     return rises.join(dd, "rate_date_key").select(
         "rate_date", "char_code", change.cast("decimal(38,4)").alias("change_pct"),

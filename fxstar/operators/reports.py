@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstar.functions.calendar import date_key, utc_day
-from fxstar.functions.exact import at_least_ratio
+from fxstar.functions.exact import at_least_ratio, ratio_round
 from fxstar.operators.marts import DEFAULT_K, DEFAULT_THRESHOLD, monthly_avg, previous_in_history, \
     previous_rate, top_k_with_ties
-from fxstar.operators.sizing import broadcast_if_small
-from fxstar.operators.star import calendar_dim, facts_with_codes, star_join
+from fxstar.operators.star import facts_with_codes, star_join
 
 
 def mart_drift_check(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
@@ -29,11 +28,10 @@ def mart_drift_check(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame,
     is where drift accumulates). ``status`` is "added" (ranked now, not
     stored), "dropped" (stored, not ranked now), "rank_changed" or
     "avg_changed". The mart has one row per month and ranked code, a size
-    fixed by the calendar, so its month list is small enough to broadcast
-    (checked against the session's limit) to restrict the facts before they
-    are averaged.
+    fixed by the calendar, so its month list is short; it restricts the
+    facts before they are averaged.
     """
-    months = broadcast_if_small(top_rates.select("month_start").distinct())
+    months = top_rates.select("month_start").distinct()
     rows = star_join(fact, dim_date, dim_currency).join(months, "month_start", "left_semi")
     fresh = top_k_with_ties(monthly_avg(rows), k).select(
         "month_start", "char_code", F.col("avg_rate").alias("fresh_avg"),
@@ -71,8 +69,8 @@ def alert_staleness_report(rate_alerts: DataFrame, fact: DataFrame, dim_date: Da
     or "no_longer_a_rise" (the current values miss the threshold). Alerts
     that still hold give no row; nothing is changed.
     """
-    dates = calendar_dim(dim_date.select(F.col("date_key").alias("rate_date_key"),
-                                         F.col("full_date").alias("rate_date")))
+    dates = dim_date.select(F.col("date_key").alias("rate_date_key"),
+                                         F.col("full_date").alias("rate_date"))
     current = previous_rate(fact, dim_currency).join(dates, "rate_date_key").select(
         "rate_date", "char_code", F.col("rate_value").alias("current_new"),
         F.col("prev_rate").alias("current_prev"), F.lit(True).alias("__c"))
@@ -124,3 +122,13 @@ def currency_attribute_history(ods: DataFrame) -> DataFrame:
         "char_code", F.col("rate_date").alias("changed_on"), F.explode(changes).alias("c"))
     return (exploded.select("char_code", "changed_on", "c.attribute", "c.old_value", "c.new_value")
             .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def per_unit_rates(ods: DataFrame) -> DataFrame:
+    """Each stored rate divided by its own day's nominal, to compare currencies per single unit.
+
+    The quotient is exact to 10 places, halves away from zero, and null where
+    the nominal is 0 or missing. Stored rates stay undivided.
+    """
+    unit = ratio_round(F.col("value"), F.col("nominal").cast("decimal(10,0)"), 10)
+    return ods.select("rate_date", "char_code", "nominal", "value", unit.cast("decimal(28,10)").alias("unit_rate"))

@@ -17,23 +17,12 @@ from pyspark.sql import functions as F
 
 from fxstar.functions.calendar import date_key, month_start
 from fxstar.operators.keys import assign_keys, max_key
-from fxstar.operators.sizing import broadcast_if_small
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 
 OPEN_END = dt.date(9999, 12, 31)
 CURRENCY_ATTRS = ["num_code", "val_id", "name", "nominal"]
 
 
-def calendar_dim(dim_date: DataFrame) -> DataFrame:
-    """The calendar dimension, marked for broadcast when its measured size allows.
-
-    It holds one row per calendar day, so it stays small; the hint is still
-    given only after checking its size estimate against the session's
-    broadcast limit.
-    """
-    return broadcast_if_small(dim_date)
-
-
 def dim_date_derive(ods: DataFrame) -> DataFrame:
     """One calendar row per distinct rate date; gaps are not filled."""
     dates = ods.select("rate_date").where(F.col("rate_date").isNotNull()).distinct()
@@ -93,7 +82,7 @@ def surrogate_lookup(ods: DataFrame, dim_date: DataFrame, dim_currency: DataFram
     rows = ods.select(date_key(F.col("rate_date")).alias("date_key"), "char_code",
                       F.col("value").alias("rate_value"))
     return (rows
-            .join(calendar_dim(dim_date.select("date_key")), "date_key")
+            .join(dim_date.select("date_key"), "date_key")
             .join(dim_currency.select("char_code", "currency_key"), "char_code")
             .select(F.col("date_key").alias("rate_date_key"), "currency_key", "rate_value"))
 
@@ -115,7 +104,7 @@ def facts_with_codes(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:
 
 def star_join(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame) -> DataFrame:
     """Each stored rate with its date, month and currency (inner joins)."""
-    dd = calendar_dim(dim_date.select(F.col("date_key").alias("rate_date_key"), "full_date", "month_start"))
+    dd = dim_date.select(F.col("date_key").alias("rate_date_key"), "full_date", "month_start")
     dc = dim_currency.select("currency_key", "char_code", "name", "nominal")
     return (fact.select("rate_date_key", "currency_key", "rate_value")
             .join(dd, "rate_date_key")
@@ -125,8 +114,7 @@ def star_join(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame) ->
 
 def foreign_key_check(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame) -> DataFrame:
     """Fact rows whose date or currency key points to no dimension row."""
-    dates = calendar_dim(dim_date.select(F.col("date_key").alias("rate_date_key"))
-                         .distinct().withColumn("__d", F.lit(True)))
+    dates = dim_date.select(F.col("date_key").alias("rate_date_key")).distinct().withColumn("__d", F.lit(True))
     curs = dim_currency.select("currency_key").distinct().withColumn("__c", F.lit(True))
     j = (fact.select("rate_date_key", "currency_key")
          .join(dates, "rate_date_key", "left")
@@ -142,8 +130,7 @@ def fact_coverage_check(ods: DataFrame, dim_date: DataFrame, dim_currency: DataF
     """Operational rows the star load would drop, or whose stored fact differs."""
     rows = ods.select("rate_date", "char_code", F.col("value").alias("ods_value"),
                       date_key(F.col("rate_date")).alias("rate_date_key"))
-    dates = calendar_dim(dim_date.select(F.col("date_key").alias("rate_date_key"))
-                         .distinct().withColumn("__d", F.lit(True)))
+    dates = dim_date.select(F.col("date_key").alias("rate_date_key")).distinct().withColumn("__d", F.lit(True))
     curs = dim_currency.select("char_code", "currency_key")
     resolved = rows.join(dates, "rate_date_key", "left").join(curs, "char_code", "left")
     facts = fact.select("rate_date_key", "currency_key", F.col("rate_value").alias("fact_value"),

@@ -11,6 +11,7 @@ are reproducible; they stand for "today" and "now".
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation
@@ -21,7 +22,6 @@ from fxstar.operators import cdc, marts, star
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans.warehouse import Warehouse
 from fxstar.sources import feed
-from fxstar.sources.changes import change_candidates
 
 RATE_KEY = ["rate_date", "char_code"]
 RAW_BUSINESS = ["val_id", "num_code", "nominal", "name", "value"]
@@ -77,10 +77,14 @@ def upsert_raw(raw: DataFrame, rows: DataFrame) -> DataFrame:
                         update={c: c for c in [*RAW_BUSINESS, "load_ts"]})
 
 
+def loaded_rows(docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The raw rows that loading the accepted documents of ``docs`` writes, one per key."""
+    return latest_feed_rows(feed.accepted_rows(feed.judged_documents(docs)), _ts(run_ts))
+
+
 def ingest_rates(raw: DataFrame, docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """raw_rates after loading the accepted documents (no I/O)."""
-    judged = feed.judged_documents(docs)
-    return upsert_raw(raw, latest_feed_rows(feed.accepted_rows(judged), _ts(run_ts)))
+    return upsert_raw(raw, loaded_rows(docs, run_ts))
 
 
 class RejectedFetches(ValueError):
@@ -88,7 +92,7 @@ class RejectedFetches(ValueError):
 
 
 def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict: bool = False,
-                     keep_touched: bool = False) -> dict:
+                     with_events: bool = False) -> dict:
     """Archive payloads, quarantine rejected fetches and upsert accepted rows.
 
     With ``strict``, a successful fetch whose document is malformed, holds
@@ -97,9 +101,8 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
 
     raw_rates is kept by month and only the months holding accepted rows
     are rewritten. Returns the written tables, ``rows_parsed`` (the number
-    of elements in accepted documents), and the touched months' rows before
-    and after the load (``touched_before``, ``touched_after``, with
-    ``keep_touched``), from which the load's change events follow.
+    of elements in accepted documents) and, if asked for ``with_events``,
+    the change ``events`` of the load, written as a table.
     """
     # The parsed-row count is observed while the judged fetches are written.
     counted = Observation("ingest")
@@ -116,22 +119,31 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
                                   "archived", "n_elements"))
     payloads = wh.write("payloads", upsert_archive(wh.read("payloads"), archive_rows(judged, _ts(run_ts))))
     rows = wh.stage("ingest_rows", latest_feed_rows(feed.accepted_rows(judged), _ts(run_ts)))
-    raw, before, after = _upsert_raw_months(wh, rows, keep_touched)
-    parsed = counted.get.get("rows_parsed")
-    return {"raw_rates": raw, "payloads": payloads, "feed_quarantine": quarantine,
-            "rows_parsed": int(parsed or 0), "touched_before": before, "touched_after": after}
-
-
-def _upsert_raw_months(wh: Warehouse, rows: DataFrame, keep_touched: bool = False):
-    """raw_rates after upserting ``rows`` by month, and optionally the touched months before and after."""
     wh.lay_out_by_month("raw_rates")
-    if not keep_touched:
-        wh.upsert_months("raw_rates", rows, upsert_raw)
-        return wh.read("raw_rates"), None, None
-    months = wh.touched_months(rows)
-    before = wh.stage("raw_before", wh.read_months("raw_rates", months))
+    events = None
+    if with_events:
+        stored = wh.read_months("raw_rates", wh.touched_months(rows))
+        events = wh.write("load_events", cdc.load_events(stored, rows))
     wh.upsert_months("raw_rates", rows, upsert_raw)
-    return wh.read("raw_rates"), before, wh.read_months("raw_rates", months)
+    wh.drop_stages()
+    return {"raw_rates": wh.read("raw_rates"), "payloads": payloads, "feed_quarantine": quarantine,
+            "rows_parsed": int(counted.get.get("rows_parsed") or 0), "events": events}
+
+
+def live_catchup_job(wh: Warehouse, fetch: Callable[[list[dt.date]], DataFrame], start: dt.date, end: dt.date,
+                     run_ts: dt.datetime) -> dict:
+    """Fetch and ingest the dates in ``[start, end]`` that have no raw rate yet.
+
+    ``fetch`` returns the fetches of the dates it is given, such as
+    :func:`fxstar.sources.live.fetch_dates`; it is not called when every date
+    is loaded. A date whose document is rejected is asked for again next time.
+    Returns what the ingest returns, and the dates ``requested``.
+    """
+    # One entry per calendar day of the window.
+    dates = [row[0] for row in feed.backfill_dates(wh.read("raw_rates"), start, end).orderBy("rate_date").collect()]
+    if not dates:
+        return {"raw_rates": wh.read("raw_rates"), "rows_parsed": 0, "requested": []}
+    return {**ingest_rates_job(wh, fetch(dates), run_ts), "requested": dates}
 
 
 def catchup_job(wh: Warehouse, docs: DataFrame) -> dict:
@@ -146,12 +158,13 @@ def catchup_job(wh: Warehouse, docs: DataFrame) -> dict:
     payloads = wh.write("payloads", upsert_archive(wh.read("payloads"),
                                                    archive_rows(judged, F.col("fetched_at"))))
     rows = wh.stage("catchup_rows", latest_feed_rows(feed.accepted_rows(judged), F.col("fetched_at")))
-    raw, _, _ = _upsert_raw_months(wh, rows)
+    wh.upsert_months("raw_rates", rows, upsert_raw)
     counts = judged.select("doc_id", "fetched_at", "verdict",
                            F.when(F.col("verdict") == "accepted", F.col("n_elements"))
                            .otherwise(0).cast("long").alias("rows_parsed"))
-    wh.write("catchup_runs", counts)
-    return {"raw_rates": raw, "payloads": payloads, "runs": counts}
+    runs = wh.write("catchup_runs", counts)
+    wh.drop_stages()
+    return {"raw_rates": wh.read("raw_rates"), "payloads": payloads, "runs": runs}
 
 
 # ---------------------------------------------------------------- staging -> ODS -> star
@@ -227,57 +240,33 @@ def detect_alerts_job(wh: Warehouse, run_ts: dt.datetime,
     return {"new_alerts": added, "rate_alerts": alerts, "alerts_total": alerts.count()}
 
 
-# ---------------------------------------------------------------- change capture on the raw table
-
-def capture_changes(old_raw: DataFrame, new_raw: DataFrame, lsn: int, ts: dt.datetime) -> DataFrame:
-    """Change rows (in the passed-change shape) between two raw versions.
-
-    The diff has no log, so every event carries the caller's ``lsn``.
-    """
-    events = cdc.cdc_capture(old_raw, new_raw).where(F.col("op") != "d")
-    return events.select(*RATE_KEY, "val_id", "num_code", "nominal", "name", "value",
-                         F.lit(lsn).cast("long").alias("lsn"), _ts(ts).alias("kafka_ts"),
-                         F.lit(-1).alias("kafka_partition"), F.lit(-1).cast("long").alias("kafka_offset"))
+# ---------------------------------------------------------------- change replication and the daily chain
 
-
-def replicate_batch_job(wh: Warehouse, changes: DataFrame, run_ts: dt.datetime,
-                        extra_events: DataFrame | None = None) -> DataFrame:
-    candidates = change_candidates(changes).select(
-        *RATE_KEY, "val_id", "num_code", "nominal", "name", "value", "lsn", "kafka_ts", "kafka_partition",
-        "kafka_offset", "passed")
-    if extra_events is not None:
-        candidates = candidates.unionByName(extra_events.withColumn("passed", F.lit(True)))
-    latest = cdc.latest_images(candidates)
-    return wh.write("stg_rates", cdc.apply_to_staging(wh.read("stg_rates"), latest, run_ts))
+def replicate_batch_job(wh: Warehouse, changes: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Apply landed change records to the months of staging that they touch."""
+    latest = wh.stage("latest_changes", cdc.latest_change_per_key(changes))
+    wh.upsert_months("stg_rates", latest, lambda stg, rows: cdc.apply_to_staging(stg, rows, run_ts))
+    wh.drop_stages()
+    return wh.read("stg_rates")
 
 
 def daily_run_job(wh: Warehouse, as_of: dt.date, run_ts: dt.datetime,
                   threshold: Decimal = marts.DEFAULT_THRESHOLD) -> DataFrame:
     """The whole daily chain; returns one row per step with its count."""
-    ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts, keep_touched=True)
-    landed = wh.read("rate_changes")
-    # New capture events must order after every landed change: one pass over
-    # the topic finds the largest log position, bare or wrapped.
-    landed_lsn = F.coalesce(F.get_json_object("msg_value", "$.payload.source.lsn"),
-                            F.get_json_object("msg_value", "$.source.lsn")).try_cast("long")
-    top_lsn = max(_max_long(landed.select(landed_lsn.alias("l")), "l"), _max_long(wh.read("stg_rates"), "source_lsn"))
-    # Only the months the load rewrote can differ, so the diff reads those alone.
-    events = capture_changes(ingest["touched_before"], ingest["touched_after"], top_lsn + 1, run_ts)
-    stg = replicate_batch_job(wh, landed, run_ts, events)
+    ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts, with_events=True)
+    replicate_batch_job(wh, wh.read("rate_changes"), run_ts)
+    # This run's own load has not reached the topic yet.
+    wh.upsert_months("stg_rates", ingest["events"], lambda stg, rows: cdc.apply_captured(stg, rows, run_ts))
+    stg = wh.read("stg_rates")
     ods = refresh_ods_job(wh, run_ts)
     loaded = load_star_job(wh, as_of, run_ts)
     refresh_top_mart_job(wh, as_of, run_ts)
     alerts = detect_alerts_job(wh, run_ts, threshold)
-    spark = wh.spark
     rows = [("ingest_rates", "rows_parsed", ingest["rows_parsed"]),
             ("replicate_changes", "stg_rows", stg.count()),
             ("refresh_ods", "ods_rows", ods["ods_rows"]),
             ("load_star", "fact_rows_offered", loaded["fact_rows_offered"]),
             ("refresh_top_mart", "mart_rows", wh.read("top_rates").count()),
             ("detect_alerts", "alerts_total", alerts["alerts_total"])]
-    return spark.createDataFrame(rows, "step string, metric string, value bigint")
-
-
-def _max_long(df: DataFrame, col: str) -> int:
-    value = df.agg(F.max(col)).first()[0]
-    return int(value) if value is not None else 0
+    wh.drop_stages()
+    return wh.spark.createDataFrame(rows, "step string, metric string, value bigint")

@@ -24,7 +24,7 @@ from fxstar.operators import cdc, marts, reports, star
 from fxstar.operators.checks import unique_key_check as unique_key_report
 from fxstar.plans import jobs
 from fxstar.plans.warehouse import Warehouse
-from fxstar.session import apply_defaults, work_root
+from fxstar.session import work_root
 from fxstar.sources import changes as chg
 from fxstar.sources import feed
 from fxstar.functions.calendar import trailing_cutoff, utc_day
@@ -85,7 +85,6 @@ def query_sql(name: str) -> str:
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A fresh warehouse whose tables start as those of ``folder``."""
-    apply_defaults(spark)
     return Warehouse(spark, new_folder(work_root(spark), "warehouse"), base=folder.rstrip("/"))
 
 
@@ -169,6 +168,10 @@ def currency_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.currency_attribute_history(_t(spark, folder, "ods_rates"))
 
 
+def per_unit_rate_view(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.per_unit_rates(_t(spark, folder, "ods_rates"))
+
+
 # ---------------------------------------------------------------- marts and alerts (jobs)
 
 def refresh_top_mart(spark: SparkSession, folder: str, as_of: dt.date | None = None,
@@ -313,7 +316,8 @@ def row_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    judged = wh.stage("judged_docs", feed.judged_documents(wh.read("rate_docs")))
+    judged = wh.stage("judged_docs", feed.judged_documents(wh.read("rate_docs")).select(
+        "doc_id", "rate_date", "fetched_at", "http_status", "verdict", "archived", "n_elements"))
     wh.write("feed_quarantine", judged.where(F.col("verdict") != "accepted"))
     return judged.select("doc_id", "rate_date", "verdict", "archived", "n_elements")
 
@@ -338,6 +342,19 @@ def daily_catchup(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.catchup_job(wh, wh.read("rate_docs"))["raw_rates"]
 
 
+FEED_START = dt.date(2025, 5, 18)  # the first date asked of the feed
+
+
+def live_catchup(spark: SparkSession, folder: str, start: dt.date = FEED_START, end: dt.date | None = None,
+                 run_ts: dt.datetime | None = None) -> DataFrame:
+    """Raw rates after loading the missing dates only; the landed fetches stand for the live feed."""
+    docs = _t(spark, folder, "rate_docs")
+    end = end or _latest(docs, "rate_date")
+    run_ts = run_ts or midnight_after(feed_clock(spark, folder))
+    return jobs.live_catchup_job(warehouse(spark, folder), lambda dates: docs.where(F.col("rate_date").isin(dates)),
+                                 start, end, run_ts)["raw_rates"]
+
+
 # ---------------------------------------------------------------- change capture and apply
 
 def cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,8 +372,7 @@ def cdc_publish(spark: SparkSession, folder: str, prefix: str = "rawsrc") -> Dat
 def cdc_capture(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
     run_ts = run_ts or midnight_after(feed_clock(spark, folder))
     old = _t(spark, folder, "raw_rates")
-    new = jobs.ingest_rates(old, _t(spark, folder, "rate_docs"), run_ts)
-    return cdc.cdc_capture(old, new)
+    return cdc.load_events(old, jobs.loaded_rows(_t(spark, folder, "rate_docs"), run_ts))
 
 
 def cdc_unwrap(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,10 +78,9 @@ class Warehouse:
         path = f"{self.root}/{name}/v={(versions[-1] + 1) if versions else 1}"
         data = conform(df, name) if name in schemas.TABLES and not partition_by else df
         if partition_by:
-            # Range partitioning on the layout columns gives each task a
-            # contiguous slice, so a large partition value is split over many
-            # tasks and each task writes files for few partition values.
-            data = data.repartitionByRange(*partition_by, *(sort_within or []))
+            # Each task writes files for few partition values, and adaptive
+            # execution splits a large value over many tasks.
+            data = self.spark.sql(f"select /*+ rebalance({', '.join(partition_by)}) */ * from {{data}}", data=data)
         if sort_within:
             data = data.sortWithinPartitions(*(partition_by or []), *sort_within)
         # The version folder is new, so a static overwrite only clears what a
@@ -117,11 +116,7 @@ class Warehouse:
          .partitionBy(partition_col).parquet(self.location(name)))
 
     def lay_out_by_month(self, name: str, date_col: str = "rate_date") -> None:
-        """Write ``name`` once partitioned by the month of ``date_col``, unless it already is.
-
-        Range partitioning on (month, key) splits a large month over many
-        writing tasks.
-        """
+        """Write ``name`` once partitioned by the month of ``date_col``, unless it already is."""
         if not self.is_partitioned(name):
             keys = [c for c in schemas.KEYS.get(name, [date_col]) if c != date_col]
             self.write(name, self.read(name).withColumn(MONTH, month_of(date_col)), partition_by=[MONTH],

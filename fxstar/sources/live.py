@@ -12,6 +12,7 @@ and body, never a failed task, so the quarantine decides what to load.
             .option("url", "https://feed.example/daily?date_req={date}")
             .option("start", "2025-05-18").option("end", "2025-06-30").load())
 
+Instead of a range, ``dates`` lists single dates (ISO, comma-separated).
 ``{date}`` is replaced by the requested date as dd/MM/yyyy. ``run_id``
 (default 0) keeps doc ids of different runs apart:
 ``doc_id = run_id * 10**8 + yyyyMMdd``.
@@ -23,15 +24,15 @@ import datetime as dt
 import urllib.error
 import urllib.request
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "doc_id bigint, rate_date date, fetched_at timestamp, http_status int, content binary"
 
 
 class DateRun(InputPartition):
-    def __init__(self, first: str, days: int):
-        self.first = first
-        self.days = days
+    def __init__(self, dates: list[dt.date]):
+        self.dates = dates
 
 
 def fetch(url: str, timeout: float) -> tuple[int, bytes | None]:
@@ -48,21 +49,20 @@ def fetch(url: str, timeout: float) -> tuple[int, bytes | None]:
 class RateFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
-        self.start = dt.date.fromisoformat(options["start"])
-        self.end = dt.date.fromisoformat(options["end"])
+        if "dates" in options:
+            self.dates = [dt.date.fromisoformat(d) for d in options["dates"].split(",") if d]
+        else:
+            start, end = (dt.date.fromisoformat(options[name]) for name in ("start", "end"))
+            self.dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
         self.per_partition = int(options.get("dates_per_partition", "31"))
         self.timeout = float(options.get("timeout_seconds", "30"))
         self.run_id = int(options.get("run_id", "0"))
 
     def partitions(self):
-        total = (self.end - self.start).days + 1
-        return [DateRun((self.start + dt.timedelta(days=i)).isoformat(), min(self.per_partition, total - i))
-                for i in range(0, max(total, 0), self.per_partition)]
+        return [DateRun(self.dates[i:i + self.per_partition]) for i in range(0, len(self.dates), self.per_partition)]
 
     def read(self, partition: DateRun):
-        first = dt.date.fromisoformat(partition.first)
-        for i in range(partition.days):
-            day = first + dt.timedelta(days=i)
+        for day in partition.dates:
             status, body = fetch(self.url.replace("{date}", day.strftime("%d/%m/%Y")), self.timeout)
             fetched_at = dt.datetime.now(dt.timezone.utc)
             doc_id = self.run_id * 10 ** 8 + int(day.strftime("%Y%m%d"))
@@ -70,7 +70,7 @@ class RateFeedReader(DataSourceReader):
 
 
 class RateFeedSource(DataSource):
-    """Fetches the daily rate document of every date in [start, end]."""
+    """Fetches the daily rate document of every date in [start, end], or of the listed dates."""
 
     @classmethod
     def name(cls) -> str:
@@ -81,3 +81,10 @@ class RateFeedSource(DataSource):
 
     def reader(self, schema) -> RateFeedReader:
         return RateFeedReader(self.options)
+
+
+def fetch_dates(spark: SparkSession, url: str, dates: list[dt.date], run_id: int = 0) -> DataFrame:
+    """One landed-fetch row per requested date, from the feed at ``url``."""
+    spark.dataSource.register(RateFeedSource)
+    return (spark.read.format("ratefeed").option("url", url).option("run_id", str(run_id))
+            .option("dates", ",".join(d.isoformat() for d in dates)).load())

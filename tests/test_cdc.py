@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from builders import D, day, table, ts
 from fxstar.functions.calendar import utc_day
 from fxstar.operators import cdc
+from fxstar.plans import jobs
 from fxstar.sources.changes import cdc_filter, cdc_unwrap
 
 
@@ -136,3 +137,28 @@ def test_snapshot_times_are_utc_in_any_session_zone(spark):
         assert raw.select(utc_day(F.col("load_ts"))).first()[0] == day("2025-01-01")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+RAW = [(day("2025-06-01"), "R1", "001", "USD", 1, "Dollar", D("90"), ts("2025-06-01T10:00:00")),
+       (day("2025-06-01"), "R2", "002", "EUR", 1, "Euro", D("99"), ts("2025-06-01T10:00:00"))]
+
+
+def test_events_of_a_load_are_those_between_the_two_tables(spark):
+    old = table(spark, "raw_rates", RAW)
+    loaded = table(spark, "raw_rates", [RAW[0], (*RAW[1][:6], D("98"), RAW[1][7]), (*RAW[0][:3], "CHF", *RAW[0][4:])])
+    events = cdc.load_events(old, loaded)
+    assert {r["char_code"]: (r["op"], r["value"]) for r in events.collect()} == {"EUR": ("u", D("98")), "CHF": ("c", D("90"))}
+    assert sorted(events.collect()) == sorted(cdc.cdc_capture(old, jobs.upsert_raw(old, loaded)).collect())
+
+
+def test_captured_events_never_block_a_later_change(spark):
+    run = ts("2025-06-02T00:00:00")
+    stg = cdc.staging_upsert(table(spark, "stg_rates", []), records(spark, [envelope("c", 7, value=1.0)]), run)
+    changed = cdc.latest_change_per_key(records(spark, [envelope("u", 0, value=2.0), envelope("c", 0, "EUR", value=3.0)]))
+    stg = cdc.apply_captured(stg, changed, run)
+    assert {r["char_code"]: (r["value"], r["source_lsn"]) for r in stg.collect()} == {"USD": (D("2"), 7), "EUR": (D("3"), None)}
+    # The old change again, then real ones right after the last known position.
+    again = cdc.staging_upsert(stg, records(spark, [envelope("c", 7, value=1.0)]), run)
+    assert {r["char_code"]: r["value"] for r in again.collect()} == {"USD": D("2"), "EUR": D("3")}
+    later = cdc.staging_upsert(stg, records(spark, [envelope("u", 8, value=4.0), envelope("u", 9, "EUR", value=5.0)]), run)
+    assert {r["char_code"]: r["value"] for r in later.collect()} == {"USD": D("4"), "EUR": D("5")}

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import D, day, star, table, ts
-from fxstar.operators import keys, marts, star as star_ops
+from fxstar.operators import keys, marts, reports, star as star_ops
 from fxstar.operators.upsert import keyed_upsert
 from fxstar.plans import jobs
 from fxstar.plans.warehouse import Warehouse
@@ -87,12 +87,19 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_calendar(spark):
     assert "BroadcastHashJoin" in mart._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_hint_follows_the_size_check(spark):
-    from fxstar.operators.sizing import broadcast_if_small
-    small = spark.range(10)
+def test_foreign_keys_and_coverage_name_what_is_missing(spark):
+    fact, dd, dc = star(spark, {"USD": [(day("2025-06-01"), "1")]})
+    usd = dc.first()["currency_key"]
+    fact = fact.union(table(spark, "fact_rate", [(20250601, 99, D("1"), None), (20250101, usd, D("1"), None),
+                                                 (20250101, 99, D("1"), None)]))
+    missing = {(r["rate_date_key"], r["currency_key"]): r["missing"]
+               for r in star_ops.foreign_key_check(fact, dd, dc).collect()}
+    assert missing == {(20250601, 99): "currency", (20250101, usd): "date", (20250101, 99): "both"}
 
-    def hinted(df):
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
 
-    assert hinted(broadcast_if_small(small))
-    assert not hinted(broadcast_if_small(small, limit_bytes=0))
+def test_per_unit_rate_follows_each_days_nominal(spark):
+    ods = table(spark, "ods_rates", [(day(d), "AMD", "051", "R1", "Dram", nominal, D(value), None) for d, nominal, value in [
+        ("2025-06-01", 1, "0.2001"), ("2025-06-02", 10, "2.001"), ("2025-06-03", 3, "2"), ("2025-06-04", 0, "2"),
+        ("2025-06-05", None, "2"), ("2025-06-06", 7, "0")]])
+    found = [r["unit_rate"] for r in reports.per_unit_rates(ods).orderBy("rate_date").collect()]
+    assert found == [D("0.2001"), D("0.2001"), D("0.6666666667"), None, None, D("0")]
