@@ -9,11 +9,17 @@ similar documents meets.
 A sketch of each document counts its shingles in ``BUCKETS`` classes. How much
 two sketches differ bounds the distance of the documents from below, and most
 pairs are told apart by it; only the others are compared by their texts.
+
+Documents with equal sets count as one. Where many members of a region are far
+from its pivot, they form regions of their own around new pivots, so that a large
+group of similar documents is linked through one of them and not pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,7 @@ from fxstar.llm.tables import broadcast_if_small, read, stored
 # size of a set divided by it, however many documents there are.
 COMMON_SHARE = 1 / 1000
 BUCKETS = 512
+MOST_MEMBERS = 200  # of a region whose members are compared pair by pair
 
 
 def common_shingles(sketched: DataFrame) -> np.ndarray:
@@ -66,13 +73,13 @@ def prefix_keys(texts: DataFrame, common: np.ndarray, percent: int = SIMILAR_PER
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """``(id, n_shingles, sketch, often)`` of every text.
+    """``(id, n_shingles, digest, sketch, often)`` of every text; equal sets have the same digest.
 
     The first row of each batch lists the shingles found ``often`` in the batch, with their counts.
     """
     listed = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
             counts = [np.bincount((s % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS) for s in sets]
@@ -82,12 +89,29 @@ def sketches(texts: DataFrame) -> DataFrame:
                                                 pa.array(numbers[frequent].astype(np.int64))], ["key", "n"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                  pa.array([sketch_bytes(c) for c in counts], pa.binary()),
                  pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(often)], pa.int32()), often).cast(listed),
                                    pa.nulls(max(len(sets) - 1, 0), listed)])[:len(sets)]],
-                ["id", "n_shingles", "sketch", "often"])
+                ["id", "n_shingles", "digest", "sketch", "often"])
+
+    return texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, sketch binary, "
+                                    "often array<struct<key: bigint, n: bigint>>")
+
 
-    return texts.mapInArrow(count, "id long, n_shingles long, sketch binary, often array<struct<key: bigint, n: bigint>>")
+def equal_sets(sketched: DataFrame) -> DataFrame:
+    """``(first, id, folded)`` of texts whose shingles are those of the text ``first``, which has a smaller id.
+
+    A text is ``folded`` unless another row with its id has shingles of its own.
+    """
+    several = stored(sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                     .where("first < last").select("digest", "first"))
+    copies = stored(sketched.select("id", "digest").join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "digest")
+                    .where("first < id").select("first", "id", "digest").distinct())
+    ids = broadcast_if_small(stored(copies.select("id").distinct()), MOST_BROADCAST_ROWS)
+    others = (sketched.select("id", "digest").join(ids, "id", "left_semi")
+              .join(copies.select("id", "digest"), ["id", "digest"], "left_anti").select("id", F.lit(False).alias("folded")).distinct())
+    return stored(copies.join(others, "id", "left").select("first", "id", F.coalesce("folded", F.lit(True)).alias("folded")))
 
 
 def sketch_bytes(counts: np.ndarray) -> bytes:
@@ -123,25 +147,30 @@ def bounded(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
 
 
 def likely_pairs(members: DataFrame, sketched: DataFrame, radius: float) -> DataFrame:
-    """Pairs of members of one region (``pivot``, ``id``, ``near``) that their sketches do not tell apart.
+    """Pairs of members of one region (``pivot``, ``id``, ``component``, ``members``) that their sketches do not tell apart.
 
-    Two members near the pivot are linked through it and give no pair.
+    Two members of one component are linked already and give no pair. A region with
+    more than ``MOST_MEMBERS`` is dealt to blocks, and every two blocks meet in a task.
     """
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         counts = np.stack([sketch_counts(x) for x in table.column("sketch").to_pylist()])
         order = np.argsort(counts.sum(axis=1), kind="stable")
-        ids, counts, far = ids[order], counts[order], ~table.column("near").to_numpy()[order]
+        ids, counts, linked = ids[order], counts[order], table.column("component").to_numpy()[order]
         sizes, found = counts.sum(axis=1), []
         # Similar sets differ little in size: a window of the sorted sizes holds all partners.
         ends = np.searchsorted(sizes, sizes / (1 - radius) + 1e-6, side="right")
         for n, end in enumerate(ends.tolist()):
-            others = np.arange(n + 1, end) if far[n] else np.flatnonzero(far[n + 1:end]) + n + 1
+            others = np.flatnonzero(linked[n + 1:end] != linked[n]) + n + 1
             likely = others[least_distances(counts[n], counts[others]) <= radius + 1e-9]
             found += [(min(ids[n], ids[m]), max(ids[n], ids[m])) for m in likely]
         return pa.table({"pivot": pa.array([a for a, _ in found], pa.int64()), "id": pa.array([b for _, b in found], pa.int64())})
 
-    return (members.join(sketched.select("id", "sketch"), "id").groupBy("pivot")
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    met = (members.withColumn("blocks", F.ceil(F.col("members") / MOST_MEMBERS)).withColumn("block", block)
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select("pivot", "id", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+    return (met.join(sketched.select("id", "sketch"), "id").groupBy("pivot", "one", "two")
             .applyInArrow(compare, "pivot long, id long").where("pivot < id").distinct())
 
 
@@ -149,18 +178,56 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
 
 
+def region_members(pivots: DataFrame, texts: DataFrame, sketched: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The links of texts to their ``pivots`` (``pivot``, ``id``), and the members that may have further ones."""
+    radius = 1 - percent / 100
+    pairs = stored(bounded(pivots, sketched))
+    close = distances(pairs.where(f"distance <= {2 * radius} + 1e-9"), texts, percent)
+    remote = pairs.where(f"distance > {2 * radius} + 1e-9").withColumn("near", F.lit(False))
+    left = left_over(close.unionByName(remote), percent)
+    return as_links(close), left.selectExpr("pivot", "id", "members", "if(near, pivot, id) as component")
+
+
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their components from ``groups``, without regions that are one component."""
+    named = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = named.groupBy("pivot").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return stored(named.join(several.select("pivot"), "pivot"))
+
+
 def duplicate_groups(texts: DataFrame, sketched: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``(id, component)`` of all texts (``id``, ``text``) that are similar to another one.
 
     A component is called by its smallest id. Empty texts are similar to nothing.
     """
-    radius = 1 - percent / 100
-    pairs = stored(bounded(pivot_pairs(prefix_keys(texts, common_shingles(sketched), percent)), sketched))
-    close = distances(pairs.where(f"distance <= {2 * radius} + 1e-9"), texts, percent)
-    remote = pairs.where(f"distance > {2 * radius} + 1e-9").withColumn("near", F.lit(False))
-    left = left_over(close.unionByName(remote), percent)
-    others = distances(stored(likely_pairs(left, sketched, radius)), texts, percent)
-    return components(as_links(close).union(as_links(others)))
+    copies = equal_sets(sketched)
+    folded = broadcast_if_small(stored(copies.where("folded").select("id").distinct()), MOST_BROADCAST_ROWS)
+    keys = prefix_keys(texts.join(folded, "id", "left_anti"), common_shingles(sketched), percent)
+    links, left = region_members(pivot_pairs(keys), texts, sketched, percent)
+    links = links.union(copies.select("first", "id"))
+    few, groups, before = left.where(f"members <= {MOST_MEMBERS}"), None, None
+    for turn in count(1):
+        many = left.where(f"members > {MOST_MEMBERS}")
+        if many.isEmpty():
+            break
+        groups = stored(components(links).distinct())
+        links = groups.selectExpr("component as a", "id as b")
+        many = still_apart(many, groups)
+        rows = many.count()
+        # Members that new pivots hardly part any more are unlike one another, so that few pairs are left to compare.
+        if not rows or before and rows > 0.9 * before:
+            break
+        before = rows
+        own = texts.join(broadcast_if_small(stored(many.select("id").distinct()), MOST_BROADCAST_ROWS), "id", "left_semi")
+        # Similar members share a key in any order of shingles; those common among them go last now.
+        keys = prefix_keys(own, common_shingles(stored(sketches(own))), percent)
+        found, left = region_members(pivot_pairs(keys, turn), texts, sketched, percent)
+        links, few = links.union(found), few.unionByName(left.where(f"members <= {MOST_MEMBERS}"))
+    rest = few.unionByName(many)
+    if groups is not None:
+        rest = still_apart(rest, groups)
+    others = distances(stored(likely_pairs(rest, sketched, 1 - percent / 100)), texts, percent)
+    return components(links.union(as_links(others)))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

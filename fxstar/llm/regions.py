@@ -26,10 +26,14 @@ from fxstar.llm.tables import broadcast_if_small, stored
 MOST_BROADCAST_ROWS = 200_000  # of one number each
 
 
-def pivot_pairs(keys: DataFrame) -> DataFrame:
-    """``(pivot, id)`` for texts that share a key (``key``, ``id``) with a pivot, the smallest id of that key."""
-    first = F.min("id").over(Window.partitionBy("key").orderBy("id"))
-    return keys.select(first.alias("pivot"), "id").where("pivot < id").distinct()
+def pivot_pairs(keys: DataFrame, turn: int = 0) -> DataFrame:
+    """``(pivot, id)`` for texts that share a key (``key``, ``id``) with a pivot, the first id of that key.
+
+    The smallest id comes first, and in each further ``turn`` another one.
+    """
+    order = [F.xxhash64("id", F.lit(turn)), "id"] if turn else ["id"]
+    first = F.first("id").over(Window.partitionBy("key").orderBy(*order))
+    return keys.select(first.alias("pivot"), "id").where("pivot <> id").distinct()
 
 
 def local_links(ids: list[int], sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> Iterator[tuple[int, int]]:
@@ -93,7 +97,7 @@ def distances(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT
 
 
 def left_over(measured: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Members (``pivot``, ``id``, ``near``) of regions that may be similar to one another but not both to the pivot.
+    """Members (``pivot``, ``id``, ``near``, ``members`` of the region) that may be similar to one another but not both to the pivot.
 
     ``measured`` has each member's distance from its pivot, or a lower bound if
     that proves that the member is further away than twice the radius.
@@ -101,10 +105,10 @@ def left_over(measured: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     radius = 1 - percent / 100
     nearest_far = measured.where("not near").groupBy("pivot").agg(F.min("distance").alias("far_from"))
     # A tiny margin keeps rounding from closing the window.
-    return stored(measured.join(nearest_far, "pivot")
+    left = stored(measured.join(nearest_far, "pivot")
                   .where(f"not near or distance > 0 and distance >= far_from - {radius} - 1e-9")
-                  .withColumn("members", F.count("*").over(Window.partitionBy("pivot"))).where("members > 1")
                   .select("pivot", "id", "near"))
+    return stored(left.join(left.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1"), "pivot"))
 
 
 def as_links(measured: DataFrame) -> DataFrame:

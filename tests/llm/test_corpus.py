@@ -49,6 +49,21 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert kept.columns == given.columns
 
 
+def test_a_large_group_far_from_its_pivot_is_not_compared_pair_by_pair(spark, monkeypatch):
+    text, compared = words(20, 120), []
+    whole = near_duplicates.likely_pairs
+
+    def counted(*given):
+        compared.append(whole(*given).count())
+        return whole(*given)
+
+    monkeypatch.setattr(near_duplicates, "likely_pairs", counted)
+    variants = [f"{text} {words(100 + n, 2)}" for n in range(250)]
+    given = docs(spark, [" ".join(text.split()[:60]), *[text] * 250, *variants])
+    assert sorted(r["doc_id"] for r in near_duplicates.without_near_duplicates(given).collect()) == [0, 1]
+    assert sum(compared) < 1000
+
+
 def test_a_pasted_passage_is_cut_from_later_documents(spark):
     passage = f"{words(6, 20).capitalize()}. {words(7, 20).capitalize()}."
     left = paragraphs.without_seen_paragraphs(docs(spark, [f"{passage} {words(8, 12)}.", f"{words(9, 12)}. {passage}", None]))
