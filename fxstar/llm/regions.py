@@ -61,14 +61,13 @@ def local_links(ids: list[int], sets: list[np.ndarray], percent: int = SIMILAR_P
     for group in np.split(owner[listed], np.flatnonzero(np.diff(number[listed])) + 1):
         parts: dict[int, list[int]] = defaultdict(list)
         for n in group.tolist():
-            if (own := top(n)) not in parts:
-                for other in list(parts):
-                    if any(similar(sets[n], sets[m], percent) for m in parts[other]):
-                        yield ids[parts[other][0]], ids[n]
-                        root[top(n)] = top(other)
-                merged = [m for other in list(parts) if top(other) == top(n) for m in parts.pop(other)]
-                own = top(n)
-                parts[own] = merged
+            own = top(n)
+            for other in [part for part in parts if part != own]:
+                if any(similar(sets[n], sets[m], percent) for m in parts[other]):
+                    yield ids[parts[other][0]], ids[n]
+                    root[own] = other
+                    parts[other] += parts.pop(own, [])
+                    own = other
             parts[own].append(n)
 
 

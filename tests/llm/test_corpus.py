@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from fxstar.llm import bpe, html, near_duplicates, packing, paragraphs, quality, repeated_strings, secrets, topk, warc
+from fxstar.llm.regions import local_links
+from fxstar.llm.shingles import similar
 from fxstar.llm.suffixes import joined, suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, id string, n_chars long"
@@ -64,6 +66,20 @@ def test_a_large_group_far_from_its_pivot_is_not_compared_pair_by_pair(spark, mo
     assert sum(compared) < 1000
 
 
+def test_links_of_a_region_connect_all_similar_sets():
+    def groups(links, count):
+        group = list(range(count))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(n for n in range(count) if group[n] == g) for g in group}
+
+    draw = random.Random(5)
+    for _ in range(3000):
+        sets = [np.array(sorted(draw.sample(range(12), draw.randint(6, 10))), dtype=np.uint64) for _ in range(5)]
+        pairs = [(a, b) for a in range(5) for b in range(a) if similar(sets[a], sets[b])]
+        assert groups(local_links(list(range(5)), sets), 5) == groups(pairs, 5)
+
+
 def test_a_pasted_passage_is_cut_from_later_documents(spark):
     passage = f"{words(6, 20).capitalize()}. {words(7, 20).capitalize()}."
     left = paragraphs.without_seen_paragraphs(docs(spark, [f"{passage} {words(8, 12)}.", f"{words(9, 12)}. {passage}", None]))
