@@ -1,8 +1,10 @@
 """Removing passages that were seen before, up to small changes.
 
-Texts are cut after every sentence of ``LEAST_WORDS`` words or more; shorter ones
-stay with the next. As the cuts depend on the sentence alone, a passage is cut in
-the same way wherever it was pasted. Equal paragraphs fold into one by a hash.
+A paragraph is a line of ``LEAST_WORDS`` words or more. In those that stay,
+passages are looked for that were pasted from within another one: they are cut
+after every sentence of ``LEAST_WORDS`` words or more, shorter ones stay with the
+next. As the cuts depend on the sentence alone, a passage is cut in the same way
+wherever it was pasted. Equal paragraphs fold into one by a hash, and so do passages.
 MinHash bands bring similar ones together: with ``BANDS`` bands of ``ROWS``
 values each, paragraphs that share three quarters of their shingles meet with
 98 % probability, and more similar ones nearly always. Colliding paragraphs are
@@ -32,48 +34,62 @@ CLOSING[list(b".!?")] = True
 
 
 class Paragraphs(NamedTuple):
-    """Paragraphs of one text: where they start and stop in its bytes, a hash, and MinHash band keys."""
+    """Paragraphs of one text, then the passages in them: where they start and stop in its bytes, a hash, and MinHash band keys.
+
+    ``lines`` has the start of the paragraph around each, -1 for passages of shorter lines.
+    """
 
     starts: np.ndarray
     stops: np.ndarray
     hashes: np.ndarray
     bands: np.ndarray
+    lines: np.ndarray
+    whole: np.ndarray
 
 
 def paragraphs(text: str | None, with_bands: bool = False) -> Paragraphs:
-    """The paragraphs with ``LEAST_WORDS`` words or more; the letters A-Z count as lower-case."""
+    """The paragraphs and passages with ``LEAST_WORDS`` words or more; the letters A-Z count as lower-case."""
     none = np.zeros(0, dtype=np.int64)
     letters, begin, end = word_bounds((text or "").encode().lower())
     if len(begin) < LEAST_WORDS:
-        return Paragraphs(none, none, none.view(np.uint64), np.zeros((0, BANDS), dtype=np.uint64))
-    lines = np.concatenate([[0], np.cumsum(letters == 0x0A)])
-    last = CLOSING[letters[end - 1]]
-    last[:-1] |= lines[begin[1:]] > lines[end[:-1]]
-    last[-1] = True
-    sentences = np.flatnonzero(last) + 1
-    sizes = np.diff(sentences, prepend=0)
-    cuts = sentences[sizes >= LEAST_WORDS]
-    first = np.concatenate([[0], cuts])
-    stop = np.concatenate([cuts, [len(begin)]])
+        return Paragraphs(none, none, none.view(np.uint64), np.zeros((0, BANDS), dtype=np.uint64), none, none.astype(bool))
+    breaks = np.concatenate([[0], np.cumsum(letters == 0x0A)])
+    line_ends = np.append(breaks[begin[1:]] > breaks[end[:-1]], True)
+    stops = np.flatnonzero(line_ends) + 1
+    starts = np.append(0, stops[:-1])
+    long = stops - starts >= LEAST_WORDS
+    starts, stops = starts[long], stops[long]
+    sentences = np.flatnonzero(CLOSING[letters[end - 1]] | line_ends) + 1
+    # No passage reaches beyond the paragraph that it starts in.
+    cuts = np.unique(np.concatenate([sentences[np.diff(sentences, prepend=0) >= LEAST_WORDS], starts, stops, [0, len(begin)]]))
+    first, stop = cuts[:-1], cuts[1:]
     long = stop - first >= LEAST_WORDS
     first, stop = first[long], stop[long]
+    around = np.searchsorted(starts, first, side="right") - 1
+    lines = np.full(len(first), -1)
+    inside = around >= 0
+    inside[inside] = first[inside] < stops[around[inside]]
+    lines[inside] = begin[starts[around[inside]]]
     shingles = sequence_hashes(piece_hashes(letters, begin, end))
-    # Every other stretch of `edges` holds the shingles within one paragraph.
-    edges = np.column_stack([first, stop - SIZE + 1]).ravel()
-    edges = edges[:-1] if len(edges) and edges[-1] >= len(shingles) else edges
+    # Every other stretch of the edges holds the shingles within one paragraph or passage.
+    edges = [np.column_stack([a, b - SIZE + 1]).ravel() for a, b in ((starts, stops), (first, stop))]
+    edges = [e[:-1] if len(e) and e[-1] >= len(shingles) else e for e in edges]
 
     def within(values: np.ndarray, what: np.ufunc) -> np.ndarray:
-        return what.reduceat(values, edges)[::2] if len(edges) else values[:0]
+        return np.concatenate([what.reduceat(values, e)[::2] if len(e) else values[:0] for e in edges])
 
-    hashes = scramble(within(scramble(shingles), np.add) + (stop - first).astype(np.uint64))
+    whole = np.arange(len(starts) + len(first)) < len(starts)
+    kind = whole.astype(np.uint64) << np.uint64(32)  # paragraphs meet paragraphs, and passages passages
+    first, stop = np.concatenate([starts, first]), np.concatenate([stops, stop])
+    hashes = scramble(within(scramble(shingles), np.add) + (stop - first).astype(np.uint64) + kind)
     bands = np.zeros((len(first), BANDS), dtype=np.uint64)
     for band in range(BANDS if with_bands else 0):
         for row in range(ROWS):
             seed = np.uint64((2 * (band * ROWS + row) + 3) * BASE % (1 << 64) | 1)
             lowest = within((shingles ^ (shingles >> np.uint64(29))) * seed, np.minimum)
             bands[:, band] = bands[:, band] * np.uint64(BASE) + lowest
-        bands[:, band] = scramble(bands[:, band] + np.uint64(band))
-    return Paragraphs(begin[first], end[stop - 1], hashes, bands)
+        bands[:, band] = scramble(bands[:, band] + np.uint64(band) + kind)
+    return Paragraphs(begin[first], end[stop - 1], hashes, bands, np.concatenate([begin[starts], lines]), whole)
 
 
 def band_keys(texts: DataFrame) -> DataFrame:
@@ -89,18 +105,20 @@ def band_keys(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(keys, "key long, id long")
 
 
-def occurrences(texts: DataFrame) -> DataFrame:
-    """``(id, hash, start, stop)`` of every paragraph in ``texts`` (``id``, ``text``), in bytes."""
+def occurrences(texts: DataFrame, whole: bool) -> DataFrame:
+    """``(id, hash, start, stop, line)`` of every ``whole`` paragraph or else passage in ``texts`` (``id``, ``text``), in bytes."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [paragraphs(text) for text in batch.column("text").to_pylist()]
             ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(p.starts) for p in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(np.concatenate([p.hashes for p in found]).view(np.int64)),
-                 pa.array(np.concatenate([p.starts for p in found])), pa.array(np.concatenate([p.stops for p in found]))],
-                ["id", "hash", "start", "stop"])
+            chosen = np.concatenate([p.whole for p in found]) == whole
+            hashes, starts, stops, lines = (np.concatenate([getattr(p, name) for p in found])[chosen]
+                                            for name in ("hashes", "starts", "stops", "lines"))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[chosen], pa.int64()), pa.array(hashes.view(np.int64)),
+                                              pa.array(starts), pa.array(stops), pa.array(lines)],
+                                             ["id", "hash", "start", "stop", "line"])
 
-    return texts.mapInArrow(places, "id long, hash long, start long, stop long")
+    return texts.mapInArrow(places, "id long, hash long, start long, stop long, line long")
 
 
 def paragraph_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -120,7 +138,7 @@ def paragraph_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def seen_before(docs: DataFrame) -> DataFrame:
-    """The paragraphs of ``docs`` (``doc_id``, ``text``) that repeat an earlier one, exactly or nearly.
+    """The paragraphs of ``docs`` (``doc_id``, ``text``) that repeat an earlier one, exactly or nearly, and passages in the others.
 
     Returns ``(doc_id, start, stop, group, first_doc_id)``: places in the bytes of
     the text, the group of similar paragraphs, and the document whose occurrence
@@ -132,12 +150,19 @@ def seen_before(docs: DataFrame) -> DataFrame:
     wanted = broadcast_if_small(stored(pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()),
                                 MOST_BROADCAST_ROWS)
     groups = stored(components(similar_links(pairs, stored(paragraph_texts(texts, wanted)))).distinct())
+    named = broadcast_if_small(groups.select(F.col("id").alias("hash"), "component"), MOST_BROADCAST_ROWS)
     order = Window.partitionBy("group").orderBy("id", "start")
-    return (occurrences(texts)
-            .join(broadcast_if_small(groups.select(F.col("id").alias("hash"), "component"), MOST_BROADCAST_ROWS), "hash", "left")
-            .withColumn("group", F.coalesce("component", "hash"))
-            .withColumn("place", F.row_number().over(order)).withColumn("first_doc_id", F.first("id").over(order))
-            .where("place > 1").select(F.col("id").alias("doc_id"), "start", "stop", "group", "first_doc_id"))
+
+    def later(found: DataFrame) -> DataFrame:
+        return (found.join(named, "hash", "left").withColumn("group", F.coalesce("component", "hash"))
+                .withColumn("place", F.row_number().over(order)).withColumn("first_doc_id", F.first("id").over(order))
+                .where("place > 1").select(F.col("id").alias("doc_id"), "start", "stop", "group", "first_doc_id"))
+
+    gone = stored(later(occurrences(texts, whole=True)))
+    # A passage of a paragraph that goes does not count as its first occurrence, or no copy would stay.
+    lines = gone.select(F.col("doc_id").alias("id"), F.col("start").alias("line")).distinct()
+    kept = occurrences(texts, whole=False).join(broadcast_if_small(lines, MOST_BROADCAST_ROWS), ["id", "line"], "left_anti")
+    return gone.unionByName(later(kept))
 
 
 def without_seen_paragraphs(docs: DataFrame, length_column: str = "n_chars") -> DataFrame:

@@ -87,6 +87,15 @@ def test_a_pasted_passage_is_cut_from_later_documents(spark):
     assert passage in texts[0][0] and texts[1] == (f"{words(9, 12)}.", len(words(9, 12)) + 1) and texts[2][0] is None
 
 
+def test_a_paragraph_with_changed_words_goes_as_a_whole(spark):
+    sentences = [f"{words(30 + n, 15)}." for n in range(4)]
+    changed = [" ".join([*s.split()[:7], "other", *s.split()[8:]]) for s in sentences[:1]] + sentences[1:]
+    own = f"{words(40, 12)}."
+    given = docs(spark, [" ".join(sentences), f"{own}\n{' '.join(changed)}", f"{words(41, 12)}. {changed[0]}"])
+    texts = {r["doc_id"]: r["text"] for r in paragraphs.without_seen_paragraphs(given).collect()}
+    assert texts == {0: " ".join(sentences), 1: own, 2: f"{words(41, 12)}. {changed[0]}"}
+
+
 def test_tokens_decode_to_the_text_and_lie_in_one_piece_each(spark):
     texts = ["It's  a\n\n test, isn't it? ²½ é", None, "", words(10, 3000)]
     encoded = {r["doc_id"]: r for r in bpe.encode(docs(spark, texts), bpe.vocabulary()).collect()}
