@@ -21,6 +21,7 @@ from fxstar.llm.tables import read
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 WORD = re.compile(r"[a-z]+")
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]+[a-z]+")  # says what stands beside an element
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math xmp noembed noframes".split())
@@ -39,6 +40,8 @@ FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement advertising b
 consent cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
 notification pagination pager paywall popup promo promotion recommended related replies reply respond share sharing
 sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split())
+DOUBT = 1 / 4  # what the points in an element with such a word count, if it holds most of the text
+
 KEPT_WHOLE = frozenset(("html", "body", "article", "main"))
 PARAGRAPHS = frozenset("p pre blockquote td li dd div section article main body figcaption".split())
 
@@ -46,14 +49,16 @@ PARAGRAPHS = frozenset("p pre blockquote td li dd div section article main body
 class Element:
     """An element with its children in order: text and further elements.
 
-    ``dropped`` elements, those that are not the article's, hold no text.
+    ``dropped`` elements, those that are not the article's, hold no text. ``marked``
+    is where the outermost element around opened that a word in class or id marks.
     """
 
-    __slots__ = ("chars", "children", "dropped", "inside", "linked", "parent", "score", "tag")
+    __slots__ = ("chars", "children", "doubtful", "dropped", "inside", "linked", "marked", "parent", "score", "tag")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped, self.children = tag, parent, dropped, []
         self.score, self.chars, self.linked = 0.0, 0, 0
+        self.doubtful, self.marked = False, None
         self.inside = tag in ("article", "main") or parent is not None and parent.inside
 
 
@@ -65,13 +70,36 @@ def is_furniture(tag: str, attributes: str, inside: bool) -> bool:
     if not attributes.strip():
         return False
     found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-    words = set(WORD.findall((found.get("class", "") + " " + found.get("id", "")).lower()))
-    return bool(words & FURNITURE_WORDS or found.get("role", "").lower() in FURNITURE_ROLES or "hidden" in found
+    return bool(found.get("role", "").lower() in FURNITURE_ROLES or "hidden" in found
                 or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", ""))
 
 
+def has_furniture_word(tag: str, attributes: str) -> bool:
+    if tag in KEPT_WHOLE or not attributes.strip():
+        return False
+    found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
+    names = LAYOUT.sub(" ", (found.get("class", "") + " " + found.get("id", "")).lower())
+    return not FURNITURE_WORDS.isdisjoint(WORD.findall(names))
+
+
 def parse(page: str) -> tuple[Element, list[Element]]:
-    """The root of the element tree of ``page``, and the elements kept, in order of opening."""
+    """The root of the element tree of ``page``, and the elements kept, in order of opening.
+
+    A word in class or id drops an element, unless it holds most of the text of a
+    page without an article element: then it is only doubtful.
+    """
+    spared: set[int] = set()
+    while True:
+        root, elements, sizes = parse_sparing(page, spared)
+        most = max(sizes, key=sizes.get)
+        if most is None or 2 * sizes[most] <= sum(sizes.values()) or any(e.tag in ("article", "main") for e in elements):
+            return root, elements
+        spared.add(most)
+
+
+def parse_sparing(page: str, spared: set[int]) -> tuple[Element, list[Element], dict[int | None, int]]:
+    """The element tree with the marked elements that open at ``spared``, and the text outside of links by ``marked``."""
+    sizes: dict[int | None, int] = {None: 0}
     root = here = Element("body", None)
     elements, at, position = [root], 0, 0
 
@@ -84,9 +112,15 @@ def parse(page: str) -> tuple[Element, list[Element]]:
         if node is not root and node.tag in tags:
             here = node.parent
 
+    def add(text: str) -> None:
+        if not here.dropped:
+            here.children.append(html.unescape(text))
+        if here.tag != "a" and (here.marked is not None or not here.dropped):
+            sizes[here.marked] = sizes.get(here.marked, 0) + len(text.strip())
+
     while match := MARKUP.search(page, position):
-        if match.start() > at and not here.dropped:
-            here.children.append(html.unescape(page[at:match.start()]))
+        if match.start() > at:
+            add(page[at:match.start()])
         at = position = match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
         if not tag:
@@ -106,15 +140,21 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             here.children.append(" ")
             continue
         # An article counts even within a form or the like.
-        dropped = tag not in ("article", "main") and (here.dropped or is_furniture(tag, attributes, here.inside))
+        furniture = is_furniture(tag, attributes, here.inside)
+        word = not furniture and has_furniture_word(tag, attributes)
+        doubtful = word and match.start() in spared
+        dropped = tag not in ("article", "main") and (here.dropped or furniture or word and not doubtful)
         opened = Element(tag, here, dropped)
+        opened.doubtful = doubtful
+        if dropped and not furniture:
+            opened.marked = here.marked if here.dropped else match.start()
         if not dropped:
             (root if here.dropped else here).children.append(opened)
             elements.append(opened)
         here = opened
-    if at < len(page) and not here.dropped:
-        here.children.append(html.unescape(page[at:]))
-    return root, elements
+    if at < len(page):
+        add(page[at:])
+    return root, elements, sizes
 
 
 def own_text(node: Element) -> tuple[str, int]:
@@ -148,6 +188,7 @@ def score(elements: list[Element]) -> Element | None:
             points = 1 + text.count(",") + min(size / 100, 3)
             up, share = (node if node.tag in ("div", "section", "article", "main", "body") else node.parent), 1.0
             while up is not None:
+                share *= DOUBT if up.doubtful else 1
                 up.score += points * share
                 up, share = up.parent, share / 2
     best = max(elements, key=discounted)

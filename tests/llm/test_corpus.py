@@ -138,6 +138,14 @@ def test_article_without_its_surroundings():
     assert html.main_text(page) == f"T & t {article} Short." and html.main_text("") == ""
 
 
+def test_layout_words_of_the_container_do_not_drop_the_article():
+    text = "A long paragraph, with commas, and enough text to score some points here."
+    for name in ("content has-sidebar", "with-comments", "post no-share", "post share"):
+        page = f'<div class="{name}"><p>{text}</p><p>{text}</p><div class="related"><p>More.</p></div></div><div class="ad">Buy.</div>'
+        assert html.main_text(page) == f"{text} {text}"
+    assert html.main_text(f'<div><p>{text}</p></div><div class="comments"><p>{text[:40]}</p></div>') == text
+
+
 def test_archives_store_equal_payloads_once_and_index_in_order(spark, scratch):
     same = "<p>" + words(12, 200)
     rows = [(1, "http://b.example/x", same), (2, "http://a.example/", "short"), (3, "http://b.example/x", same), (4, None, None)]
