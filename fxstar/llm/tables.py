@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstar.session import work_root
+from fxstar.storage import new_folder, remove_own_folder
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +29,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class Written(NamedTuple):
+    """A table that this run wrote to the shared folder, and its path."""
+
+    rows: DataFrame
+    path: str
+
+    def drop(self) -> None:
+        """Remove the table, once nothing reads it any more."""
+        remove_own_folder(self.rows.sparkSession, self.path)
+
+
+def written(df: DataFrame, name: str) -> Written:
+    """``df`` computed once into a new Parquet table in the shared folder; later reads take only the columns they need."""
+    path = new_folder(work_root(df.sparkSession), name)
+    df.write.parquet(path)
+    return Written(df.sparkSession.read.schema(df.schema).parquet(path), path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
