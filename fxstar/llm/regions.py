@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxstar.llm.shingles import SIMILAR_PERCENT, distance, shingle_set, similar
+from fxstar.llm.shingles import SIMILAR_PERCENT, SIZE, distance, shingle_set, similar
 from fxstar.llm.tables import broadcast_if_small, stored
 
 MOST_BROADCAST_ROWS = 200_000  # of one number each
@@ -71,7 +71,7 @@ def local_links(ids: list[int], sets: list[np.ndarray], percent: int = SIMILAR_P
             parts[own].append(n)
 
 
-def distances(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def distances(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SIZE) -> DataFrame:
     """The exact Jaccard ``distance`` of each pair (``pivot``, ``id``) of texts, and whether they are similar (``near``)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, held = None, None
@@ -79,8 +79,8 @@ def distances(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT
             found, near = [], []
             for name, around, text in zip(*(batch.column(c).to_pylist() for c in ("pivot", "pivot_text", "text")), strict=True):
                 if name != pivot:
-                    pivot, held = name, shingle_set(around)
-                own = shingle_set(text)
+                    pivot, held = name, shingle_set(around, size)
+                own = shingle_set(text, size)
                 found.append(distance(held, own))
                 near.append(similar(held, own, percent))
             yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("id"), pa.array(found, pa.float64()),
