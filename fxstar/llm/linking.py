@@ -5,8 +5,9 @@ a group's size. But only the groups matter, and a pair whose texts are connected
 already adds nothing. So each turn compares the texts of a key with one of them,
 its pivot, and then drops every key whose texts are all in one group. A large
 group of copies is gone after a turn or two. What is left when a turn no longer
-drops much are texts that share a key without being similar. Those are told apart
-by sketches, in blocks, and only what the sketches leave open is compared.
+drops much are texts that share a key without being similar. Few of them are told
+apart by sketches, and only what the sketches leave open is compared. Where many
+share a key, they get new ones that leave out what is common among them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxstar.llm.prefixes import common_shingles, frequent_shingles, prefix_keys
 from fxstar.llm.regions import MOST_BROADCAST_ROWS, as_links, components, distances
 from fxstar.llm.sketches import least_distances, sketch_counts
-from fxstar.llm.tables import broadcast_if_small, stored
+from fxstar.llm.tables import broadcast_if_small, stored, written
 
 MOST_MEMBERS = 200  # of a key, in one block of texts to be told apart
 LEAST_PROGRESS = 2 / 3  # a turn goes on if it leaves at most this share of the rows
@@ -76,21 +78,28 @@ def merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
                   .select("id", F.coalesce("new", "component").alias("component")).unionByName(alone))
 
 
-def in_groups(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """``keys`` (``key``, ``id``) with the ``component`` of each id, which is its own if it has no group."""
-    return keys.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+def still_open(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(key, id, component)`` of the ``keys`` (``key``, ``id``) whose texts are in several components.
+
+    An id without a group is its own component.
+    """
+    held = stored(groups.select(F.col("id").alias("of"), "component"))
+    named = (keys.join(broadcast_if_small(held, MOST_BROADCAST_ROWS), F.col("id") == F.col("of"), "left")
+             .select("key", "id", F.coalesce("component", "id").alias("component")))
+    several = stored(named.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
+                     .where("lowest < highest").select("key"))
+    return stored(named.join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "key"))
 
 
-def still_open(keys: DataFrame, turn: int) -> DataFrame:
-    """The rows of ``keys`` (``key``, ``id``, ``component``) whose key has several components, and a pivot for each key.
+def around_pivots(rows: DataFrame, turn: int) -> DataFrame:
+    """``(pivot, id)``: a pivot for each key of ``rows``, with all texts of the key that are in other components.
 
     In turn 0 the pivot is the smallest id, so that keys of one group mostly agree on it; later it is any other.
     """
     order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    several = (keys.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
-                                       F.min_by(F.struct("id", "component"), F.struct(order, "id")).alias("pivot"))
-               .where("lowest < highest").select("key", "pivot"))
-    return keys.join(several, "key")
+    pivots = rows.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.struct(order, "id")).alias("pivot"))
+    return (rows.join(pivots, "key").where("component <> pivot.component")
+            .select(F.col("pivot.id").alias("pivot"), "id").distinct())
 
 
 def apart(rows: DataFrame, corpus: Corpus) -> DataFrame:
@@ -114,28 +123,44 @@ def apart(rows: DataFrame, corpus: Corpus) -> DataFrame:
             found += [(min(ids[n], ids[m]), max(ids[n], ids[m])) for m in likely]
         return pa.table({"pivot": pa.array([a for a, _ in found], pa.int64()), "id": pa.array([b for _, b in found], pa.int64())})
 
-    # A shared passage gives many keys with the same texts; one of them is enough.
-    members = rows.groupBy("key").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("of"))
-    chosen = members.groupBy("members", "of").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("members") / MOST_MEMBERS).alias("blocks"))
-    met = (rows.select("key", "id", "component").join(chosen, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    sized = members_of(rows).withColumn("blocks", F.ceil(F.col("members") / MOST_MEMBERS)).select("key", "blocks")
+    met = (rows.select("key", "id", "component").join(sized, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .select("key", "id", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
     return (met.join(corpus.sketched.select("id", "sketch"), "id").groupBy("key", "one", "two")
             .applyInArrow(compare, "pivot long, id long").where("pivot < id").distinct())
 
 
-def linked_groups(keys: DataFrame, corpus: Corpus, groups: DataFrame) -> DataFrame:
+def members_of(rows: DataFrame) -> DataFrame:
+    """``(key, members)``: how many texts each key has. Of keys with the same texts, as a shared passage has many, one is enough."""
+    sizes = rows.groupBy("key").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("of"))
+    return sizes.groupBy("members", "of").agg(F.min("key").alias("key")).select("key", "members")
+
+
+def linked_groups(keys: DataFrame, corpus: Corpus, groups: DataFrame, least: int | None = None) -> DataFrame:
     """``groups`` (``id``, ``component``) after joining all similar texts that share one of the ``keys`` (``key``, ``id``).
 
     A component is called by its smallest id. Texts similar to no other have no row.
+    ``least`` is how many rows were left when the keys were last made anew.
     """
     before = None
     for turn in count():
-        rows = stored(still_open(in_groups(keys, groups), turn))
+        rows = still_open(keys, groups)
         size = rows.count()
         if not size:
             return groups
         if before and size > LEAST_PROGRESS * before:
-            return merged(groups, similar_pairs(apart(rows, corpus), corpus))
-        links = similar_pairs(rows.where("component <> pivot.component").select(F.col("pivot.id").alias("pivot"), "id").distinct(), corpus)
-        groups, keys, before = merged(groups, links), rows.select("key", "id"), size
+            break
+        groups = merged(groups, similar_pairs(around_pivots(rows, turn), corpus))
+        keys, before = rows.select("key", "id"), size
+    chosen = stored(members_of(rows))
+    few = rows.join(chosen.where(f"members <= {MOST_MEMBERS}").select("key"), "key", "left_semi")
+    many = stored(rows.join(chosen.where(f"members > {MOST_MEMBERS}").select("key"), "key", "left_semi"))
+    left = many.count()
+    if not left or least and left > LEAST_PROGRESS * least:
+        return merged(groups, similar_pairs(apart(rows, corpus), corpus))
+    # What so many unlike texts share is common among them, and goes last when they get keys anew.
+    groups = merged(groups, similar_pairs(apart(few, corpus), corpus))
+    own = corpus.texts.join(broadcast_if_small(stored(many.select("id").distinct()), MOST_BROADCAST_ROWS), "id", "left_semi")
+    fresh = prefix_keys(own, common_shingles(stored(frequent_shingles(own, corpus.size))), corpus.percent, corpus.size)
+    return linked_groups(written(fresh.select("key", "id"), "prefix-keys").rows, corpus, groups, left)

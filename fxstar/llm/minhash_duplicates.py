@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstar.llm.linking import Corpus, linked_groups, merged
+from fxstar.llm.near_duplicates import equal_sets
 from fxstar.llm.pretokens import BASE, scramble
 from fxstar.llm.shingles import shingle_set
 from fxstar.llm.sketches import sketch_columns
-from fxstar.llm.tables import blocks, read, stored
+from fxstar.llm.tables import blocks, read, stored, written
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 3, 85
 BANDS, ROWS = 6, 2
@@ -70,12 +71,10 @@ def duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int
     hashed = stored(hashed_documents(texts))
     sets = hashed.where("id is not null and n_shingles > 0")
     # Equal sets are linked at once, and one of them meets the others.
-    first = stored(sets.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")))
-    copies = (sets.select("id", "digest").join(first.where("first < last"), "digest").where("first < id")
-              .select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    single = sets.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
-    corpus = Corpus(texts.where("id is not null"), sets, percent, size)
-    groups = linked_groups(stored(table_keys(single)), corpus, merged(None, copies))
+    copies, folded = equal_sets(sets)
+    single = sets.join(folded, "id", "left_anti")
+    groups = linked_groups(written(table_keys(single), "minhash-keys").rows, Corpus(texts.where("id is not null"), sets, percent, size),
+                           merged(None, copies))
     found = hashed.select("id", "n_shingles").join(groups, "id", "left")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 

@@ -1,233 +1,76 @@
 """Near-duplicate documents: an exact Jaccard join over sets of word shingles.
 
-Two documents that share three quarters of their shingles must share one of
-the first quarter of each, in any fixed order of all shingles. These are the
-keys under which documents meet, and the regions of ``regions`` come from them.
-Shingles that many documents hold go last in the order, so hardly anything but
-similar documents meets.
-
-A sketch of each document counts its shingles in ``BUCKETS`` classes. How much
-two sketches differ bounds the distance of the documents from below, and most
-pairs are told apart by it; only the others are compared by their texts.
-
-Documents with equal sets count as one. Where many members of a region are far
-from its pivot, they form regions of their own around new pivots, so that a large
-group of similar documents is linked through one of them and not pair by pair.
+Documents meet under the keys of ``prefixes``: two that share three quarters of
+their shingles must share one of the first quarter of each, rare ones first. The
+documents of a key form a region around a pivot. Those near the pivot are linked
+through it, and regions whose documents are linked are dropped; the others form
+new regions around other pivots until all are linked or told apart (``linking``).
+
+Documents with equal sets count as one. The first two keys of each document come
+first: they link most copies, so that later few regions are left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
-from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstar.llm.regions import MOST_BROADCAST_ROWS, as_links, components, distances, left_over, pivot_pairs
-from fxstar.llm.shingles import SIMILAR_PERCENT, shingle_set
-from fxstar.llm.tables import broadcast_if_small, read, stored
+from fxstar.llm.linking import Corpus, linked_groups, merged
+from fxstar.llm.prefixes import TEXT_BYTES, common_shingles, often_column, prefix_keys
+from fxstar.llm.regions import MOST_BROADCAST_ROWS
+from fxstar.llm.shingles import SIMILAR_PERCENT, SIZE, shingle_set
+from fxstar.llm.sketches import sketch_columns
+from fxstar.llm.tables import blocks, broadcast_if_small, read, stored, written
 
-# A shingle is common if about this share of all documents holds it; there are at most twice the mean
-# size of a set divided by it, however many documents there are.
-COMMON_SHARE = 1 / 1000
-BUCKETS = 512
-MOST_MEMBERS = 200  # of a region whose members are compared pair by pair
-
-
-def common_shingles(sketched: DataFrame) -> np.ndarray:
-    """The shingles that many texts hold, in ascending order.
-
-    They only decide the order of keys, so that counts below half the share in a
-    batch may be left out: the join is exact with any order.
-    """
-    least = max(4, COMMON_SHARE / 2 * sketched.count())
-    rows = (sketched.where("often is not null").select(F.explode("often").alias("o"))
-            .groupBy("o.key").agg(F.sum("o.n").alias("n")).where(f"n >= {least}"))
-    return np.sort(rows.select("key").toPandas()["key"].to_numpy(dtype=np.int64).view(np.uint64))
-
-
-def prefix_keys(texts: DataFrame, common: np.ndarray, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``(key, id)``: the shingles under which each text (``id``, ``text``) must meet all similar ones.
-
-    Those in ``common`` go last.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(common)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = shared.value
-        for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                own = shingle_set(text)
-                if len(often):
-                    last = often[np.minimum(np.searchsorted(often, own), len(often) - 1)] == own
-                    own = np.concatenate([own[~last], own[last]])
-                found.append(own[:len(own) - -(-percent * len(own) // 100) + 1].view(np.int64))
-            ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids, pa.int64())], ["key", "id"])
-
-    return texts.mapInArrow(keys, "key long, id long")
-
-
-def sketches(texts: DataFrame) -> DataFrame:
-    """``(id, n_shingles, digest, sketch, often)`` of every text; equal sets have the same digest.
-
-    The first row of each batch lists the shingles found ``often`` in the batch, with their counts.
-    """
-    listed = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
 
+def sketches(texts: DataFrame, size: int = SIZE) -> DataFrame:
+    """``(id, n_shingles, digest, sketch, often)`` of every text (``id``, ``text``); equal sets have the same digest."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
-            counts = [np.bincount((s % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS) for s in sets]
-            keys, numbers = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            frequent = numbers >= max(2, COMMON_SHARE * len(sets) / 2)
-            often = pa.StructArray.from_arrays([pa.array(keys[frequent].view(np.int64)),
-                                                pa.array(numbers[frequent].astype(np.int64))], ["key", "n"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array([sketch_bytes(c) for c in counts], pa.binary()),
-                 pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(often)], pa.int32()), often).cast(listed),
-                                   pa.nulls(max(len(sets) - 1, 0), listed)])[:len(sets)]],
-                ["id", "n_shingles", "digest", "sketch", "often"])
+        for batch in blocks(batches, "text", TEXT_BYTES):
+            sets = [shingle_set(text, size) for text in batch.column("text").to_pylist()]
+            columns = {"id": batch.column("id"), **dict(sketch_columns(sets)), "often": often_column(sets)}
+            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
     return texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, sketch binary, "
                                     "often array<struct<key: bigint, n: bigint>>")
 
 
-def equal_sets(sketched: DataFrame) -> DataFrame:
-    """``(first, id, folded)`` of texts whose shingles are those of the text ``first``, which has a smaller id.
+def equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links (``a``, ``b``) of equal sets (``id``, ``digest``) to the first of each, and the ids that another one stands for.
 
-    A text is ``folded`` unless another row with its id has shingles of its own.
+    No other one stands for an id with several rows unless all of them are equal.
     """
-    several = stored(sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    several = stored(sets.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                      .where("first < last").select("digest", "first"))
-    copies = stored(sketched.select("id", "digest").join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "digest")
+    copies = stored(sets.select("id", "digest").join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "digest")
                     .where("first < id").select("first", "id", "digest").distinct())
     ids = broadcast_if_small(stored(copies.select("id").distinct()), MOST_BROADCAST_ROWS)
-    others = (sketched.select("id", "digest").join(ids, "id", "left_semi")
-              .join(copies.select("id", "digest"), ["id", "digest"], "left_anti").select("id", F.lit(False).alias("folded")).distinct())
-    return stored(copies.join(others, "id", "left").select("first", "id", F.coalesce("folded", F.lit(True)).alias("folded")))
-
-
-def sketch_bytes(counts: np.ndarray) -> bytes:
-    """The counts compressed, after a byte that tells how many bytes each takes."""
-    kind = np.uint8 if counts.max() < 256 else np.uint32
-    return bytes([np.dtype(kind).itemsize]) + pa.compress(counts.astype(kind).tobytes(), codec="zstd", asbytes=True)
-
-
-def sketch_counts(data: bytes) -> np.ndarray:
-    kind = np.uint8 if data[0] == 1 else np.uint32
-    return np.frombuffer(pa.decompress(data[1:], BUCKETS * data[0], codec="zstd", asbytes=True), dtype=kind).astype(np.int32)
-
-
-def least_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Lower bounds of the Jaccard distance between one sketch and each row of ``others``."""
-    shared = np.minimum(sketch, others).sum(axis=-1)
-    union = sketch.sum() + others.sum(axis=-1) - shared
-    return 1 - shared / np.maximum(union, 1)
-
-
-def bounded(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """``pairs`` (``pivot``, ``id``) with a lower bound of their ``distance``."""
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [float(least_distances(sketch_counts(a), sketch_counts(b))) for a, b in zip(
-                batch.column("pivot_sketch").to_pylist(), batch.column("sketch").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("id"), pa.array(found, pa.float64())],
-                                             ["pivot", "id", "distance"])
-
-    own = sketched.select("id", "sketch")
-    return (pairs.join(own, "id").join(own.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
-            .select("pivot", "id", "sketch", "pivot_sketch").mapInArrow(bound, "pivot long, id long, distance double"))
-
-
-def likely_pairs(members: DataFrame, sketched: DataFrame, radius: float) -> DataFrame:
-    """Pairs of members of one region (``pivot``, ``id``, ``component``, ``members``) that their sketches do not tell apart.
-
-    Two members of one component are linked already and give no pair. A region with
-    more than ``MOST_MEMBERS`` is dealt to blocks, and every two blocks meet in a task.
-    """
-    def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        counts = np.stack([sketch_counts(x) for x in table.column("sketch").to_pylist()])
-        order = np.argsort(counts.sum(axis=1), kind="stable")
-        ids, counts, linked = ids[order], counts[order], table.column("component").to_numpy()[order]
-        sizes, found = counts.sum(axis=1), []
-        # Similar sets differ little in size: a window of the sorted sizes holds all partners.
-        ends = np.searchsorted(sizes, sizes / (1 - radius) + 1e-6, side="right")
-        for n, end in enumerate(ends.tolist()):
-            others = np.flatnonzero(linked[n + 1:end] != linked[n]) + n + 1
-            likely = others[least_distances(counts[n], counts[others]) <= radius + 1e-9]
-            found += [(min(ids[n], ids[m]), max(ids[n], ids[m])) for m in likely]
-        return pa.table({"pivot": pa.array([a for a, _ in found], pa.int64()), "id": pa.array([b for _, b in found], pa.int64())})
-
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    met = (members.withColumn("blocks", F.ceil(F.col("members") / MOST_MEMBERS)).withColumn("block", block)
-           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .select("pivot", "id", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
-    return (met.join(sketched.select("id", "sketch"), "id").groupBy("pivot", "one", "two")
-            .applyInArrow(compare, "pivot long, id long").where("pivot < id").distinct())
+    others = (sets.select("id", "digest").join(ids, "id", "left_semi")
+              .join(copies.select("id", "digest"), ["id", "digest"], "left_anti").select("id"))
+    return copies.select(F.col("first").alias("a"), F.col("id").alias("b")), copies.select("id").distinct().join(others, "id", "left_anti")
 
 
 def document_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
 
 
-def region_members(pivots: DataFrame, texts: DataFrame, sketched: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The links of texts to their ``pivots`` (``pivot``, ``id``), and the members that may have further ones."""
-    radius = 1 - percent / 100
-    pairs = stored(bounded(pivots, sketched))
-    close = distances(pairs.where(f"distance <= {2 * radius} + 1e-9"), texts, percent)
-    remote = pairs.where(f"distance > {2 * radius} + 1e-9").withColumn("near", F.lit(False))
-    left = left_over(close.unionByName(remote), percent)
-    return as_links(close), left.selectExpr("pivot", "id", "members", "if(near, pivot, id) as component")
-
-
-def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` with their components from ``groups``, without regions that are one component."""
-    named = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = named.groupBy("pivot").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    return stored(named.join(several.select("pivot"), "pivot"))
-
-
-def duplicate_groups(texts: DataFrame, sketched: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def duplicate_groups(texts: DataFrame, sketched: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SIZE) -> DataFrame:
     """``(id, component)`` of all texts (``id``, ``text``) that are similar to another one.
 
     A component is called by its smallest id. Empty texts are similar to nothing.
     """
-    copies = equal_sets(sketched)
-    folded = broadcast_if_small(stored(copies.where("folded").select("id").distinct()), MOST_BROADCAST_ROWS)
-    keys = prefix_keys(texts.join(folded, "id", "left_anti"), common_shingles(sketched), percent)
-    links, left = region_members(pivot_pairs(keys), texts, sketched, percent)
-    links = links.union(copies.select("first", "id"))
-    few, groups, before = left.where(f"members <= {MOST_MEMBERS}"), None, None
-    for turn in count(1):
-        many = left.where(f"members > {MOST_MEMBERS}")
-        if many.isEmpty():
-            break
-        groups = stored(components(links).distinct())
-        links = groups.selectExpr("component as a", "id as b")
-        many = still_apart(many, groups)
-        rows = many.count()
-        # Members that new pivots hardly part any more are unlike one another, so that few pairs are left to compare.
-        if not rows or before and rows > 0.9 * before:
-            break
-        before = rows
-        own = texts.join(broadcast_if_small(stored(many.select("id").distinct()), MOST_BROADCAST_ROWS), "id", "left_semi")
-        # Similar members share a key in any order of shingles; those common among them go last now.
-        keys = prefix_keys(own, common_shingles(stored(sketches(own))), percent)
-        found, left = region_members(pivot_pairs(keys, turn), texts, sketched, percent)
-        links, few = links.union(found), few.unionByName(left.where(f"members <= {MOST_MEMBERS}"))
-    rest = few.unionByName(many)
-    if groups is not None:
-        rest = still_apart(rest, groups)
-    others = distances(stored(likely_pairs(rest, sketched, 1 - percent / 100)), texts, percent)
-    return components(links.union(as_links(others)))
+    copies, folded = equal_sets(sketched.where("n_shingles > 0"))
+    single = texts.join(broadcast_if_small(stored(folded), MOST_BROADCAST_ROWS), "id", "left_anti")
+    keys = written(prefix_keys(single, common_shingles(sketched), percent, size), "prefix-keys")
+    corpus = Corpus(texts, sketched, percent, size)
+    groups = merged(None, copies)
+    for chosen in (keys.rows.where("early"), keys.rows):
+        groups = linked_groups(chosen.select("key", "id"), corpus, groups)
+    keys.drop()
+    return groups
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -245,6 +88,6 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its shingle set and its group of near-duplicates, itself if it has none."""
     texts = document_texts(read(spark, folder, "documents").withColumn("text", F.coalesce("text", F.lit(""))))
     sketched = stored(sketches(texts))
-    groups = duplicate_groups(texts, sketched).distinct()
+    groups = duplicate_groups(texts, sketched)
     return (sketched.join(groups, "id", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id")))

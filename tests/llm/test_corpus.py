@@ -10,7 +10,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fxstar.llm import bpe, html, near_duplicates, packing, paragraphs, quality, repeated_strings, secrets, topk, warc
+from fxstar.llm import bpe, html, linking, near_duplicates, packing, paragraphs, quality, repeated_strings, secrets, topk, warc
 from fxstar.llm.regions import local_links
 from fxstar.llm.shingles import similar
 from fxstar.llm.suffixes import joined, suffix_array
@@ -53,13 +53,13 @@ def test_near_duplicates_keep_one_of_each_group(spark):
 
 def test_a_large_group_far_from_its_pivot_is_not_compared_pair_by_pair(spark, monkeypatch):
     text, compared = words(20, 120), []
-    whole = near_duplicates.likely_pairs
+    whole = linking.apart
 
     def counted(*given):
         compared.append(whole(*given).count())
         return whole(*given)
 
-    monkeypatch.setattr(near_duplicates, "likely_pairs", counted)
+    monkeypatch.setattr(linking, "apart", counted)
     variants = [f"{text} {words(100 + n, 2)}" for n in range(250)]
     given = docs(spark, [" ".join(text.split()[:60]), *[text] * 250, *variants])
     assert sorted(r["doc_id"] for r in near_duplicates.without_near_duplicates(given).collect()) == [0, 1]
