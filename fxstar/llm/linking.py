@@ -26,7 +26,7 @@ from fxstar.llm.regions import MOST_BROADCAST_ROWS, as_links, components, distan
 from fxstar.llm.sketches import least_distances, sketch_counts
 from fxstar.llm.tables import broadcast_if_small, stored, written
 
-MOST_MEMBERS = 200  # of a key, in one block of texts to be told apart
+MOST_MEMBERS = 1000  # of a key, in one block of texts to be told apart
 LEAST_PROGRESS = 2 / 3  # a turn goes on if it leaves at most this share of the rows
 
 
@@ -79,15 +79,15 @@ def merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
 
 
 def still_open(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(key, id, component)`` of the ``keys`` (``key``, ``id``) whose texts are in several components.
+    """The ``keys`` (``key``, ``id``, ``leads``) whose texts are in several components, with the ``component`` of each text.
 
-    An id without a group is its own component.
+    An id without a group is its own component. Where no text leads, none are similar.
     """
     held = stored(groups.select(F.col("id").alias("of"), "component"))
     named = (keys.join(broadcast_if_small(held, MOST_BROADCAST_ROWS), F.col("id") == F.col("of"), "left")
-             .select("key", "id", F.coalesce("component", "id").alias("component")))
-    several = stored(named.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
-                     .where("lowest < highest").select("key"))
+             .select("key", "id", "leads", F.coalesce("component", "id").alias("component")))
+    several = stored(named.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
+                                                    F.max("leads").alias("led")).where("led and lowest < highest").select("key"))
     return stored(named.join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "key"))
 
 
@@ -103,7 +103,7 @@ def around_pivots(rows: DataFrame, turn: int) -> DataFrame:
 
 
 def apart(rows: DataFrame, corpus: Corpus) -> DataFrame:
-    """Pairs (``pivot``, ``id``) of one key but different components that the sketches do not tell apart.
+    """Pairs (``pivot``, ``id``) of one key but different components that the sketches do not tell apart, one of which leads.
 
     A key with more than ``MOST_MEMBERS`` texts is dealt to blocks, and every two blocks meet in a task.
     """
@@ -114,31 +114,37 @@ def apart(rows: DataFrame, corpus: Corpus) -> DataFrame:
         counts = np.stack([sketch_counts(x) for x in table.column("sketch").to_pylist()])
         order = np.argsort(counts.sum(axis=1), kind="stable")
         ids, counts, linked = ids[order], counts[order], table.column("component").to_numpy()[order]
+        leads = table.column("leads").to_numpy()[order]
         sizes, found = counts.sum(axis=1), []
         # Similar sets differ little in size: a window of the sorted sizes holds all partners.
         ends = np.searchsorted(sizes, sizes / (1 - radius) + 1e-6, side="right")
         for n, end in enumerate(ends.tolist()):
-            others = np.flatnonzero(linked[n + 1:end] != linked[n]) + n + 1
+            others = np.flatnonzero((linked[n + 1:end] != linked[n]) & (leads[n] | leads[n + 1:end])) + n + 1
             likely = others[least_distances(counts[n], counts[others]) <= radius + 1e-9]
             found += [(min(ids[n], ids[m]), max(ids[n], ids[m])) for m in likely]
         return pa.table({"pivot": pa.array([a for a, _ in found], pa.int64()), "id": pa.array([b for _, b in found], pa.int64())})
 
     sized = members_of(rows).withColumn("blocks", F.ceil(F.col("members") / MOST_MEMBERS)).select("key", "blocks")
-    met = (rows.select("key", "id", "component").join(sized, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    met = (rows.join(sized, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .select("key", "id", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+           .select("key", "id", "leads", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
     return (met.join(corpus.sketched.select("id", "sketch"), "id").groupBy("key", "one", "two")
             .applyInArrow(compare, "pivot long, id long").where("pivot < id").distinct())
 
 
 def members_of(rows: DataFrame) -> DataFrame:
     """``(key, members)``: how many texts each key has. Of keys with the same texts, as a shared passage has many, one is enough."""
-    sizes = rows.groupBy("key").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("of"))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id", "leads").cast("decimal(38,0)")).alias("of"))
     return sizes.groupBy("members", "of").agg(F.min("key").alias("key")).select("key", "members")
 
 
+def linked_once(rows: DataFrame, turn: int, corpus: Corpus, groups: DataFrame) -> DataFrame:
+    """``groups`` after comparing the texts of each key in ``rows`` with one of them."""
+    return merged(groups, similar_pairs(around_pivots(rows, turn), corpus))
+
+
 def linked_groups(keys: DataFrame, corpus: Corpus, groups: DataFrame, least: int | None = None) -> DataFrame:
-    """``groups`` (``id``, ``component``) after joining all similar texts that share one of the ``keys`` (``key``, ``id``).
+    """``groups`` (``id``, ``component``) after joining all similar texts that share one of the ``keys`` (``key``, ``id``, ``leads``).
 
     A component is called by its smallest id. Texts similar to no other have no row.
     ``least`` is how many rows were left when the keys were last made anew.
@@ -151,8 +157,8 @@ def linked_groups(keys: DataFrame, corpus: Corpus, groups: DataFrame, least: int
             return groups
         if before and size > LEAST_PROGRESS * before:
             break
-        groups = merged(groups, similar_pairs(around_pivots(rows, turn), corpus))
-        keys, before = rows.select("key", "id"), size
+        groups = linked_once(rows, turn, corpus, groups)
+        keys, before = rows.drop("component"), size
     chosen = stored(members_of(rows))
     few = rows.join(chosen.where(f"members <= {MOST_MEMBERS}").select("key"), "key", "left_semi")
     many = stored(rows.join(chosen.where(f"members > {MOST_MEMBERS}").select("key"), "key", "left_semi"))
@@ -163,4 +169,4 @@ def linked_groups(keys: DataFrame, corpus: Corpus, groups: DataFrame, least: int
     groups = merged(groups, similar_pairs(apart(few, corpus), corpus))
     own = corpus.texts.join(broadcast_if_small(stored(many.select("id").distinct()), MOST_BROADCAST_ROWS), "id", "left_semi")
     fresh = prefix_keys(own, common_shingles(stored(frequent_shingles(own, corpus.size))), corpus.percent, corpus.size)
-    return linked_groups(written(fresh.select("key", "id"), "prefix-keys").rows, corpus, groups, left)
+    return linked_groups(written(fresh.drop("early"), "prefix-keys").rows, corpus, groups, left)

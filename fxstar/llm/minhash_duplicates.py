@@ -54,10 +54,10 @@ def hashed_documents(texts: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def table_keys(hashed: DataFrame) -> DataFrame:
-    """``(key, id)``: the keys of each document in all tables, one per pair of bands from the two sides."""
+    """``(key, id, leads)``: the keys of each document in all tables, one per pair of bands from the two sides."""
     left = hashed.select("id", "bands", F.posexplode(F.slice("bands", 1, BANDS)).alias("one", "first"))
     both = left.select("id", "one", "first", F.posexplode(F.slice("bands", BANDS + 1, BANDS)).alias("two", "second"))
-    return both.select(F.xxhash64("one", "first", "two", "second").alias("key"), "id")
+    return both.select(F.xxhash64("one", "first", "two", "second").alias("key"), "id", F.lit(True).alias("leads"))
 
 
 def duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:

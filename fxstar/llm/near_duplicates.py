@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstar.llm.linking import Corpus, linked_groups, merged
+from fxstar.llm.linking import Corpus, linked_groups, linked_once, merged, still_open
 from fxstar.llm.prefixes import TEXT_BYTES, common_shingles, often_column, prefix_keys
 from fxstar.llm.regions import MOST_BROADCAST_ROWS
 from fxstar.llm.shingles import SIMILAR_PERCENT, SIZE, shingle_set
@@ -67,8 +67,8 @@ def duplicate_groups(texts: DataFrame, sketched: DataFrame, percent: int = SIMIL
     keys = written(prefix_keys(single, common_shingles(sketched), percent, size), "prefix-keys")
     corpus = Corpus(texts, sketched, percent, size)
     groups = merged(None, copies)
-    for chosen in (keys.rows.where("early"), keys.rows):
-        groups = linked_groups(chosen.select("key", "id"), corpus, groups)
+    groups = linked_once(still_open(keys.rows.where("early").drop("early"), groups), 0, corpus, groups)
+    groups = linked_groups(keys.rows.drop("early"), corpus, groups)
     keys.drop()
     return groups
 

@@ -4,6 +4,9 @@ Two sets that share ``percent`` of their union share one of the first elements o
 each, in any fixed order of all elements. The more similar they must be, the
 fewer elements it takes: a quarter for 75 %. Shingles that many texts hold
 go last in the order, so hardly anything but similar texts meets.
+
+A shorter stretch does for the smaller set of a pair: the keys in it are marked, and
+one side at least must hold the common key there.
 """
 
 from __future__ import annotations
@@ -58,25 +61,27 @@ def common_shingles(found: DataFrame) -> np.ndarray:
 
 
 def prefix_keys(texts: DataFrame, common: np.ndarray, percent: int, size: int) -> DataFrame:
-    """``(key, id, early)``: the shingles under which each text (``id``, ``text``) must meet all similar ones.
+    """``(key, id, leads, early)``: the shingles under which each text (``id``, ``text``) must meet all similar ones.
 
-    Those in ``common`` go last. The first two keys of each text are ``early``.
+    Those in ``common`` go last. Of two similar texts, one at least ``leads`` under a
+    key that they share. The first two keys of each text are ``early``.
     """
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = shared.value
         for batch in blocks(batches, "text", TEXT_BYTES):
-            found = []
+            found, leads = [], []
             for text in batch.column("text").to_pylist():
                 own = shingle_set(text, size)
                 if len(often):
                     last = often[np.minimum(np.searchsorted(often, own), len(often) - 1)] == own
                     own = np.concatenate([own[~last], own[last]])
                 found.append(own[:len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0].view(np.int64))
+                leads.append(np.arange(len(found[-1])) <= len(own) - -(-2 * percent * len(own) // (100 + percent)))
             ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(x) for x in found])
             early = np.concatenate([np.arange(len(x)) < 2 for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids, pa.int64()), pa.array(early)],
-                                             ["key", "id", "early"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids, pa.int64()), pa.array(np.concatenate(leads)),
+                                              pa.array(early)], ["key", "id", "leads", "early"])
 
-    return texts.select("id", "text").mapInArrow(keys, "key long, id long, early boolean")
+    return texts.select("id", "text").mapInArrow(keys, "key long, id long, leads boolean, early boolean")
