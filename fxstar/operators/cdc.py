@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxstar.operators.keys import assign_keys, max_key
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
-from fxstar.sources.changes import RAW_TABLE, change_candidates
+from fxstar.sources.changes import RAW_TABLE, change_candidates, parse_records
 
 RATE_KEY = ["rate_date", "char_code"]
 BUSINESS = ["val_id", "num_code", "nominal", "name", "value"]
@@ -122,28 +123,56 @@ def cdc_capture(old: DataFrame, new: DataFrame) -> DataFrame:
             .select("rate_date", "char_code", "op", "val_id", "num_code", "nominal", "name", "value", "load_ts"))
 
 
-def load_events(old: DataFrame, loaded: DataFrame) -> DataFrame:
+def load_events(old: DataFrame, loaded: DataFrame, with_before: bool = False) -> DataFrame:
     """The change events of upserting ``loaded`` (one row per key) into the raw table ``old``.
 
     The same rows as :func:`cdc_capture` gives for the table before and after
-    the load: a load deletes nothing, so only the loaded keys can differ.
+    the load: a load deletes nothing, so only the loaded keys can differ. If
+    asked for, ``before`` is a struct of the row's other columns before the load.
     """
     cols = [*BUSINESS, "load_ts"]
     typed = loaded.select(*RATE_KEY, *[F.col(c).cast(old.schema[c].dataType).alias(c) for c in cols])
     before = old.select(*RATE_KEY, F.struct(*cols).alias("before"))
     op = F.when(F.col("before").isNull(), "c").when(~F.struct(*cols).eqNullSafe(F.col("before")), "u")
     return (typed.join(before, RATE_KEY, "left").withColumn("op", op).where(F.col("op").isNotNull())
-            .select("rate_date", "char_code", "op", "val_id", "num_code", "nominal", "name", "value", "load_ts"))
+            .select("rate_date", "char_code", "op", "val_id", "num_code", "nominal", "name", "value", "load_ts",
+                    *(["before"] if with_before else [])))
+
+
+def last_position(changes: DataFrame) -> int:
+    """The greatest log position among landed change records, 0 if there is none."""
+    return max_key(parse_records(changes, distinct=False), "lsn")
 
 
-def apply_captured(stg: DataFrame, events: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Bring captured events, which have no log position, into staging.
+def change_records(events: DataFrame, run_ts: dt.datetime, after_lsn: int, prefix: str = "rawsrc") -> DataFrame:
+    """Captured ``events`` (with ``before``) as records of the change topic.
 
-    They change the values but not the stored ``source_lsn``, so every later
-    change of the log still applies, and replayed older ones still do not.
+    Each gets a log position of its own above ``after_lsn``, the same one whenever
+    the same events are published after the same position. ``events`` is read twice.
     """
-    return keyed_upsert(stg, events, RATE_KEY, update={c: c for c in BUSINESS},
-                        insert={"event_ts": F.lit(run_ts).cast("timestamp"), "source_lsn": F.lit(None)})
+    schema_name, table_name = RAW_TABLE.split(".")
+
+    def image(of: str) -> F.Column:
+        return F.struct(F.unix_date("rate_date").alias("rate_date"), F.col(f"{of}val_id"), F.col(f"{of}num_code"), "char_code",
+                        F.col(f"{of}nominal"), F.col(f"{of}name"), F.col(f"{of}value").cast("double").alias("value"),
+                        _iso_micros(F.col(f"{of}load_ts")).alias("load_ts"))
+
+    at = F.lit(int(run_ts.timestamp() * 1000)).cast("long").alias("ts_ms")
+    source = F.struct(F.lit(prefix).alias("name"), F.lit(schema_name).alias("schema"), F.lit(table_name).alias("table"),
+                      "lsn", at, F.lit("false").alias("snapshot"))
+    envelope = F.struct(F.when(F.col("before").isNotNull(), image("before.")).alias("before"), image("").alias("after"),
+                        source.alias("source"), "op", at)
+    opts = {"ignoreNullFields": "false"}
+    return assign_keys(events, RATE_KEY, "lsn", start_after=after_lsn).select(
+        *RATE_KEY, "op", "lsn", F.lit(f"{prefix}.{RAW_TABLE}").alias("topic"),
+        F.to_json(F.struct(F.unix_date("rate_date").alias("rate_date"), "char_code"), opts).alias("msg_key"),
+        F.to_json(envelope, opts).alias("msg_value"))
+
+
+def as_landed(records: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Published ``records`` in the shape in which a topic with one partition lands."""
+    return records.select("topic", F.lit(0).alias("kafka_partition"), F.col("lsn").alias("kafka_offset"),
+                          F.lit(run_ts).cast("timestamp").alias("kafka_ts"), "msg_key", "msg_value")
 
 
 def replication_reconcile(raw: DataFrame, stg: DataFrame) -> DataFrame:

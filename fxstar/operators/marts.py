@@ -6,8 +6,7 @@ unrounded values; rounding happens once, on output.
 Partitioning: the monthly aggregate is partial before its shuffle. The
 top-k filter on a dense rank plans as a window group limit, so only the top
 rows of each month leave the map side. The previous-rate window partitions
-by currency and year, so a window group holds at most a year of one
-currency, however long or dense its history.
+by currency, which has one row per calendar day at most.
 """
 
 from __future__ import annotations
@@ -167,13 +166,11 @@ def jump_filter(prev: DataFrame, dim_date: DataFrame,
         F.col("prev_rate").alias("prev_value"), F.col("rate_value").alias("new_value"))
 
 
-def new_alerts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
-               rate_alerts: DataFrame, run_ts: dt.datetime,
-               threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
-    """Alerts this run adds: rises not yet stored for their (rate_date, char_code).
+def unstored_alerts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame, rate_alerts: DataFrame,
+                    threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
+    """Rises that are not stored yet for their (rate_date, char_code).
 
-    Stored alerts are never changed. A change too large for ``decimal(12,4)``
-    fails the run before anything is written.
+    A change too large for ``decimal(12,4)`` is an error, so that the run fails before anything is written.
     """
     flagged = jump_filter(previous_rate(fact, dim_currency), dim_date, threshold)
     fresh = flagged.join(rate_alerts.select("rate_date", "char_code").distinct(),
@@ -181,12 +178,24 @@ def new_alerts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
     fits = F.abs(F.col("change_pct")) < F.lit(Decimal("100000000"))
     pct = F.when(fits, F.col("change_pct").cast("decimal(12,4)")).otherwise(
         F.raise_error(F.lit("alert change does not fit decimal(12,4)")).cast("decimal(12,4)"))
+    return fresh.withColumn("change_pct", pct)
+
+
+def numbered_alerts(fresh: DataFrame, rate_alerts: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """``fresh`` as rows of the alert table, with new ids. It is read twice."""
     keyed = assign_keys(fresh, ["rate_date", "char_code"], "alert_id",
                         start_after=max_key(rate_alerts, "alert_id"))
-    return keyed.select("alert_id", "rate_date", "char_code", pct.alias("change_pct"),
+    return keyed.select("alert_id", "rate_date", "char_code", "change_pct",
                         "prev_value", "new_value", F.lit(run_ts).cast("timestamp").alias("created_at"))
 
 
+def new_alerts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
+               rate_alerts: DataFrame, run_ts: dt.datetime,
+               threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
+    """Alerts this run adds. Stored alerts are never changed."""
+    return numbered_alerts(unstored_alerts(fact, dim_date, dim_currency, rate_alerts, threshold), rate_alerts, run_ts)
+
+
 def alert_append(rate_alerts: DataFrame, added: DataFrame) -> DataFrame:
     """The stored alerts, unchanged, followed by this run's new ones."""
     return rate_alerts.unionByName(added.select(*rate_alerts.columns))

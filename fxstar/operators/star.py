@@ -1,10 +1,7 @@
 """Star-schema maintenance: calendar and currency dimensions and the daily fact.
 
-Broadcast policy: ``dim_date`` holds one row per calendar day, a size fixed
-by the calendar; it is marked for broadcast after its size estimate is
-checked against the session's limit. ``dim_currency`` grows with the number
-of currencies, so it carries no hint; the planner and adaptive execution
-broadcast it only when its measured size is under
+The dimensions carry no broadcast hint. The planner and adaptive execution
+broadcast one only if its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and keep a shuffle join beyond.
 """
 
@@ -90,7 +87,11 @@ def surrogate_lookup(ods: DataFrame, dim_date: DataFrame, dim_currency: DataFram
 def fact_upsert(fact: DataFrame, ods: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
                 run_ts: dt.datetime) -> DataFrame:
     """Write every resolved operational row into the fact, restamping ``load_ts``."""
-    rows = surrogate_lookup(ods, dim_date, dim_currency)
+    return write_facts(fact, surrogate_lookup(ods, dim_date, dim_currency), run_ts)
+
+
+def write_facts(fact: DataFrame, rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Write resolved ``rows`` into the fact, restamping ``load_ts``."""
     ts = F.lit(run_ts).cast("timestamp")
     return keyed_upsert(fact, rows, ["rate_date_key", "currency_key"],
                         update={"rate_value": "rate_value", "load_ts": ts},

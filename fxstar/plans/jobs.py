@@ -17,11 +17,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fxstar import schemas
 from fxstar.functions.calendar import trailing_cutoff
 from fxstar.operators import cdc, marts, star
+from fxstar.operators.keys import max_key
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans.warehouse import Warehouse
 from fxstar.sources import feed
+from fxstar.storage import new_folder
 
 RATE_KEY = ["rate_date", "char_code"]
 RAW_BUSINESS = ["val_id", "num_code", "nominal", "name", "value"]
@@ -66,6 +69,18 @@ def upsert_archive(payloads: DataFrame, rows: DataFrame, only_newer: bool = Fals
                         condition=condition)
 
 
+def archive_payloads(wh: Warehouse, rows: DataFrame, only_newer: bool = False) -> None:
+    """Archive the payloads of ``rows`` (one per date); months without one are neither read nor written."""
+    wh.upsert_months("payloads", wh.stage("archive", rows), lambda stored, offered: upsert_archive(stored, offered, only_newer))
+
+
+def quarantine_rejected(wh: Warehouse, judged: DataFrame) -> None:
+    """Add the rejected fetches among ``judged`` to the quarantine, where each stays once, whatever run it came from."""
+    known = wh.read("feed_quarantine").select("doc_id")
+    rejected = judged.where(F.col("verdict") != "accepted").join(known, "doc_id", "left_anti")
+    wh.append("feed_quarantine", wh.stage("rejected", rejected.select(*[f.name for f in schemas.FEED_QUARANTINE.fields])))
+
+
 def latest_feed_rows(rows: DataFrame, load_ts) -> DataFrame:
     """Last write per key among accepted rows, in (fetched_at, doc_id, pos) order."""
     latest = pick_per_key(rows, RATE_KEY, ROW_ORDER, [*RAW_BUSINESS, "fetched_at"])
@@ -92,7 +107,7 @@ class RejectedFetches(ValueError):
 
 
 def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict: bool = False,
-                     with_events: bool = False) -> dict:
+                     publish_to: str | None = None, changes: DataFrame | None = None) -> dict:
     """Archive payloads, quarantine rejected fetches and upsert accepted rows.
 
     With ``strict``, a successful fetch whose document is malformed, holds
@@ -101,8 +116,8 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
 
     raw_rates is kept by month and only the months holding accepted rows
     are rewritten. Returns the written tables, ``rows_parsed`` (the number
-    of elements in accepted documents) and, if asked for ``with_events``,
-    the change ``events`` of the load, written as a table.
+    of elements in accepted documents) and, if there is a topic prefix
+    ``publish_to``, the ``published`` change records of the load.
     """
     # The parsed-row count is observed while the judged fetches are written.
     counted = Observation("ingest")
@@ -114,20 +129,39 @@ def ingest_rates_job(wh: Warehouse, docs: DataFrame, run_ts: dt.datetime, strict
         if first is not None:
             raise RejectedFetches(f"{broken.count()} fetches break the rules, first doc_id {first['doc_id']} "
                                   f"({first['verdict']})")
-    quarantine = wh.write("feed_quarantine", judged.where(F.col("verdict") != "accepted")
-                          .select("doc_id", "rate_date", "fetched_at", "http_status", "verdict",
-                                  "archived", "n_elements"))
-    payloads = wh.write("payloads", upsert_archive(wh.read("payloads"), archive_rows(judged, _ts(run_ts))))
+    quarantine_rejected(wh, judged)
+    archive_payloads(wh, archive_rows(judged, _ts(run_ts)))
     rows = wh.stage("ingest_rows", latest_feed_rows(feed.accepted_rows(judged), _ts(run_ts)))
     wh.lay_out_by_month("raw_rates")
-    events = None
-    if with_events:
+    published = None
+    if publish_to:
+        # Published before the table changes: a run that stops in between finds the same changes again.
         stored = wh.read_months("raw_rates", wh.touched_months(rows))
-        events = wh.write("load_events", cdc.load_events(stored, rows))
+        published = publish_changes(wh, wh.stage("load_events", cdc.load_events(stored, rows, with_before=True)), changes, run_ts,
+                                    publish_to)
     wh.upsert_months("raw_rates", rows, upsert_raw)
     wh.drop_stages()
-    return {"raw_rates": wh.read("raw_rates"), "payloads": payloads, "feed_quarantine": quarantine,
-            "rows_parsed": int(counted.get.get("rows_parsed") or 0), "events": events}
+    return {"raw_rates": wh.read("raw_rates"), "payloads": wh.read("payloads"), "feed_quarantine": wh.read("feed_quarantine"),
+            "rows_parsed": int(counted.get.get("rows_parsed") or 0), "published": published}
+
+
+PUBLISHED = "rate_date date, char_code string, op string, lsn bigint, topic string, msg_key string, msg_value string"
+
+
+def publish_changes(wh: Warehouse, events: DataFrame, changes: DataFrame | None, run_ts: dt.datetime, prefix: str) -> DataFrame:
+    """Write the change records of ``events`` as JSON lines into the warehouse's topic folder, and return them read back.
+
+    Their log positions lie above those of the landed ``changes`` and of all earlier
+    runs, whose last position is kept in a table.
+    """
+    known = wh.read_raw("log_positions") if wh.location("log_positions") else None
+    last = max(cdc.last_position(changes) if changes is not None else 0, max_key(known, "lsn") if known is not None else 0)
+    # The positions are taken before they are used, so that a run that stops never shares them with the next.
+    taken = wh.spark.createDataFrame([(last + events.count(), run_ts)], "lsn bigint, taken_at timestamp")
+    wh.write("log_positions", taken)
+    path = new_folder(f"{wh.root}/_topic", prefix)
+    cdc.change_records(events, run_ts, last, prefix).write.json(path)
+    return wh.spark.read.schema(PUBLISHED).json(path)
 
 
 def live_catchup_job(wh: Warehouse, fetch: Callable[[list[dt.date]], DataFrame], start: dt.date, end: dt.date,
@@ -155,8 +189,7 @@ def catchup_job(wh: Warehouse, docs: DataFrame) -> dict:
     archivable fetch. Returns the tables and each run's parsed row count.
     """
     judged = wh.stage("judged_docs", feed.judged_documents(docs))
-    payloads = wh.write("payloads", upsert_archive(wh.read("payloads"),
-                                                   archive_rows(judged, F.col("fetched_at"))))
+    archive_payloads(wh, archive_rows(judged, F.col("fetched_at")))
     rows = wh.stage("catchup_rows", latest_feed_rows(feed.accepted_rows(judged), F.col("fetched_at")))
     wh.upsert_months("raw_rates", rows, upsert_raw)
     counts = judged.select("doc_id", "fetched_at", "verdict",
@@ -164,7 +197,7 @@ def catchup_job(wh: Warehouse, docs: DataFrame) -> dict:
                            .otherwise(0).cast("long").alias("rows_parsed"))
     runs = wh.write("catchup_runs", counts)
     wh.drop_stages()
-    return {"raw_rates": wh.read("raw_rates"), "payloads": payloads, "runs": runs}
+    return {"raw_rates": wh.read("raw_rates"), "payloads": wh.read("payloads"), "runs": runs}
 
 
 # ---------------------------------------------------------------- staging -> ODS -> star
@@ -233,9 +266,11 @@ def mart_backfill_job(wh: Warehouse, first: dt.date, last: dt.date, k: int = 5)
 def detect_alerts_job(wh: Warehouse, run_ts: dt.datetime,
                       threshold: Decimal = marts.DEFAULT_THRESHOLD) -> dict:
     """Append this run's new alerts; return them and the stored total."""
-    added = wh.stage("new_alerts", marts.new_alerts(
-        wh.read("fact_rate"), wh.read("dim_date"), wh.read("dim_currency"), wh.read("rate_alerts"),
-        run_ts, threshold))
+    stored = wh.read("rate_alerts")
+    # Numbering reads its input twice, so the few new alerts are written first.
+    found = wh.stage("found_alerts", marts.unstored_alerts(
+        wh.read("fact_rate"), wh.read("dim_date"), wh.read("dim_currency"), stored, threshold))
+    added = wh.stage("new_alerts", marts.numbered_alerts(found, stored, run_ts))
     alerts = wh.append("rate_alerts", added)
     return {"new_alerts": added, "rate_alerts": alerts, "alerts_total": alerts.count()}
 
@@ -253,10 +288,10 @@ def replicate_batch_job(wh: Warehouse, changes: DataFrame, run_ts: dt.datetime)
 def daily_run_job(wh: Warehouse, as_of: dt.date, run_ts: dt.datetime,
                   threshold: Decimal = marts.DEFAULT_THRESHOLD) -> DataFrame:
     """The whole daily chain; returns one row per step with its count."""
-    ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts, with_events=True)
-    replicate_batch_job(wh, wh.read("rate_changes"), run_ts)
-    # This run's own load has not reached the topic yet.
-    wh.upsert_months("stg_rates", ingest["events"], lambda stg, rows: cdc.apply_captured(stg, rows, run_ts))
+    changes = wh.read("rate_changes")
+    ingest = ingest_rates_job(wh, wh.read("rate_docs"), run_ts, publish_to="rawsrc", changes=changes)
+    # This run's own records join those that have landed.
+    replicate_batch_job(wh, changes.unionByName(cdc.as_landed(ingest["published"], run_ts)), run_ts)
     stg = wh.read("stg_rates")
     ods = refresh_ods_job(wh, run_ts)
     loaded = load_star_job(wh, as_of, run_ts)

@@ -20,7 +20,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstar.operators import cdc, marts, reports, star
+from fxstar.operators import cdc, marts, rates, reports, star
 from fxstar.operators.checks import unique_key_check as unique_key_report
 from fxstar.plans import jobs
 from fxstar.plans.warehouse import Warehouse
@@ -168,6 +168,17 @@ def currency_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.currency_attribute_history(_t(spark, folder, "ods_rates"))
 
 
+def rate_movements(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each currency's latest rate per unit, and its changes over a day, a week, a month and a year."""
+    return rates.rate_movements(_t(spark, folder, "ods_rates"), as_of or ods_clock(spark, folder))
+
+
+def cross_rates(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Every stored rate in the currency ``base``, by default the one with the most rows."""
+    ods = _t(spark, folder, "ods_rates")
+    return rates.cross_rates(ods, base or rates.most_quoted(ods) or "")
+
+
 def per_unit_rate_view(spark: SparkSession, folder: str) -> DataFrame:
     return reports.per_unit_rates(_t(spark, folder, "ods_rates"))
 
@@ -326,9 +337,8 @@ def archive_upsert(spark: SparkSession, folder: str, run_ts: dt.datetime | None
     run_ts = run_ts or midnight_after(feed_clock(spark, folder))
     wh = warehouse(spark, folder)
     judged = feed.judged_documents(wh.read("rate_docs"))
-    archive = wh.write("payloads", jobs.upsert_archive(
-        wh.read("payloads"), jobs.archive_rows(judged, F.lit(run_ts).cast("timestamp"))))
-    return archive.select("rate_date", "doc_id", "payload", "load_ts")
+    jobs.archive_payloads(wh, jobs.archive_rows(judged, F.lit(run_ts).cast("timestamp")))
+    return wh.read("payloads").select("rate_date", "doc_id", "payload", "load_ts")
 
 
 def ingest_rates(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -375,6 +385,13 @@ def cdc_capture(spark: SparkSession, folder: str, run_ts: dt.datetime | None = N
     return cdc.load_events(old, jobs.loaded_rows(_t(spark, folder, "rate_docs"), run_ts))
 
 
+def publish_changes(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None, prefix: str = "rawsrc") -> DataFrame:
+    """The change records that one feed load publishes, written to a topic folder."""
+    run_ts = run_ts or midnight_after(feed_clock(spark, folder))
+    wh = warehouse(spark, folder)
+    return jobs.ingest_rates_job(wh, wh.read("rate_docs"), run_ts, publish_to=prefix, changes=wh.read("rate_changes"))["published"]
+
+
 def cdc_unwrap(spark: SparkSession, folder: str) -> DataFrame:
     return chg.cdc_unwrap(_t(spark, folder, "rate_changes"))
 

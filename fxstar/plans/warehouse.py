@@ -26,7 +26,9 @@ MONTH = "month_key"
 
 
 def month_of(date_col: str) -> Column:
-    """yyyyMM of a date column: the storage partition of the rate tables laid out by month."""
+    """yyyyMM of a date column, or of a yyyyMMdd key: the storage partition of the rate tables laid out by month."""
+    if date_col.endswith("_key"):
+        return F.expr(f"{date_col} div 100").cast("int")
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
 

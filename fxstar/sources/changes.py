@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from fxstar.schemas import CHANGE_MESSAGE, RATE_CHANGES
 
 RAW_TABLE = "raw.daily_rates"
+END_MARK = "end of message"
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 IMAGE_COLS = ["rate_date", "val_id", "num_code", "char_code", "nominal", "name", "value", "load_ts"]
 
@@ -37,10 +38,12 @@ def parse_records(changes: DataFrame, distinct: bool = True) -> DataFrame:
     collapsing copies, for callers that pick per key anyway and so need no
     shuffle of whole records.
     """
-    # Parsed as a list, which shows whether anything follows the object.
-    listed = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")), ArrayType(CHANGE_MESSAGE),
+    # Parsed as a list with an end mark, which is only found in its place if nothing else follows the object.
+    listed = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(f', {{"op": "{END_MARK}"}}]')), ArrayType(CHANGE_MESSAGE),
                          {"mode": "PERMISSIVE"})
-    msg = F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
+    whole = F.transform(F.array(listed), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, 1)["op"] == END_MARK), F.get(found, 0)))
+    msg = F.get(whole, 0)
     recs = changes.withColumn("__m", msg)
     env = F.when(F.col("__m.payload").isNotNull(), F.col("__m.payload")).otherwise(
         F.struct(*[F.col(f"__m.{f}") for f in ["before", "after", "source", "op", "ts_ms"]]))

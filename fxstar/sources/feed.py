@@ -66,13 +66,28 @@ def parse_document(payload: Column) -> Column:
     return F.from_xml(payload, DOCUMENT_SCHEMA, XML_OPTIONS)
 
 
+NOT_BEGUN, CLOSED, GOES_ON = -1, 0, -2
+
+
 def ends_with_root(payload: Column) -> Column:
     """Whether nothing but white space, comments and instructions follows the root element's end.
 
-    The parser stops there and would accept any text after it.
+    The parser stops there and would accept any text after it, a second root
+    included. Only the tags named like the root are followed: the root is closed
+    once as many of them ended as began, and that must be at the end of the text.
     """
-    bare = F.regexp_replace(payload, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
-    return bare.rlike(r">\s*$") & ~bare.rlike(r"(</ValCurs\s*>|<ValCurs[^<>]*/>)\s*\S")
+    bare = F.regexp_replace(payload, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<![A-Z][^<>]*>", "")
+    bare = F.regexp_replace(bare, r"\s+$", "")
+    name = F.regexp_extract(bare, r"^\s*<([^\s<>/]+)", 1)
+    tags = F.regexp_extract_all(bare, F.concat(F.lit(r"<(/?\Q"), name, F.lit(r"\E(?:[\s/][^<>]*)?)>")), F.lit(1))
+
+    def after(depth: Column, tag: Column) -> Column:
+        step = F.when(tag.startswith("/"), -1).when(tag.endswith("/"), 0).otherwise(1)
+        return (F.when((depth == CLOSED) | (depth == GOES_ON), GOES_ON)
+                .when(depth == NOT_BEGUN, step).otherwise(depth + step))
+
+    last = F.concat(F.lit("<"), F.element_at(tags, -1), F.lit(">"))
+    return (F.size(tags) > 0) & (F.aggregate(tags, F.lit(NOT_BEGUN), after) == CLOSED) & bare.endswith(last)
 
 
 def _first(arr: Column) -> Column:

@@ -165,12 +165,8 @@ def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
     if judged.isEmpty():
         wh.drop_stages()
         return
-    rejected = judged.where(F.col("verdict") != "accepted")
-    known = wh.read("feed_quarantine").select("doc_id")  # a replayed batch finds its own rows here
-    wh.append("feed_quarantine", wh.stage("stream_rejected", rejected.join(known, "doc_id", "left_anti")))
-    archive = wh.stage("stream_archive", jobs.archive_rows(judged, F.col("fetched_at")))
-    wh.upsert_months("payloads", archive,
-                     lambda current, offered: jobs.upsert_archive(current, offered, only_newer=True))
+    jobs.quarantine_rejected(wh, judged)
+    jobs.archive_payloads(wh, jobs.archive_rows(judged, F.col("fetched_at")), only_newer=True)
     rows = wh.stage("stream_rows", pick_per_key(feed.accepted_rows(judged), RATE_KEY, WRITE_ORDER,
                                                 [*jobs.RAW_BUSINESS, *WRITE_ORDER]))
     wh.upsert_months("raw_rates_ordered", rows, upsert_raw_ordered)

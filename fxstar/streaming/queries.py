@@ -8,10 +8,12 @@ beside it. The given folder is only read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fxstar.plans.queries import warehouse
-from fxstar.streaming import jobs
+from fxstar.plans.queries import midnight_after, stage_clock, warehouse
+from fxstar.streaming import jobs, star
 
 
 def _checkpoint(wh, name: str) -> str:
@@ -30,6 +32,13 @@ def replicate_changes(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.replicate_changes(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "replication"))
 
 
+def continuous_star_load(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The star schema after streaming every landed change through staging and the operational store."""
+    wh = warehouse(spark, folder)
+    return star.continuous_star_load(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "star"),
+                                     run_ts or midnight_after(stage_clock(spark, folder)))
+
+
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """raw_rates after streaming every landed fetch into the warehouse."""
     wh = warehouse(spark, folder)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import D, day, table, ts
@@ -151,14 +152,25 @@ def test_events_of_a_load_are_those_between_the_two_tables(spark):
     assert sorted(events.collect()) == sorted(cdc.cdc_capture(old, jobs.upsert_raw(old, loaded)).collect())
 
 
-def test_captured_events_never_block_a_later_change(spark):
+def test_published_changes_reach_staging_in_their_place(spark):
     run = ts("2025-06-02T00:00:00")
-    stg = cdc.staging_upsert(table(spark, "stg_rates", []), records(spark, [envelope("c", 7, value=1.0)]), run)
-    changed = cdc.latest_change_per_key(records(spark, [envelope("u", 0, value=2.0), envelope("c", 0, "EUR", value=3.0)]))
-    stg = cdc.apply_captured(stg, changed, run)
-    assert {r["char_code"]: (r["value"], r["source_lsn"]) for r in stg.collect()} == {"USD": (D("2"), 7), "EUR": (D("3"), None)}
-    # The old change again, then real ones right after the last known position.
-    again = cdc.staging_upsert(stg, records(spark, [envelope("c", 7, value=1.0)]), run)
-    assert {r["char_code"]: r["value"] for r in again.collect()} == {"USD": D("2"), "EUR": D("3")}
-    later = cdc.staging_upsert(stg, records(spark, [envelope("u", 8, value=4.0), envelope("u", 9, "EUR", value=5.0)]), run)
-    assert {r["char_code"]: r["value"] for r in later.collect()} == {"USD": D("4"), "EUR": D("5")}
+    landed = records(spark, [envelope("c", 7, code="USD", days=20240, value=1.0), envelope("c", 9, "GBP", table_name="other")])
+    old = table(spark, "raw_rates", [RAW[0]])
+    events = cdc.load_events(old, table(spark, "raw_rates", [(*RAW[0][:6], D("98.7654"), None), RAW[1]]), with_before=True)
+    published = cdc.change_records(events, run, cdc.last_position(landed))
+    assert sorted(r["lsn"] for r in published.collect()) == [10, 11]
+    images = {json.loads(r["msg_value"])["op"]: json.loads(r["msg_value"]) for r in published.collect()}
+    assert images["c"]["before"] is None and images["u"]["before"]["value"] == 90
+    stg = cdc.staging_upsert(table(spark, "stg_rates", []), landed.unionByName(cdc.as_landed(published, run)), run)
+    rates = {r["char_code"]: r["value"] for r in stg.where("rate_date = '2025-06-01'").collect()}
+    assert rates == {"USD": D("98.7654"), "EUR": D("99")}
+    # No older change undoes them, also where they made the row, and later ones apply.
+    days = 20240  # 2025-06-01
+    again = cdc.staging_upsert(stg, records(spark, [envelope("c", 7, "EUR", days, 1.0), envelope("u", 12, "USD", days, 4.0)]), run)
+    assert {r["char_code"]: r["value"] for r in again.collect()} == {"USD": D("4"), "EUR": D("99")}
+
+
+@pytest.mark.parametrize("after", ["] garbage", "]", " x", ",", ", {}", '{"op": "c"}', ", null", "]]"])
+def test_text_after_a_message_makes_it_unparseable(spark, after):
+    recs = records(spark, [envelope("c", 1), envelope("c", 1) + " \n", envelope("c", 1) + after])
+    assert [r["reason"] for r in cdc_filter(recs).orderBy("kafka_offset").collect()] == ["passed", "passed", "unparseable"]

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from builders import D, day, table, ts
 from fxstar.functions.codec import decode_cp1251, undecodable_bytes
 from fxstar.functions.coerce import nominal_parse, value_parse
+from fxstar import storage
 from fxstar.plans import jobs
+from fxstar.plans.warehouse import Warehouse
 from fxstar.sources import feed
 
 
@@ -175,8 +177,6 @@ def test_backfill_lists_unloaded_days_in_the_window(spark):
 def test_strict_ingest_fails_before_writing(spark, scratch):
     import pytest
 
-    from fxstar.plans.warehouse import Warehouse
-
     wh = Warehouse(spark, f"{scratch}/wh")
     rows = [(1, "2025-06-01", "2025-06-01 10:00:00", 200, document(valute("USD"))),
             (2, "2025-06-02", "2025-06-02 10:00:00", 200, document(valute("USD", value="abc")))]
@@ -193,3 +193,32 @@ def test_text_after_the_root_makes_a_document_malformed(spark):
     fetches = docs(spark, [(i, "2025-06-01", "2025-06-01 10:00:00", 200, b) for i, b in enumerate(bodies)])
     verdicts = [r["verdict"] for r in feed.feed_quarantine(fetches).orderBy("doc_id").collect()]
     assert verdicts == ["accepted", "malformed", "malformed", "accepted", "empty", "malformed"]
+
+
+def test_only_one_root_of_any_name_is_well_formed(spark):
+    cases = {"<Rates>1</Rates>": True, "<A/>": True, "<A><A/><A>x</A></A> \n<!-- end -->": True, "<!DOCTYPE A><A></A >\n": True,
+             "<Rates>1</Rates><Rates>2</Rates>": False, "<A/><B/>": False, "<A></A><B></B><A></A>": False, "<A/><A></A>": False,
+             "<A></A> x": False, "": False}
+    found = spark.createDataFrame([(t,) for t in cases], "t string").select("t", feed.ends_with_root(F.col("t"))).collect()
+    assert dict(map(tuple, found)) == cases
+    two = docs(spark, [(1, "2025-06-01", "2025-06-01 10:00:00", 200, document(valute("USD")) + document(valute("EUR")).split(b"?>")[-1])])
+    assert [r["verdict"] for r in feed.feed_quarantine(two).collect()] == ["malformed"]
+
+
+def test_every_rejected_fetch_stays_in_the_quarantine(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for number in (1, 2, 2):
+        jobs.ingest_rates_job(wh, docs(spark, [(number, "2025-06-01", "2025-06-01 10:00:00", 404, b"missing")]), ts("2025-06-02T00:00:00"))
+    assert sorted(r["doc_id"] for r in wh.read("feed_quarantine").collect()) == [1, 2]
+
+
+def test_archiving_leaves_other_months_as_they_are(spark, scratch):
+    def files(month):
+        return sorted(storage.list_children(spark, f"{wh.location('payloads')}/month_key={month}"))
+
+    wh, run = Warehouse(spark, scratch), ts("2025-08-01T00:00:00")
+    jobs.ingest_rates_job(wh, docs(spark, [(n, f"2025-0{n}-01", "2025-07-01 10:00:00", 200, document(valute("USD"))) for n in (6, 7)]), run)
+    june, july = files(202506), files(202507)
+    jobs.ingest_rates_job(wh, docs(spark, [(9, "2025-07-01", "2025-07-02 10:00:00", 200, document(valute("USD")))]), run)
+    assert june and files(202506) == june and files(202507) != july
+    assert {r["rate_date"].month: r["doc_id"] for r in wh.read("payloads").collect()} == {6: 6, 7: 9}
