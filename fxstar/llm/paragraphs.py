@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from fxstar.llm.pretokens import BASE, piece_hashes, scramble
 from fxstar.llm.regions import MOST_BROADCAST_ROWS, components, pivot_pairs, similar_links
 from fxstar.llm.shingles import SIZE, sequence_hashes, word_bounds
-from fxstar.llm.tables import broadcast_if_small, read, stored
+from fxstar.llm.tables import blocks, broadcast_if_small, may_be_member, member_bits, read, stored, written
 
 LEAST_WORDS = 8
 BANDS, ROWS = 5, 2
+TEXT_BYTES = 4 << 20
 
 CLOSING = np.zeros(256, dtype=bool)
 CLOSING[list(b".!?")] = True
@@ -92,11 +93,16 @@ def paragraphs(text: str | None, with_bands: bool = False) -> Paragraphs:
     return Paragraphs(begin[first], end[stop - 1], hashes, bands, np.concatenate([begin[starts], lines]), whole)
 
 
+def split_texts(batches: Iterator[pa.RecordBatch], with_bands: bool = False) -> Iterator[tuple[pa.RecordBatch, list[Paragraphs]]]:
+    """Blocks of rows of bounded size, with the paragraphs of their texts."""
+    for batch in blocks(batches, "text", TEXT_BYTES):
+        yield batch, [paragraphs(text, with_bands) for text in batch.column("text").to_pylist()]
+
+
 def band_keys(texts: DataFrame) -> DataFrame:
     """``(key, id)``: the band keys of all paragraphs; ``id`` is a paragraph's hash."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [paragraphs(text, with_bands=True) for text in batch.column("text").to_pylist()]
+        for _, found in split_texts(batches, with_bands=True):
             hashes, first = np.unique(np.concatenate([p.hashes for p in found]), return_index=True)
             bands = np.concatenate([p.bands for p in found])[first]
             yield pa.RecordBatch.from_arrays([pa.array(bands.ravel().view(np.int64)),
@@ -105,32 +111,35 @@ def band_keys(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(keys, "key long, id long")
 
 
-def occurrences(texts: DataFrame, whole: bool) -> DataFrame:
-    """``(id, hash, start, stop, line)`` of every ``whole`` paragraph or else passage in ``texts`` (``id``, ``text``), in bytes."""
+def occurrences(texts: DataFrame) -> DataFrame:
+    """``(id, copy, hash, start, stop, line, whole)`` of every paragraph and passage in ``texts`` (``id``, ``copy``, ``text``), in bytes."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [paragraphs(text) for text in batch.column("text").to_pylist()]
-            ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(p.starts) for p in found])
-            chosen = np.concatenate([p.whole for p in found]) == whole
-            hashes, starts, stops, lines = (np.concatenate([getattr(p, name) for p in found])[chosen]
-                                            for name in ("hashes", "starts", "stops", "lines"))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[chosen], pa.int64()), pa.array(hashes.view(np.int64)),
-                                              pa.array(starts), pa.array(stops), pa.array(lines)],
-                                             ["id", "hash", "start", "stop", "line"])
+        for batch, found in split_texts(batches):
+            sizes = [len(p.starts) for p in found]
+            columns = {c: pa.array(np.repeat(batch.column(c).to_numpy(), sizes), pa.int64()) for c in ("id", "copy")}
+            for name, field in (("hash", "hashes"), ("start", "starts"), ("stop", "stops"), ("line", "lines"), ("whole", "whole")):
+                values = np.concatenate([getattr(p, field) for p in found])
+                columns[name] = pa.array(values.view(np.int64) if name == "hash" else values)
+            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    return texts.mapInArrow(places, "id long, hash long, start long, stop long, line long")
+    return texts.mapInArrow(places, "id long, copy long, hash long, start long, stop long, line long, whole boolean")
 
 
 def paragraph_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(id, text)`` of the paragraphs whose hash is in ``wanted`` (``id``)."""
+    bits = texts.sparkSession.sparkContext.broadcast(member_bits(wanted, "id"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, split in split_texts(batches):
             hashes, found = [], []
-            for text in batch.column("text").to_pylist():
-                own, letters = paragraphs(text), (text or "").encode()
-                hashes.append(own.hashes)
-                found += [letters[a:b].decode() for a, b in zip(own.starts.tolist(), own.stops.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), pa.array(found, pa.string())],
+            for own, text in zip(split, batch.column("text").to_pylist(), strict=True):
+                chosen = np.flatnonzero(may_be_member(own.hashes.view(np.int64), bits.value))
+                letters = (text or "").encode() if len(chosen) else b""
+                hashes.append(own.hashes[chosen])
+                found += [letters[a:b].decode() for a, b in zip(own.starts[chosen].tolist(), own.stops[chosen].tolist(), strict=True)]
+            # Equal paragraphs fold into one before they are sent on.
+            distinct, first = np.unique(np.concatenate(hashes), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array([found[n] for n in first], pa.string())],
                                              ["id", "text"])
 
     return (texts.select("text").mapInArrow(cut, "id long, text string").join(wanted, "id", "left_semi")
@@ -140,28 +149,31 @@ def paragraph_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def seen_before(docs: DataFrame) -> DataFrame:
     """The paragraphs of ``docs`` (``doc_id``, ``text``) that repeat an earlier one, exactly or nearly, and passages in the others.
 
-    Returns ``(doc_id, start, stop, group, first_doc_id)``: places in the bytes of
+    Returns ``(doc_id, copy, start, stop, group, first_doc_id)``: places in the bytes of
     the text, the group of similar paragraphs, and the document whose occurrence
     stays, the one with the smallest id. Null and short texts have no paragraphs.
-    Rows that repeat an id are taken for the same document.
+    ``copy`` is a hash of the text: rows with one id and different texts are different
+    documents. Equal rows are one document, so that their text stays in each of them.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
+    texts = (docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("copy"), "text")
+             .where("id is not null and text is not null"))
     pairs = stored(pivot_pairs(band_keys(texts)))
     wanted = broadcast_if_small(stored(pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()),
                                 MOST_BROADCAST_ROWS)
     groups = stored(components(similar_links(pairs, stored(paragraph_texts(texts, wanted)))).distinct())
     named = broadcast_if_small(groups.select(F.col("id").alias("hash"), "component"), MOST_BROADCAST_ROWS)
-    order = Window.partitionBy("group").orderBy("id", "start")
+    places = written(occurrences(texts), "paragraph-places").rows
+    order = Window.partitionBy("group").orderBy("id", "copy", "start")
 
     def later(found: DataFrame) -> DataFrame:
         return (found.join(named, "hash", "left").withColumn("group", F.coalesce("component", "hash"))
-                .withColumn("place", F.row_number().over(order)).withColumn("first_doc_id", F.first("id").over(order))
-                .where("place > 1").select(F.col("id").alias("doc_id"), "start", "stop", "group", "first_doc_id"))
+                .withColumn("place", F.dense_rank().over(order)).withColumn("first_doc_id", F.first("id").over(order))
+                .where("place > 1").select(F.col("id").alias("doc_id"), "copy", "start", "stop", "group", "first_doc_id").distinct())
 
-    gone = stored(later(occurrences(texts, whole=True)))
+    gone = stored(later(places.where("whole")))
     # A passage of a paragraph that goes does not count as its first occurrence, or no copy would stay.
-    lines = gone.select(F.col("doc_id").alias("id"), F.col("start").alias("line")).distinct()
-    kept = occurrences(texts, whole=False).join(broadcast_if_small(lines, MOST_BROADCAST_ROWS), ["id", "line"], "left_anti")
+    lines = gone.select(F.col("doc_id").alias("id"), "copy", F.col("start").alias("line")).distinct()
+    kept = places.where("not whole").join(broadcast_if_small(lines, MOST_BROADCAST_ROWS), ["id", "copy", "line"], "left_anti")
     return gone.unionByName(later(kept))
 
 
@@ -170,11 +182,12 @@ def without_seen_paragraphs(docs: DataFrame, length_column: str = "n_chars") ->
 
     All rows and columns stay; ``length_column``, if there, is brought up to date.
     """
-    spans = "seen_before_spans"
-    found = seen_before(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias(spans))
+    spans = "_".join(["spans", *docs.columns])  # no column has this name
+    found = (seen_before(docs).groupBy(F.col("doc_id").alias("__of"), F.col("copy").alias("__copy"))
+             .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias(spans)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "text", TEXT_BYTES):
             texts = []
             for text, gone in zip(batch.column("text").to_pylist(), batch.column(spans).to_pylist(), strict=True):
                 if gone:
@@ -187,7 +200,8 @@ def without_seen_paragraphs(docs: DataFrame, length_column: str = "n_chars") ->
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).drop_columns([spans])
 
-    left = docs.join(found, "doc_id", "left").select(*docs.columns, spans).mapInArrow(cut, docs.schema)
+    same = (docs["doc_id"] == found["__of"]) & (F.xxhash64(docs["text"]) == found["__copy"])
+    left = docs.join(found, same, "left").select(*[docs[c] for c in docs.columns], spans).mapInArrow(cut, docs.schema)
     if length_column in docs.columns:
         left = left.withColumn(length_column, F.length("text").cast(docs.schema[length_column].dataType))
     return left

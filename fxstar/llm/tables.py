@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,33 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
             yield batch.slice(start)
 
 
+MEMBER_BITS = 1 << 26
+
+
+def member_bits(df: DataFrame, column: str) -> np.ndarray:
+    """A table of ``MEMBER_BITS`` bits, of which those are set that the numbers in ``column`` fall on.
+
+    It sorts out most other numbers before a join, and has the same size however many there are.
+    """
+    place = F.pmod(column, F.lit(MEMBER_BITS))
+    rows = (df.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    # Buckets count from 1, except for place 0, and hold the places up to a multiple of their size.
+    size = 8 * 4096
+    found = np.zeros(MEMBER_BITS // 8 + 2 * size // 8, dtype=np.uint8)
+    for bucket, bits in rows:
+        found[bucket * size // 8:(bucket + 1) * size // 8] = np.frombuffer(bits, dtype=np.uint8)
+    return found
+
+
+def may_be_member(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each number falls on a bit that is set."""
+    place = numbers.astype(np.int64) % MEMBER_BITS
+    size = 8 * 4096
+    bucket, bit = np.where(place > 0, (place - 1) // size + 1, 0), np.where(place > 0, (place - 1) % size, 0)
+    return (bits[(bucket * size + bit) // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
     """``df`` hinted for broadcast if it was counted to have ``most_rows`` at most, else as it is.
 
