@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fxstar.llm.prefixes import common_shingles, frequent_shingles, prefix_keys
 from fxstar.llm.regions import MOST_BROADCAST_ROWS, as_links, components, distances
 from fxstar.llm.sketches import least_distances, sketch_counts
-from fxstar.llm.tables import broadcast_if_small, stored, written
+from fxstar.llm.tables import broadcast_if_small, compact, stored, written
 
 MOST_MEMBERS = 1000  # of a key, in one block of texts to be told apart
 LEAST_PROGRESS = 2 / 3  # a turn goes on if it leaves at most this share of the rows
@@ -61,20 +61,20 @@ def possible(pairs: DataFrame, corpus: Corpus) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """The links (``a``, ``b``) among ``pairs`` (``pivot``, ``id``): those whose whole texts are similar."""
-    return as_links(distances(stored(possible(stored(pairs), corpus)), corpus.texts, corpus.percent, corpus.size))
+    return as_links(distances(compact(possible(compact(pairs), corpus)), corpus.texts, corpus.percent, corpus.size))
 
 
 def merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
     """``groups`` (``id``, ``component``) after also joining the ends of ``links`` (``a``, ``b``)."""
     if groups is None:
-        return stored(components(links).distinct())
+        return compact(components(links))
     of = groups.select(F.col("id").alias("of"), "component")
     ends = (links.join(of, F.col("a") == F.col("of"), "left").select(F.coalesce("component", "a").alias("a"), "b")
             .join(of, F.col("b") == F.col("of"), "left").select("a", F.coalesce("component", "b").alias("b")))
-    found = stored(components(ends).distinct()).select(F.col("id").alias("old"), F.col("component").alias("new"))
+    found = compact(components(ends)).select(F.col("id").alias("old"), F.col("component").alias("new"))
     # Ends that had no group are called by their own id in ``found``.
     alone = found.join(groups, F.col("old") == F.col("id"), "left_anti").select(F.col("old").alias("id"), F.col("new").alias("component"))
-    return stored(groups.join(found, F.col("component") == F.col("old"), "left")
+    return compact(groups.join(found, F.col("component") == F.col("old"), "left")
                   .select("id", F.coalesce("new", "component").alias("component")).unionByName(alone))
 
 
@@ -83,12 +83,12 @@ def still_open(keys: DataFrame, groups: DataFrame) -> DataFrame:
 
     An id without a group is its own component. Where no text leads, none are similar.
     """
-    held = stored(groups.select(F.col("id").alias("of"), "component"))
+    held = groups.select(F.col("id").alias("of"), "component")
     named = (keys.join(broadcast_if_small(held, MOST_BROADCAST_ROWS), F.col("id") == F.col("of"), "left")
              .select("key", "id", "leads", F.coalesce("component", "id").alias("component")))
     several = stored(named.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
                                                     F.max("leads").alias("led")).where("led and lowest < highest").select("key"))
-    return stored(named.join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "key"))
+    return compact(named.join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "key"))
 
 
 def around_pivots(rows: DataFrame, turn: int) -> DataFrame:

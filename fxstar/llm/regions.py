@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstar.llm.shingles import SIMILAR_PERCENT, SIZE, distance, shingle_set, similar
-from fxstar.llm.tables import broadcast_if_small, stored
+from fxstar.llm.tables import broadcast_if_small, compact, stored
 
 MOST_BROADCAST_ROWS = 200_000  # of one number each
 
@@ -136,19 +136,22 @@ def components(links: DataFrame) -> DataFrame:
     the smaller ones, until nothing changes; that takes about as many steps as
     the longest chain has binary digits.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
+    edges = compact(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
     before = None
+    # Both ends of each edge in one row keep a small graph in the one partition that it is stored in.
+    ends = F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(ends).select("e.u", "e.v")
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u")
-        edges = stored(small.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
-                       .union(lowest.select("u", F.col("m").alias("v"))).distinct())
+        edges = compact(small.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
+                        .union(lowest.select("u", F.col("m").alias("v"))).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break
         before = now
-    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
-        edges.select("v", "v").distinct())
+    return edges.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.col("v").alias("component")),
+                                          F.struct(F.col("v").alias("id"), F.col("v").alias("component")))).alias("e")
+                        ).select("e.id", "e.component").distinct()

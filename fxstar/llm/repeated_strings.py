@@ -159,13 +159,19 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
 
     Every byte goes that lies in a string of 100 bytes which also starts earlier,
     in a document with a smaller id or further up in the same one. A null text
-    counts as empty. Ids tell documents apart: rows that repeat an id are taken
-    for the same document, rows without one are left out.
+    counts as empty. Rows with one id and different texts are different documents.
+    Equal rows are one document, so that their text stays in each of them. Rows
+    without an id are left out.
     """
     # Both joins with the texts are written alike, so that Spark shuffles the texts once.
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")
                         ).where("id is not null")
-    ranges = repeated_ranges(texts).groupBy("id").agg(
+    most = texts.groupBy("id").count().agg(F.max("count")).first()[0] or 1
+    if most > 1:
+        # Room for the different texts of an id, in the order of ids.
+        rank = F.dense_rank().over(Window.partitionBy("id").orderBy(F.xxhash64("text"), "text")) - 1
+        texts = stored(texts.select((F.col("id") * most + rank).alias("id"), "text"))
+    ranges = repeated_ranges(texts.dropDuplicates(["id"]) if most > 1 else texts).groupBy("id").agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +193,9 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
                 [batch.column("id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(ranges, "id", "left").select("id", "text", "ranges")
+    left = (texts.join(ranges, "id", "left").select("id", "text", "ranges")
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return left.withColumn("doc_id", F.floor(F.col("doc_id") / most)) if most > 1 else left
 
 
 def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:

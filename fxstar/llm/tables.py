@@ -30,6 +30,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+ONE_TASK_ROWS = 200_000  # of a few numbers each
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """``df`` stored; in one partition if it was counted to have ``ONE_TASK_ROWS`` at most, so that small steps need no shuffle."""
+    held = stored(df)
+    return held.coalesce(1) if held.count() <= ONE_TASK_ROWS else held
+
+
 class Written(NamedTuple):
     """A table that this run wrote to the shared folder, and its path."""
 
