@@ -144,6 +144,24 @@ LANDED_CHANGES = T.StructType(list(RATE_CHANGES.fields) + [
     T.StructField("land_date", T.DateType()),
 ])
 
+# State of the live monthly ranking: the latest change of each rate key, and the sums made from it.
+LATEST_VALUES = T.StructType([
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("char_code", T.StringType()),
+    T.StructField("value", DEC),
+    T.StructField("lsn", T.LongType()),
+    T.StructField("kafka_ts", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+])
+
+MONTHLY_SUMS = T.StructType([
+    T.StructField("month_start", T.DateType()),
+    T.StructField("char_code", T.StringType()),
+    T.StructField("n_rates", T.LongType()),
+    T.StructField("sum_value", T.DecimalType(38, 4)),
+])
+
 TABLES: dict[str, T.StructType] = {
     "rate_docs": RATE_DOCS,
     "raw_rates": RAW_RATES,
@@ -159,6 +177,8 @@ TABLES: dict[str, T.StructType] = {
     "feed_quarantine": FEED_QUARANTINE,
     "raw_rates_ordered": RAW_RATES_ORDERED,
     "landed_changes": LANDED_CHANGES,
+    "latest_values": LATEST_VALUES,
+    "monthly_sums": MONTHLY_SUMS,
 }
 
 # Primary keys of the keyed tables.
@@ -173,6 +193,8 @@ KEYS: dict[str, list[str]] = {
     "rate_alerts": ["alert_id"],
     "top_rates": ["month_start", "char_code"],
     "payloads": ["rate_date"],
+    "latest_values": ["rate_date", "char_code"],
+    "monthly_sums": ["month_start", "char_code"],
 }
 
 # Row image carried by a change event. Dates travel as days since

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fxstar.plans.queries import midnight_after, stage_clock, warehouse
-from fxstar.streaming import jobs, star
+from fxstar.streaming import jobs, ranking, star
 
 
 def _checkpoint(wh, name: str) -> str:
@@ -39,6 +39,12 @@ def continuous_star_load(spark: SparkSession, folder: str, run_ts: dt.datetime |
                                      run_ts or midnight_after(stage_clock(spark, folder)))
 
 
+def live_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly averages and ranks after streaming every landed change into the stored sums."""
+    wh = warehouse(spark, folder)
+    return ranking.live_monthly_ranking(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "ranking"))
+
+
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """raw_rates after streaming every landed fetch into the warehouse."""
     wh = warehouse(spark, folder)
