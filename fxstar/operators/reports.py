@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstar.functions.calendar import date_key, utc_day
 from fxstar.functions.exact import at_least_ratio, ratio_round
+from fxstar.operators.cdc import BUSINESS, RATE_KEY
 from fxstar.operators.marts import DEFAULT_K, DEFAULT_THRESHOLD, monthly_avg, previous_in_history, \
     previous_rate, top_k_with_ties
 from fxstar.operators.star import facts_with_codes, star_join
+from fxstar.operators.upsert import pick_per_key
+from fxstar.sources.changes import RAW_TABLE
 
 
 def mart_drift_check(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
@@ -132,3 +135,26 @@ def per_unit_rates(ods: DataFrame) -> DataFrame:
     """
     unit = ratio_round(F.col("value"), F.col("nominal").cast("decimal(10,0)"), 10)
     return ods.select("rate_date", "char_code", "nominal", "value", unit.cast("decimal(28,10)").alias("unit_rate"))
+
+
+def rate_version_history(candidates: DataFrame) -> DataFrame:
+    """Every version each stored rate has had, with the log positions and times between which it was valid.
+
+    A version starts with a change of a business column, or with the first change
+    after a delete, and ends with the key's next version or delete. ``candidates``
+    are typed change records; of several with one log position the last landed counts.
+    """
+    counts = (F.col("parsed") & (F.col("src_table") == RAW_TABLE) & F.col("lsn").isNotNull()
+              & F.col("rate_date").isNotNull() & F.col("char_code").isNotNull())
+    rows = candidates.withColumn("counts", F.coalesce(counts, F.lit(False)))
+    # Records that do not count order first and go after the pick, so that the parse is not repeated in a filter below it.
+    picked = pick_per_key(rows, [*RATE_KEY, "lsn"], ["counts", "kafka_ts", "kafka_partition", "kafka_offset"],
+                          ["counts", "op", "source_ts_ms", *BUSINESS]).where("counts")
+    in_order = Window.partitionBy(*RATE_KEY).orderBy("lsn")
+    image = F.when(F.col("op") != "d", F.struct(*BUSINESS))  # null once deleted
+    steps = picked.withColumn("image", image).withColumn("before", F.lag("image").over(in_order))
+    turns = steps.where(~F.col("image").eqNullSafe(F.col("before")))
+    ended = turns.select(*RATE_KEY, "image", F.col("lsn").alias("from_lsn"), F.lead("lsn").over(in_order).alias("to_lsn"),
+                         F.timestamp_millis("source_ts_ms").alias("valid_from"),
+                         F.timestamp_millis(F.lead("source_ts_ms").over(in_order)).alias("valid_to"))
+    return ended.where(F.col("image").isNotNull()).select(*RATE_KEY, "from_lsn", "to_lsn", "valid_from", "valid_to", "image.*")

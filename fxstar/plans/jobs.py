@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fxstar import schemas
 from fxstar.functions.calendar import trailing_cutoff
-from fxstar.operators import cdc, marts, star
+from fxstar.operators import cdc, marts, recovery, star
 from fxstar.operators.keys import max_key
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans.warehouse import Warehouse
@@ -285,6 +285,22 @@ def replicate_batch_job(wh: Warehouse, changes: DataFrame, run_ts: dt.datetime)
     return wh.read("stg_rates")
 
 
+def resync_staging_job(wh: Warehouse, run_ts: dt.datetime, read_lsn: int | None) -> DataFrame:
+    """Bring staging back in line with the raw table, as it was read at log position ``read_lsn``.
+
+    Only months whose digests differ are compared row by row, and only months
+    with a row to repair are written. Nothing is deleted from staging.
+    """
+    raw, stg = wh.read("raw_rates"), wh.read("stg_rates")
+    # One entry per calendar month at most.
+    months = [row[0] for row in recovery.differing_months(raw, stg).where("month_start is not null").collect()]
+    in_months = F.trunc("rate_date", "month").isin(months)
+    repairs = wh.stage("repairs", recovery.staging_repairs(raw.where(in_months), stg.where(in_months), read_lsn))
+    wh.upsert_months("stg_rates", repairs, lambda stored, rows: recovery.repair_staging(stored, rows, run_ts))
+    wh.drop_stages()
+    return wh.read("stg_rates")
+
+
 def daily_run_job(wh: Warehouse, as_of: dt.date, run_ts: dt.datetime,
                   threshold: Decimal = marts.DEFAULT_THRESHOLD) -> DataFrame:
     """The whole daily chain; returns one row per step with its count."""

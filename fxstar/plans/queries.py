@@ -20,9 +20,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstar.operators import cdc, marts, rates, reports, star
+from fxstar.operators import cdc, marts, rates, recovery, reports, star
 from fxstar.operators.checks import unique_key_check as unique_key_report
 from fxstar.plans import jobs
+from fxstar.plans.checked import CheckedWarehouse, checked_daily_run_job
 from fxstar.plans.warehouse import Warehouse
 from fxstar.session import work_root
 from fxstar.sources import changes as chg
@@ -414,6 +415,27 @@ def replication_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.replication_reconcile(_t(spark, folder, "raw_rates"), _t(spark, folder, "stg_rates"))
 
 
+def staging_resync(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None, read_lsn: int | None = None) -> DataFrame:
+    """Staging after repairing what differs from the raw table, by default read at the last passed change."""
+    run_ts = run_ts or midnight_after(stage_clock(spark, folder))
+    wh = warehouse(spark, folder)
+    if read_lsn is None:
+        # Aggregated with a condition: a filter would parse every record twice.
+        passed = chg.change_candidates(wh.read("rate_changes"))
+        read_lsn = passed.agg(F.max(F.when(F.col("passed"), F.col("lsn")))).first()[0]
+    return jobs.resync_staging_job(wh, run_ts, read_lsn)
+
+
+def resume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that staging lacks, and whether resuming from the recorded offsets applies them."""
+    candidates = warehouse(spark, folder).stage("changes", chg.change_candidates(_t(spark, folder, "rate_changes")))
+    return recovery.unapplied_changes(candidates, _t(spark, folder, "applied_ranges"), _t(spark, folder, "stg_rates"))
+
+
+def rate_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rate_version_history(chg.change_candidates(_t(spark, folder, "rate_changes")))
+
+
 # ---------------------------------------------------------------- counts and the daily chain
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,3 +462,11 @@ def warehouse_daily_run(spark: SparkSession, folder: str, as_of: dt.date | None
                         run_ts: dt.datetime | None = None) -> DataFrame:
     as_of = as_of or feed_clock(spark, folder)
     return jobs.daily_run_job(warehouse(spark, folder), as_of, run_ts or midnight_after(as_of))
+
+
+def checked_daily_run(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                      run_ts: dt.datetime | None = None) -> DataFrame:
+    """Which tables the daily chain published, and the broken keys that held others back."""
+    as_of = as_of or ods_clock(spark, folder)
+    wh = CheckedWarehouse(spark, new_folder(work_root(spark), "warehouse"), base=folder.rstrip("/"))
+    return checked_daily_run_job(wh, as_of, run_ts or midnight_after(as_of))

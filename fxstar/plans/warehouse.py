@@ -61,6 +61,10 @@ class Warehouse:
             if self.base is None or not path_exists(self.spark, f"{self.base}/{name}.parquet"):
                 return self.spark.createDataFrame([], schemas.TABLES[name])
             return read_table(self.spark, self.base, name)
+        return self.read_version(name, path)
+
+    def read_version(self, name: str, path: str) -> DataFrame:
+        """The version of table ``name`` in the folder ``path``, with its declared columns."""
         if name in schemas.TABLES:
             df = self.spark.read.schema(schemas.TABLES[name]).option("basePath", path).parquet(path)
             return conform(df, name)
@@ -76,6 +80,12 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               sort_within: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
+        self.write_version(name, df, partition_by, sort_within)
+        return self.read(name)
+
+    def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                      sort_within: list[str] | None = None) -> str:
+        """Write ``df`` as the next version of ``name``; its folder."""
         versions = self._versions(name)
         path = f"{self.root}/{name}/v={(versions[-1] + 1) if versions else 1}"
         data = conform(df, name) if name in schemas.TABLES and not partition_by else df
@@ -91,7 +101,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.read(name)
+        return path
 
     def read_partitioned(self, name: str, partition_col: str) -> DataFrame:
         """The newest version of ``name``, laid out by the integer ``partition_col``, with that column."""

@@ -40,6 +40,16 @@ RATE_CHANGES = T.StructType([
     T.StructField("msg_value", T.StringType()),
 ])
 
+# Offsets that the replication recorded as applied to staging, both ends included.
+APPLIED_RANGES = T.StructType([
+    T.StructField("range_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+    T.StructField("applied_at", T.TimestampType()),
+])
+
 STG_RATES = T.StructType([
     T.StructField("event_ts", T.TimestampType()),
     T.StructField("rate_date", T.DateType()),
@@ -166,6 +176,7 @@ TABLES: dict[str, T.StructType] = {
     "rate_docs": RATE_DOCS,
     "raw_rates": RAW_RATES,
     "rate_changes": RATE_CHANGES,
+    "applied_ranges": APPLIED_RANGES,
     "stg_rates": STG_RATES,
     "ods_rates": ODS_RATES,
     "dim_currency": DIM_CURRENCY,

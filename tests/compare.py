@@ -9,7 +9,7 @@ import duckdb
 
 UTC = dt.timezone.utc
 
-WAREHOUSE_TABLES = ["rate_docs", "raw_rates", "rate_changes", "stg_rates", "ods_rates", "dim_currency",
+WAREHOUSE_TABLES = ["rate_docs", "raw_rates", "rate_changes", "applied_ranges", "stg_rates", "ods_rates", "dim_currency",
                     "dim_date", "fact_rate", "rate_alerts", "top_rates"]
 
 
