@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,14 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 SCOPE = frozenset("table td th caption button object".split())
 
 # Elements, roles and words in class or id that mark what is not the article.
-FURNITURE = frozenset("head nav footer aside form button select fieldset dialog menu object canvas audio video".split())
+FURNITURE = frozenset("head nav footer aside button select fieldset dialog menu object canvas audio video".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alertdialog alert menu form".split())
 FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 consent cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
 notification pagination pager paywall popup promo promotion recommended related replies reply respond share sharing
 sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split())
+REMARKS = frozenset("comment comments discussion disqus replies reply respond".split())  # of readers: no article of the page in them
+MOST_LAYERS = 4  # of marked elements within each other that are looked at one by one
 DOUBT = 1 / 4  # what the points in an element with such a word count, if it holds most of the text
 
 KEPT_WHOLE = frozenset(("html", "body", "article", "main"))
@@ -53,12 +56,13 @@ class Element:
     is where the outermost element around opened that a word in class or id marks.
     """
 
-    __slots__ = ("chars", "children", "doubtful", "dropped", "inside", "linked", "marked", "parent", "score", "tag")
+    __slots__ = ("chars", "children", "doubtful", "dropped", "linked", "marked", "parent", "remarks", "inside", "score", "tag")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped, self.children = tag, parent, dropped, []
         self.score, self.chars, self.linked = 0.0, 0, 0
         self.doubtful, self.marked = False, None
+        self.remarks = parent is not None and parent.remarks
         self.inside = tag in ("article", "main") or parent is not None and parent.inside
 
 
@@ -74,43 +78,55 @@ def is_furniture(tag: str, attributes: str, inside: bool) -> bool:
                 or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", ""))
 
 
-def has_furniture_word(tag: str, attributes: str) -> bool:
+def furniture_words(tag: str, attributes: str) -> set[str]:
+    """The words in class or id that mark an element; a form is marked by itself, as whole pages lie in one."""
+    own = {"form"} if tag == "form" else set()
     if tag in KEPT_WHOLE or not attributes.strip():
-        return False
+        return own
     found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
     names = LAYOUT.sub(" ", (found.get("class", "") + " " + found.get("id", "")).lower())
-    return not FURNITURE_WORDS.isdisjoint(WORD.findall(names))
+    return own | FURNITURE_WORDS.intersection(WORD.findall(names))
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
-    """The root of the element tree of ``page``, and the elements kept, in order of opening.
+    """The root of the element tree of ``page``, and all elements in order of opening, dropped ones too.
 
     A word in class or id drops an element, unless it holds most of the text of a
-    page without an article element: then it is only doubtful.
+    page without an article element: then it is only doubtful. Below many such
+    layers within each other, all that are marked are.
     """
     spared: set[int] = set()
-    while True:
+    for _ in range(MOST_LAYERS):
         root, elements, sizes = parse_sparing(page, spared)
         most = max(sizes, key=sizes.get)
-        if most is None or 2 * sizes[most] <= sum(sizes.values()) or any(e.tag in ("article", "main") for e in elements):
+        if most is None or 2 * sizes[most] <= sum(sizes.values()) \
+                or any(e.tag in ("article", "main") and not e.dropped for e in elements):
             return root, elements
         spared.add(most)
+    return parse_sparing(page, range(len(page)))[:2]
 
 
-def parse_sparing(page: str, spared: set[int]) -> tuple[Element, list[Element], dict[int | None, int]]:
+def parse_sparing(page: str, spared: Container[int]) -> tuple[Element, list[Element], dict[int | None, int]]:
     """The element tree with the marked elements that open at ``spared``, and the text outside of links by ``marked``."""
     sizes: dict[int | None, int] = {None: 0}
     root = here = Element("body", None)
     elements, at, position = [root], 0, 0
+    path = [root]  # the open elements
+    depths = defaultdict(list)  # where on the path each tag is open
+    end_of_markup = page.rfind(">") + 1  # beyond it no tag can end
+
+    def innermost(tags: set[str] | frozenset[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
 
     def close(tags: set[str], barrier: set[str] | frozenset[str] = frozenset()) -> None:
         """Close the innermost open element of ``tags`` unless one of ``barrier`` lies further in."""
         nonlocal here
-        node = here
-        while node is not root and node.tag not in tags and node.tag not in barrier:
-            node = node.parent
-        if node is not root and node.tag in tags:
-            here = node.parent
+        depth = innermost(tags)
+        if depth > innermost(barrier):
+            for node in path[depth:]:
+                depths[node.tag].pop()
+            del path[depth:]
+            here = path[-1]
 
     def add(text: str) -> None:
         if not here.dropped:
@@ -118,7 +134,7 @@ def parse_sparing(page: str, spared: set[int]) -> tuple[Element, list[Element],
         if here.tag != "a" and (here.marked is not None or not here.dropped):
             sizes[here.marked] = sizes.get(here.marked, 0) + len(text.strip())
 
-    while match := MARKUP.search(page, position):
+    while match := MARKUP.search(page, position, end_of_markup):
         if match.start() > at:
             add(page[at:match.start()])
         at = position = match.end()
@@ -139,18 +155,22 @@ def parse_sparing(page: str, spared: set[int]) -> tuple[Element, list[Element],
         if tag in VOID:
             here.children.append(" ")
             continue
-        # An article counts even within a form or the like.
         furniture = is_furniture(tag, attributes, here.inside)
-        word = not furniture and has_furniture_word(tag, attributes)
-        doubtful = word and match.start() in spared
-        dropped = tag not in ("article", "main") and (here.dropped or furniture or word and not doubtful)
+        words = set() if furniture else furniture_words(tag, attributes)
+        doubtful = bool(words) and match.start() in spared
+        # An article counts even within a sidebar or the like, but not among readers' comments.
+        freed = tag in ("article", "main") and not here.remarks
+        dropped = not freed and (here.dropped or furniture or bool(words) and not doubtful)
         opened = Element(tag, here, dropped)
         opened.doubtful = doubtful
+        opened.remarks = here.remarks or dropped and not words.isdisjoint(REMARKS)
         if dropped and not furniture:
             opened.marked = here.marked if here.dropped else match.start()
         if not dropped:
             (root if here.dropped else here).children.append(opened)
-            elements.append(opened)
+        elements.append(opened)
+        depths[tag].append(len(path))
+        path.append(opened)
         here = opened
     if at < len(page):
         add(page[at:])
@@ -172,26 +192,22 @@ def own_text(node: Element) -> tuple[str, int]:
 
 def score(elements: list[Element]) -> Element | None:
     """Give every element its points; the best one."""
-    for node in elements:
-        if node.tag in INLINE:
-            continue
-        text, linked = own_text(node)
+    # Elements open after those around them: from the last to the first, each has all it gathers before it passes it on.
+    for node in reversed(elements):
+        text, linked = ("", 0) if node.dropped or node.tag in INLINE else own_text(node)
         size = len(text.strip())
-        if not size:
-            continue
-        up = node
-        while up is not None:
-            up.chars += size
-            up.linked += min(linked, size)
-            up = up.parent
+        node.chars += size
+        node.linked += min(linked, size)
         if node.tag in PARAGRAPHS and size >= 25:
-            points = 1 + text.count(",") + min(size / 100, 3)
-            up, share = (node if node.tag in ("div", "section", "article", "main", "body") else node.parent), 1.0
-            while up is not None:
-                share *= DOUBT if up.doubtful else 1
-                up.score += points * share
-                up, share = up.parent, share / 2
-    best = max(elements, key=discounted)
+            holder = node if node.tag in ("div", "section", "article", "main", "body") else node.parent
+            holder.score += 1 + text.count(",") + min(size / 100, 3)
+        if node.doubtful:
+            node.score *= DOUBT
+        if node.parent is not None:
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
+            node.parent.score += node.score / 2
+    best = max((node for node in elements if not node.dropped), key=discounted)
     return best if best.score else None
 
 
@@ -203,7 +219,8 @@ def kept_elements(root: Element, elements: list[Element]) -> list[Element]:
     """The best container and the siblings that belong to it; everything if no paragraph earns points."""
     best = score(elements)
     if best is None:
-        articles = [e for e in elements if e.tag == "article"] or [e for e in elements if e.tag == "main"]
+        kept = [e for e in elements if not e.dropped]
+        articles = [e for e in kept if e.tag == "article"] or [e for e in kept if e.tag == "main"]
         return articles[:1] or [root]
     around = best
     while around is not None and around.tag != "article":

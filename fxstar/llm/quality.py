@@ -34,7 +34,7 @@ RULES = {
 }
 STEPS = 50  # cutoffs to choose from, evenly spaced between 0 and 1
 MOST_STRATA = 10_000  # languages up to which the cutoffs are broadcast
-MOST_BROADCAST_ROWS = 200_000  # of one number each
+MOST_BROADCAST_ROWS = 200_000  # of two numbers and a language each
 
 # A rejected good document weighs as much as this many rejected bad ones.
 GOOD_WEIGHT = 10
@@ -143,16 +143,22 @@ def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stratum of its own. Without enough labels only the fixed rules reject.
     """
     rows = stored(measured(docs.select(F.col("doc_id").alias("key"), F.col("lang").alias("stratum"), "text"), F.col("text"))
-                  .select("key", "stratum", "measures.*"))
+                  .select("key", "stratum", F.xxhash64("text").alias("text_hash"), "measures.*"))
     limits = stored(cutoffs(with_labels(rows, labels)))
     return judged(rows, limits).withColumnRenamed("key", "doc_id").withColumnRenamed("stratum", "lang")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``, ``lang``) that no rule rejects, with all their columns."""
+    """``docs`` (``doc_id``, ``text``, ``lang``) that no rule rejects, with all their columns.
+
+    Rows are judged one by one: of those that share an id, or have none, only the bad ones go.
+    """
     verdicts = quality_of(docs, labels)
-    rejected = stored(verdicts.where("not kept").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(rejected, MOST_BROADCAST_ROWS), "doc_id", "left_anti")
+    rejected = stored(verdicts.where("not kept").select(
+        F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), F.col("text_hash").alias("_hash")).distinct())
+    same_row = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("lang").eqNullSafe(F.col("_lang"))
+                & (F.xxhash64("text") == F.col("_hash")))
+    return docs.join(broadcast_if_small(rejected, MOST_BROADCAST_ROWS), same_row, "left_anti")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

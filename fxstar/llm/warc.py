@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -26,8 +26,11 @@ from fxstar.session import work_root
 from fxstar.storage import new_folder
 
 LEAST_REVISIT_BYTES = 1000
-RECORDS_PER_ARCHIVE = 2000
+# Records in an archive by the size of their payloads, so that each archive holds about half a gigabyte at most.
+RECORDS_PER_ARCHIVE = {1 << 18: 2000, 1 << 24: 30, 1 << 31: 1}
 CAPTURES_PER_RANGE = 20_000
+MOST_RANGES = 10_000  # beyond, ranges grow instead
+KEYS_PER_RANGE = 20  # looked at to place the cuts between ranges
 MOST_BROADCAST_ROWS = 200_000  # of two numbers each
 
 ENTRY = ("url_key string, captured_at string, page_id bigint, record_type string, refers_to bigint, "
@@ -48,10 +51,10 @@ def url_key(url: str) -> str:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` of captures whose payload another one stores: the one with the largest id."""
-    long = pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("page_id", F.sha1("payload").alias("digest"))
+    """``(page_id, digest, refers_to)`` of captures whose payload another one stores: the one with the largest id."""
+    long = pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
     shared = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return long.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return long.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 HTTP_HEAD = r"""concat('HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ',
@@ -59,12 +62,12 @@ HTTP_HEAD = r"""concat('HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-
 
 RECORD = r"""concat(
     'WARC/1.1\r\nWARC-Type: ', if(refers_to is null, 'response', 'revisit'),
-    '\r\nWARC-Record-ID: <urn:page:', page_id, '>',
+    '\r\nWARC-Record-ID: <urn:page:', coalesce(cast(page_id as string), ''), '>',
     if(refers_to is null, '', concat('\r\nWARC-Refers-To: <urn:page:', refers_to,
         '>\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest')),
     '\r\nWARC-Target-URI: ', regexp_replace(coalesce(url, ''), '[\r\n]', ''),
-    '\r\nWARC-Date: ', captured_at,
-    '\r\nWARC-Payload-Digest: sha1:', sha1(payload),
+    '\r\nWARC-Date: ', coalesce(captured_at, ''),
+    '\r\nWARC-Payload-Digest: sha1:', digest,
     '\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: ',
     octet_length(http_head) + if(refers_to is null, octet_length(payload), 0), '\r\n\r\n',
     http_head, if(refers_to is null, payload, ''))"""
@@ -72,10 +75,16 @@ RECORD = r"""concat(
 
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write ``pages`` (``page_id, url, payload, captured_at``) as WARC files into the new ``folder``."""
+    pages = pages.withColumn("digest", F.sha1("payload"))
     known = broadcast_if_small(stored(revisits(pages)), MOST_BROADCAST_ROWS)
-    # A text file whose lines end like WARC records is a WARC file.
-    (pages.join(known, "page_id", "left").withColumn("http_head", F.expr(HTTP_HEAD)).select(F.expr(RECORD))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder))
+    records = pages.join(known, ["page_id", "digest"], "left").withColumn("http_head", F.expr(HTTP_HEAD))
+    least = 0
+    for most, number in RECORDS_PER_ARCHIVE.items():
+        sized = records.where((F.octet_length("payload") >= least) & (F.octet_length("payload") < most))
+        # A text file whose lines end like WARC records is a WARC file.
+        (sized.select(F.expr(RECORD)).write.mode("append").option("lineSep", "\r\n\r\n")
+         .option("maxRecordsPerFile", number).text(folder))
+        least = most
 
 
 def entries(archive: bytes) -> Iterator[dict]:
@@ -89,7 +98,7 @@ def entries(archive: bytes) -> Iterator[dict]:
         revisit = head["WARC-Type"] == "revisit"
         yield {
             "url_key": url_key(head["WARC-Target-URI"]), "captured_at": head["WARC-Date"],
-            "page_id": int(head["WARC-Record-ID"][len("<urn:page:"):-1]), "record_type": head["WARC-Type"],
+            "page_id": int(page) if (page := head["WARC-Record-ID"][len("<urn:page:"):-1]) else None, "record_type": head["WARC-Type"],
             "refers_to": int(head["WARC-Refers-To"][len("<urn:page:"):-1]) if revisit else None,
             "payload_bytes": int(archive[head_end:payload_start].rpartition(b"Content-Length: ")[2]),
             "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
@@ -99,7 +108,8 @@ def entries(archive: bytes) -> Iterator[dict]:
 
 
 def order(entry: dict) -> tuple:
-    return entry["url_key"], entry["captured_at"], entry["page_id"]
+    page = entry["page_id"]
+    return entry["url_key"], entry["captured_at"], page is not None, page or 0
 
 
 def merged(runs: Iterable[list[dict]]) -> Iterator[dict]:
@@ -143,17 +153,16 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     runs = stored(spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "content")
                   .mapInArrow(sorted_run, f"archive string, run array<struct<{ENTRY.replace(' ', ': ').replace(',:', ',')}>>"))
     total = runs.agg(F.coalesce(F.sum(F.size("run")), F.lit(0))).first()[0]
-    ranges = -(-total // CAPTURES_PER_RANGE)
-    # Where ranges begin only decides how even they are; about 50 keys each are looked at.
-    seen = sorted(tuple(r) for r in runs.select(F.explode("run").alias("e")).select("e.url_key", "e.captured_at", "e.page_id")
-                  .sample(min(1.0, 50 * ranges / max(total, 1)), seed=1).collect()) if ranges > 1 else []
+    ranges = min(-(-total // CAPTURES_PER_RANGE), MOST_RANGES)
+    # Where ranges begin only decides how even they are.
+    seen = sorted(order(r.asDict()) for r in runs.select(F.explode("run").alias("e")).select("e.url_key", "e.captured_at", "e.page_id")
+                  .sample(min(1.0, KEYS_PER_RANGE * ranges / max(total, 1)), seed=1).collect()) if ranges > 1 else []
     cuts = [seen[len(seen) * n // ranges] for n in range(1, ranges)] if seen else []
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, run in zip(batch.column("archive").to_pylist(), batch.column("run").to_pylist(), strict=True):
-                edges = [0, *(bisect_left(run, cut, key=order) for cut in cuts), len(run)]
-                parts = [(n, run[a:b]) for n, (a, b) in enumerate(pairwise(edges)) if b > a]
+                parts = [(n, list(part)) for n, part in groupby(run, key=lambda entry: bisect_right(cuts, order(entry)))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n for n, _ in parts], pa.int64()), pa.array([archive] * len(parts), pa.string()),
                      pa.array([part for _, part in parts], ARROW_RUN)], ["range_no", "archive", "run"])
@@ -175,8 +184,9 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 
     A null page has an empty payload, a null URL is empty. Of captures with equal
     payloads of at least 1000 bytes the one with the largest id is stored, the
-    others refer to it. Rows with the same id are captures of their own. Other
-    columns are ignored.
+    others refer to it. Rows with the same id are captures of their own. A row
+    without an id is always stored and comes first among equals; a missing time
+    is empty. Other columns are ignored.
     """
     write_archives(pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("payload"),
                                 F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at")), folder)
