@@ -172,6 +172,21 @@ MONTHLY_SUMS = T.StructType([
     T.StructField("sum_value", T.DecimalType(38, 4)),
 ])
 
+FIRST_CHANGES = T.StructType([
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("char_code", T.StringType()),
+    T.StructField("first_lsn", T.LongType()),
+])
+
+LIVE_ALERTS = T.StructType([
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("char_code", T.StringType()),
+    T.StructField("lsn", T.LongType()),
+    T.StructField("change_pct", T.DecimalType(38, 4)),
+    T.StructField("prev_value", DEC),
+    T.StructField("new_value", DEC),
+])
+
 TABLES: dict[str, T.StructType] = {
     "rate_docs": RATE_DOCS,
     "raw_rates": RAW_RATES,
@@ -190,6 +205,9 @@ TABLES: dict[str, T.StructType] = {
     "landed_changes": LANDED_CHANGES,
     "latest_values": LATEST_VALUES,
     "monthly_sums": MONTHLY_SUMS,
+    "value_versions": LATEST_VALUES,
+    "first_changes": FIRST_CHANGES,
+    "live_alerts": LIVE_ALERTS,
 }
 
 # Primary keys of the keyed tables.

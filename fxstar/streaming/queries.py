@@ -9,11 +9,13 @@ beside it. The given folder is only read.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxstar.operators.marts import DEFAULT_THRESHOLD
 from fxstar.plans.queries import midnight_after, stage_clock, warehouse
-from fxstar.streaming import jobs, ranking, star
+from fxstar.streaming import alerts, jobs, ranking, star
 
 
 def _checkpoint(wh, name: str) -> str:
@@ -45,6 +47,12 @@ def live_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.live_monthly_ranking(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "ranking"))
 
 
+def live_alerts(spark: SparkSession, folder: str, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
+    """Alerts that are not stored yet, raised by streaming every landed change."""
+    wh = warehouse(spark, folder)
+    return alerts.live_alerts(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "alerts"), threshold)
+
+
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """raw_rates after streaming every landed fetch into the warehouse."""
     wh = warehouse(spark, folder)
