@@ -10,12 +10,14 @@ import hashlib
 import os
 import random
 import re
+import struct
 import time
 
 import tiktoken
+import tokenizers
 from pyspark.sql import functions as F
 
-from fxstar.llm import bpe, html, quality, secrets, warc
+from fxstar.llm import bpe, html, packing, paragraphs, quality, repeated_strings, secrets, warc
 from test_corpus import docs, words
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -107,3 +109,61 @@ def test_broken_pages_take_time_in_proportion_to_their_length():
         begin = time.process_time()
         html.main_text(part * (1_000_000 // len(part)))
         assert time.process_time() - begin < 30  # in proportion to the square, it would be minutes or hours
+
+
+def without_seen_strings(texts):
+    """Per text: bytes, removed bytes, removed runs and the rest, by looking up every string of 100 bytes."""
+    seen, found = set(), {}
+    for n, text in enumerate(texts):
+        letters = (text or "").encode()
+        gone = [False] * len(letters)
+        for start in range(len(letters) - 99):
+            part = letters[start:start + 100]
+            if part in seen:
+                gone[start:start + 100] = [True] * 100
+            seen.add(part)
+        runs = sum(here and not before for before, here in zip([False, *gone], gone))
+        found[n] = (len(letters), sum(gone), runs, bytes(b for b, g in zip(letters, gone) if not g))
+    return found
+
+
+def test_repeated_strings_equal_a_lookup_of_every_string(spark):
+    draw = random.Random(9)
+    passages = [words(n, draw.randint(12, 60)) for n in range(100, 112)] + ["ab" * 90, "é日" * 40, "x" * 99, "y" * 100, " " * 130]
+    texts = ["".join(draw.choice([*passages, words(draw.randint(200, 9999), 5)]) for _ in range(draw.randint(0, 9))) for _ in range(80)]
+    texts += [None, "", "z" * 3000, "z" * 100, "z" * 99, texts[0], passages[0] + passages[1], passages[1] + passages[0]]
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+             for r in repeated_strings.without_repeated_strings(docs(spark, texts)).collect()}
+    assert found == without_seen_strings(texts)
+
+
+def test_packed_ids_are_those_of_the_public_library(spark):
+    library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    texts = [words(n, 7 * n) + ".\n" for n in range(60)] + [None, "", " ", "é日😀 it's", "x" * 9000, words(3, 4000)]
+    pieces = packing.pack(docs(spark, texts), bpe.vocabulary()).collect()
+    ids, sequences = {}, {}
+    for r in sorted(pieces, key=lambda r: (r["doc_id"], r["start"])):
+        known = ids.setdefault(r["doc_id"], [])
+        assert r["start"] == len(known)
+        known += struct.unpack(f"<{r['length']}I", r["ids"])
+    assert ids == {n: [*library.encode(text or "", add_special_tokens=False).ids, 0] for n, text in enumerate(texts)}
+    for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == sequences.get(r["sequence_id"], 0)
+        sequences[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(sequences.values()) <= 1024
+
+
+def test_most_paragraphs_with_changed_words_are_found_and_no_others(spark):
+    draw, first, changed, similar = random.Random(10), [], [], []
+    for n in range(300):
+        known = words(5000 + n, draw.randint(30, 120)).split()
+        new = list(known)
+        for _ in range(draw.randint(1, 4)):
+            new[draw.randrange(len(new))] = f"changed{draw.random()}"
+        sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (known, new)]
+        similar.append(len(sets[0] & sets[1]) >= 0.75 * len(sets[0] | sets[1]))
+        first.append(" ".join(known))
+        changed.append(" ".join(new))
+    found = {r["doc_id"] - len(first) for r in paragraphs.seen_before(docs(spark, first + changed)).collect()}
+    expected = {n for n, near in enumerate(similar) if near}
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 50
