@@ -21,6 +21,7 @@ from fxstar.functions.calendar import trailing_cutoff
 from fxstar.functions.exact import at_least_ratio, ratio_round
 from fxstar.operators.keys import assign_keys, max_key
 from fxstar.operators.star import facts_with_codes, star_join
+from fxstar.plans.warehouse import MONTH, month_of
 from fxstar.session import work_root
 
 DEFAULT_THRESHOLD = Decimal("0.05")
@@ -134,7 +135,7 @@ def refresh_top_mart(top_rates: DataFrame, fact: DataFrame, dim_date: DataFrame,
     return mart_replace(top_rates, fresh, trailing_cutoff(as_of, months_back))
 
 
-def previous_in_history(rows: DataFrame, by: str, order: str, value: str, out: str) -> DataFrame:
+def previous_in_history(rows: DataFrame, by: str | list[str], order: str, value: str, out: str) -> DataFrame:
     """``rows`` with ``out``: the ``value`` of the row of the same ``by`` with the next smaller ``order``.
 
     A group holds one row per calendar day at most, so the window needs no further split.
@@ -168,11 +169,15 @@ def jump_filter(prev: DataFrame, dim_date: DataFrame,
 
 def unstored_alerts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame, rate_alerts: DataFrame,
                     threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
+    """Rises in all history that are not stored yet, as ``not_stored`` gives them."""
+    return not_stored(jump_filter(previous_rate(fact, dim_currency), dim_date, threshold), rate_alerts)
+
+
+def not_stored(flagged: DataFrame, rate_alerts: DataFrame) -> DataFrame:
     """Rises that are not stored yet for their (rate_date, char_code).
 
     A change too large for ``decimal(12,4)`` is an error, so that the run fails before anything is written.
     """
-    flagged = jump_filter(previous_rate(fact, dim_currency), dim_date, threshold)
     fresh = flagged.join(rate_alerts.select("rate_date", "char_code").distinct(),
                          ["rate_date", "char_code"], "left_anti")
     fits = F.abs(F.col("change_pct")) < F.lit(Decimal("100000000"))
@@ -181,6 +186,29 @@ def unstored_alerts(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFram
     return fresh.withColumn("change_pct", pct)
 
 
+def month_edges(fact: DataFrame) -> DataFrame:
+    """Each currency's first and last stored rate in every month of ``fact``: all that other months need of it."""
+    day, rate = F.col("rate_date_key"), F.col("rate_value")
+    return fact.groupBy("currency_key", month_of("rate_date_key").alias(MONTH)).agg(
+        F.min(day).alias("first_date_key"), F.min_by(rate, day).alias("first_rate"),
+        F.max(day).alias("last_date_key"), F.max_by(rate, day).alias("last_rate"))
+
+
+def previous_rate_in_months(fact: DataFrame, edges: DataFrame, months: list[int], dim_currency: DataFrame) -> DataFrame:
+    """The rows of ``previous_rate`` that ``months`` have a part in, as the rate or as its previous one.
+
+    ``fact`` holds the rows of these months only, and ``edges`` the month edges of all history.
+    """
+    inside = previous_in_history(fact.withColumn(MONTH, month_of("rate_date_key")), ["currency_key", MONTH],
+                                 "rate_date_key", "rate_value", "prev_rate").where("prev_rate is not null")
+    across = previous_in_history(previous_in_history(edges, "currency_key", MONTH, "last_rate", "prev_rate"),
+                                 "currency_key", MONTH, MONTH, "prev_month")
+    across = across.where(F.col(MONTH).isin(months) | F.col("prev_month").isin(months)).select(
+        F.col("first_date_key").alias("rate_date_key"), "currency_key", F.col("first_rate").alias("rate_value"), "prev_rate")
+    rows = inside.select(*across.columns).unionByName(across)
+    return facts_with_codes(rows, dim_currency).select("rate_date_key", "char_code", "rate_value", "prev_rate")
+
+
 def numbered_alerts(fresh: DataFrame, rate_alerts: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """``fresh`` as rows of the alert table, with new ids. It is read twice."""
     keyed = assign_keys(fresh, ["rate_date", "char_code"], "alert_id",

@@ -22,7 +22,7 @@ from fxstar.functions.calendar import trailing_cutoff
 from fxstar.operators import cdc, marts, recovery, star
 from fxstar.operators.keys import max_key
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
-from fxstar.plans.warehouse import Warehouse
+from fxstar.plans.warehouse import MONTH, Warehouse
 from fxstar.sources import feed
 from fxstar.storage import new_folder
 
@@ -266,10 +266,41 @@ def mart_backfill_job(wh: Warehouse, first: dt.date, last: dt.date, k: int = 5)
 def detect_alerts_job(wh: Warehouse, run_ts: dt.datetime,
                       threshold: Decimal = marts.DEFAULT_THRESHOLD) -> dict:
     """Append this run's new alerts; return them and the stored total."""
+    return append_alerts(wh, marts.unstored_alerts(wh.read("fact_rate"), wh.read("dim_date"), wh.read("dim_currency"),
+                                                   wh.read("rate_alerts"), threshold), run_ts)
+
+
+def detect_alerts_in_months(wh: Warehouse, months: list[int], run_ts: dt.datetime,
+                            threshold: Decimal = marts.DEFAULT_THRESHOLD) -> dict:
+    """``detect_alerts_job`` for a fact of which only ``months`` changed since the last call.
+
+    Of other months it reads their edges alone, one short row per currency. The
+    first call stores the edges of all months and looks through them all.
+    """
+    def look(fact: DataFrame, edges: DataFrame) -> dict:
+        previous = marts.previous_rate_in_months(fact, edges, months, wh.read("dim_currency"))
+        rises = marts.jump_filter(previous, wh.read("dim_date"), threshold)
+        return append_alerts(wh, marts.not_stored(rises, wh.read("rate_alerts")), run_ts)
+
+    wh.lay_out_by_month("fact_rate", "rate_date_key")
+    if wh.location("month_edges") is None:
+        fact = wh.read("fact_rate")
+        months = wh.touched_months(fact, "rate_date_key")
+        edges = wh.stage("month_edges", marts.month_edges(fact))
+        found = look(fact, edges)
+        # Stored last: a run that stops before this looks through all months again.
+        wh.write("month_edges", edges, partition_by=[MONTH])
+        return found
+    fact = wh.read_months("fact_rate", months)
+    wh.replace_partitions("month_edges", marts.month_edges(fact), MONTH)
+    return look(fact, wh.read_partitioned("month_edges", MONTH))
+
+
+def append_alerts(wh: Warehouse, fresh: DataFrame, run_ts: dt.datetime) -> dict:
+    """Number and append ``fresh`` alerts; return them and the stored total."""
     stored = wh.read("rate_alerts")
     # Numbering reads its input twice, so the few new alerts are written first.
-    found = wh.stage("found_alerts", marts.unstored_alerts(
-        wh.read("fact_rate"), wh.read("dim_date"), wh.read("dim_currency"), stored, threshold))
+    found = wh.stage("found_alerts", fresh)
     added = wh.stage("new_alerts", marts.numbered_alerts(found, stored, run_ts))
     alerts = wh.append("rate_alerts", added)
     return {"new_alerts": added, "rate_alerts": alerts, "alerts_total": alerts.count()}

@@ -187,6 +187,14 @@ LIVE_ALERTS = T.StructType([
     T.StructField("new_value", DEC),
 ])
 
+MONTH_EDGES = T.StructType([
+    T.StructField("currency_key", T.LongType()),
+    T.StructField("first_date_key", T.IntegerType()),
+    T.StructField("first_rate", DEC),
+    T.StructField("last_date_key", T.IntegerType()),
+    T.StructField("last_rate", DEC),
+])
+
 TABLES: dict[str, T.StructType] = {
     "rate_docs": RATE_DOCS,
     "raw_rates": RAW_RATES,
@@ -208,6 +216,7 @@ TABLES: dict[str, T.StructType] = {
     "value_versions": LATEST_VALUES,
     "first_changes": FIRST_CHANGES,
     "live_alerts": LIVE_ALERTS,
+    "month_edges": MONTH_EDGES,
 }
 
 # Primary keys of the keyed tables.

@@ -41,6 +41,13 @@ def continuous_star_load(spark: SparkSession, folder: str, run_ts: dt.datetime |
                                      run_ts or midnight_after(stage_clock(spark, folder)))
 
 
+def continuous_alerts(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The alert table after streaming every landed change into the star schema, with alerts looked for in changed months."""
+    wh = warehouse(spark, folder)
+    return star.continuous_alerts(spark, f"{folder}/rate_changes.parquet", wh, _checkpoint(wh, "star-alerts"),
+                                  run_ts or midnight_after(stage_clock(spark, folder)))
+
+
 def live_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly averages and ranks after streaming every landed change into the stored sums."""
     wh = warehouse(spark, folder)

@@ -11,12 +11,14 @@ restart, finds staging up to date, and still carries its rows through the rest.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstar import schemas
 from fxstar.operators import cdc, star
+from fxstar.operators.marts import DEFAULT_THRESHOLD
 from fxstar.operators.upsert import keyed_upsert, pick_per_key
 from fxstar.plans import jobs as batch_jobs
 from fxstar.plans.warehouse import Warehouse
@@ -57,8 +59,11 @@ def start_star(wh: Warehouse, run_ts: dt.datetime) -> None:
         "char_code", "rate_date", *star.CURRENCY_ATTRS))
 
 
-def star_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Apply one micro-batch of change records to staging, the operational store and the star schema."""
+def star_batch(wh: Warehouse, batch: DataFrame, threshold: Decimal | None = None) -> None:
+    """Apply one micro-batch of change records to staging, the operational store and the star schema.
+
+    With a ``threshold``, rises of that much in the months that the batch changed are stored as alerts.
+    """
     latest = wh.stage("star_latest", cdc.latest_images(change_candidates(batch), extra=("kafka_ts",)))
     run_ts = latest.agg(F.max("kafka_ts")).first()[0]
     if run_ts is None:
@@ -69,7 +74,9 @@ def star_batch(wh: Warehouse, batch: DataFrame) -> None:
     wh.upsert_months("ods_rates", rows, lambda ods, changed: batch_jobs.refresh_ods(ods, changed, run_ts))
     load_dimensions(wh, rows, run_ts.date())
     facts = wh.stage("star_facts", star.surrogate_lookup(rows, wh.read("dim_date"), wh.read("dim_currency")))
-    wh.upsert_months("fact_rate", facts, lambda fact, changed: star.write_facts(fact, changed, run_ts), date_col="rate_date_key")
+    changed = wh.upsert_months("fact_rate", facts, lambda fact, new: star.write_facts(fact, new, run_ts), date_col="rate_date_key")
+    if threshold is not None:
+        batch_jobs.detect_alerts_in_months(wh, changed, run_ts, threshold)
     wh.drop_stages()
 
 
@@ -85,3 +92,13 @@ def continuous_star_load(spark: SparkSession, source: str | DataFrame, wh: Wareh
     stream = as_stream(spark, source, schemas.RATE_CHANGES, max_files_per_trigger)
     run_until_caught_up(stream, lambda batch, _: star_batch(wh, batch), checkpoint, trigger)
     return batch_jobs.star_output(wh.read("fact_rate"), wh.read("dim_currency"))
+
+
+def continuous_alerts(spark: SparkSession, source: str | DataFrame, wh: Warehouse, checkpoint: str, run_ts: dt.datetime,
+                      threshold: Decimal = DEFAULT_THRESHOLD, max_files_per_trigger: int | None = None,
+                      trigger: dict | None = None) -> DataFrame:
+    """Carry the change topic into the star schema and store alerts on the way; return the whole alert table."""
+    start_star(wh, run_ts)
+    stream = as_stream(spark, source, schemas.RATE_CHANGES, max_files_per_trigger)
+    run_until_caught_up(stream, lambda batch, _: star_batch(wh, batch, threshold), checkpoint, trigger)
+    return wh.read("rate_alerts")
