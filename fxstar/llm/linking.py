@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstar.llm.prefixes import common_shingles, frequent_shingles, prefix_keys
@@ -43,15 +43,19 @@ class Corpus(NamedTuple):
         return 1 - self.percent / 100
 
 
+def stacked(sketches: pa.Array) -> np.ndarray:
+    return np.stack([sketch_counts(x) for x in sketches.to_pylist()])
+
+
 def possible(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """The ``pairs`` (``pivot``, ``id``) that the sketches do not prove to be dissimilar."""
     radius = corpus.radius
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [float(least_distances(sketch_counts(a), sketch_counts(b))) <= radius + 1e-9 for a, b in zip(
-                batch.column("pivot_sketch").to_pylist(), batch.column("sketch").to_pylist(), strict=True)]
-            yield batch.select(["pivot", "id"]).filter(pa.array(near, pa.bool_()))
+            if batch.num_rows:
+                around, own = (stacked(batch.column(c)) for c in ("pivot_sketch", "sketch"))
+                yield batch.select(["pivot", "id"]).filter(pa.array(least_distances(around, own) <= radius + 1e-9))
 
     wanted = broadcast_if_small(stored(pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()), MOST_BROADCAST_ROWS)
     own = stored(corpus.sketched.select("id", "sketch").join(wanted, "id", "left_semi"))
@@ -61,7 +65,12 @@ def possible(pairs: DataFrame, corpus: Corpus) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """The links (``a``, ``b``) among ``pairs`` (``pivot``, ``id``): those whose whole texts are similar."""
-    return as_links(distances(compact(possible(compact(pairs), corpus)), corpus.texts, corpus.percent, corpus.size))
+    return confirmed(possible(compact(pairs), corpus), corpus)
+
+
+def confirmed(pairs: DataFrame, corpus: Corpus) -> DataFrame:
+    """The links (``a``, ``b``) among ``pairs`` that the sketches have left open."""
+    return as_links(distances(compact(pairs), corpus.texts, corpus.percent, corpus.size))
 
 
 def merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -86,9 +95,11 @@ def still_open(keys: DataFrame, groups: DataFrame) -> DataFrame:
     held = groups.select(F.col("id").alias("of"), "component")
     named = (keys.join(broadcast_if_small(held, MOST_BROADCAST_ROWS), F.col("id") == F.col("of"), "left")
              .select("key", "id", "leads", F.coalesce("component", "id").alias("component")))
-    several = stored(named.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
-                                                    F.max("leads").alias("led")).where("led and lowest < highest").select("key"))
-    return compact(named.join(broadcast_if_small(several, MOST_BROADCAST_ROWS), "key"))
+    # Most keys have one text. A window finds them in the one shuffle that also brings the others together.
+    whole = Window.partitionBy("key")
+    several = named.select("*", F.min("component").over(whole).alias("lowest"), F.max("component").over(whole).alias("highest"),
+                           F.max("leads").over(whole).alias("led")).where("led and lowest < highest")
+    return compact(several.select("key", "id", "leads", "component"))
 
 
 def around_pivots(rows: DataFrame, turn: int) -> DataFrame:
@@ -102,34 +113,66 @@ def around_pivots(rows: DataFrame, turn: int) -> DataFrame:
             .select(F.col("pivot.id").alias("pivot"), "id").distinct())
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups with the number of each row's group, from batches in which rows equal in ``by`` follow one another."""
+    held: list[pa.RecordBatch] = []
+
+    def numbered() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        columns = [table.column(c).to_numpy() for c in by]
+        return table, np.concatenate([[0], np.cumsum(np.any([c[1:] != c[:-1] for c in columns], axis=0))])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            table, group = numbered()
+            last = int(np.searchsorted(group, group[-1]))
+            if last:
+                yield table.slice(0, last), group[:last]
+            held = table.slice(last).to_batches()
+    if held:
+        yield numbered()
+
+
+def near_in_groups(group: np.ndarray, linked: np.ndarray, leads: np.ndarray, counts: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of two rows each that share a ``group`` but not a component, one of which leads, and whose sketches may be similar."""
+    sizes = counts.sum(axis=1)
+    order = np.lexsort((sizes, group))
+    group, linked, leads, counts, sizes = (x[order] for x in (group, linked, leads, counts, sizes))
+    # Similar sets differ little in size: in the order of sizes a row's partners follow it without a gap.
+    most, first, found = sizes / (1 - radius) + 1e-6, np.arange(len(group)), [np.zeros((2, 0), dtype=np.int64)]
+    for step in count(1):
+        first = first[first + step < len(group)]
+        first = first[(group[first] == group[first + step]) & (sizes[first + step] <= most[first])]
+        if not len(first):
+            break
+        one = first[(linked[first] != linked[first + step]) & (leads[first] | leads[first + step])]
+        one = one[least_distances(counts[one], counts[one + step]) <= radius + 1e-9]
+        found.append(np.stack([order[one], order[one + step]]))
+    one, two = np.concatenate(found, axis=1)
+    return one, two
+
+
 def apart(rows: DataFrame, corpus: Corpus) -> DataFrame:
     """Pairs (``pivot``, ``id``) of one key but different components that the sketches do not tell apart, one of which leads.
 
     A key with more than ``MOST_MEMBERS`` texts is dealt to blocks, and every two blocks meet in a task.
     """
-    radius = corpus.radius
+    radius, met_by = corpus.radius, ["key", "one", "two"]
 
-    def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        counts = np.stack([sketch_counts(x) for x in table.column("sketch").to_pylist()])
-        order = np.argsort(counts.sum(axis=1), kind="stable")
-        ids, counts, linked = ids[order], counts[order], table.column("component").to_numpy()[order]
-        leads = table.column("leads").to_numpy()[order]
-        sizes, found = counts.sum(axis=1), []
-        # Similar sets differ little in size: a window of the sorted sizes holds all partners.
-        ends = np.searchsorted(sizes, sizes / (1 - radius) + 1e-6, side="right")
-        for n, end in enumerate(ends.tolist()):
-            others = np.flatnonzero((linked[n + 1:end] != linked[n]) & (leads[n] | leads[n + 1:end])) + n + 1
-            likely = others[least_distances(counts[n], counts[others]) <= radius + 1e-9]
-            found += [(min(ids[n], ids[m]), max(ids[n], ids[m])) for m in likely]
-        return pa.table({"pivot": pa.array([a for a, _ in found], pa.int64()), "id": pa.array([b for _, b in found], pa.int64())})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, group in whole_groups(batches, met_by):
+            ids, linked, leads = (table.column(c).to_numpy() for c in ("id", "component", "leads"))
+            one, two = near_in_groups(group, linked, leads, stacked(table.column("sketch")), radius)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[one], ids[two])), pa.array(np.maximum(ids[one], ids[two]))],
+                                             ["pivot", "id"])
 
     sized = members_of(rows).withColumn("blocks", F.ceil(F.col("members") / MOST_MEMBERS)).select("key", "blocks")
     met = (rows.join(sized, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .select("key", "id", "leads", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
-    return (met.join(corpus.sketched.select("id", "sketch"), "id").groupBy("key", "one", "two")
-            .applyInArrow(compare, "pivot long, id long").where("pivot < id").distinct())
+    return (met.join(corpus.sketched.select("id", "sketch"), "id").repartition(*met_by).sortWithinPartitions(*met_by)
+            .mapInArrow(compare, "pivot long, id long").where("pivot < id").distinct())
 
 
 def members_of(rows: DataFrame) -> DataFrame:
@@ -164,9 +207,12 @@ def linked_groups(keys: DataFrame, corpus: Corpus, groups: DataFrame, least: int
     many = stored(rows.join(chosen.where(f"members > {MOST_MEMBERS}").select("key"), "key", "left_semi"))
     left = many.count()
     if not left or least and left > LEAST_PROGRESS * least:
-        return merged(groups, similar_pairs(apart(rows, corpus), corpus))
+        return merged(groups, confirmed(apart(rows, corpus), corpus))
     # What so many unlike texts share is common among them, and goes last when they get keys anew.
-    groups = merged(groups, similar_pairs(apart(few, corpus), corpus))
+    groups = merged(groups, confirmed(apart(few, corpus), corpus))
     own = corpus.texts.join(broadcast_if_small(stored(many.select("id").distinct()), MOST_BROADCAST_ROWS), "id", "left_semi")
     fresh = prefix_keys(own, common_shingles(stored(frequent_shingles(own, corpus.size))), corpus.percent, corpus.size)
-    return linked_groups(written(fresh.drop("early"), "prefix-keys").rows, corpus, groups, left)
+    anew = written(fresh.drop("early"), "prefix-keys")
+    groups = linked_groups(anew.rows, corpus, groups, left)
+    anew.drop()
+    return groups

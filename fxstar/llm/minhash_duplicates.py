@@ -73,8 +73,9 @@ def duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int
     # Equal sets are linked at once, and one of them meets the others.
     copies, folded = equal_sets(sets)
     single = sets.join(folded, "id", "left_anti")
-    groups = linked_groups(written(table_keys(single), "minhash-keys").rows, Corpus(texts.where("id is not null"), sets, percent, size),
-                           merged(None, copies))
+    keys = written(table_keys(single), "minhash-keys")
+    groups = linked_groups(keys.rows, Corpus(texts.where("id is not null"), sets, percent, size), merged(None, copies))
+    keys.drop()
     found = hashed.select("id", "n_shingles").join(groups, "id", "left")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstar.llm.shingles import SIMILAR_PERCENT, SIZE, distance, shingle_set, similar
-from fxstar.llm.tables import broadcast_if_small, compact, stored
+from fxstar.llm.tables import ONE_TASK_ROWS, broadcast_if_small, compact, stored
 
 MOST_BROADCAST_ROWS = 200_000  # of one number each
 
@@ -129,14 +129,33 @@ def similar_links(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PER
     return as_links(measured).unionByName(within)
 
 
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, component)`` for the ends of all edges (``u``, ``v``) in ``batches``."""
+    above: dict[int, int] = {}
+
+    def top(n: int) -> int:
+        above.setdefault(n, n)
+        while above[n] != n:
+            above[n] = n = above[above[n]]
+        return n
+
+    for batch in batches:
+        for u, v in zip(batch.column("u").to_pylist(), batch.column("v").to_pylist(), strict=True):
+            one, two = top(u), top(v)
+            above[max(one, two)] = min(one, two)
+    yield pa.RecordBatch.from_arrays([pa.array([*above], pa.int64()), pa.array([top(n) for n in [*above]], pa.int64())], ["id", "component"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links`` (``a``, ``b``): the smallest id that it reaches.
 
-    Each step hangs the larger neighbours of every id on its smallest one, then
+    Up to ``ONE_TASK_ROWS`` edges are joined in one task. With more, each step hangs the larger neighbours of every id on its smallest one, then
     the smaller ones, until nothing changes; that takes about as many steps as
     the longest chain has binary digits.
     """
-    edges = compact(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
+    if edges.count() <= ONE_TASK_ROWS:
+        return edges.coalesce(1).mapInArrow(joined, "id long, component long")
     before = None
     # Both ends of each edge in one row keep a small graph in the one partition that it is stored in.
     ends = F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")

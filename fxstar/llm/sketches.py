@@ -27,9 +27,9 @@ def sketch_counts(data: bytes) -> np.ndarray:
 
 
 def least_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Lower bounds of the Jaccard distance between one sketch and each row of ``others``."""
+    """Lower bounds of the Jaccard distance between each row of ``others`` and one sketch, or the one in the same row of ``sketch``."""
     shared = np.minimum(sketch, others).sum(axis=-1)
-    union = sketch.sum() + others.sum(axis=-1) - shared
+    union = sketch.sum(axis=-1) + others.sum(axis=-1) - shared
     return 1 - shared / np.maximum(union, 1)
 
 
