@@ -122,10 +122,7 @@ def replicate_batch(wh: Warehouse, batch: DataFrame) -> None:
     when staging holds an older one; a newly inserted key takes the landing
     time of that change as ``event_ts``.
     """
-    latest = cdc.latest_images(change_candidates(batch), extra=("kafka_ts",))
-    staged = wh.stage("stream_latest", latest)
-    wh.upsert_months("stg_rates", staged,
-                     lambda current, rows: cdc.apply_to_staging(current, rows, event_ts_col="kafka_ts"))
+    wh.change_staging(cdc.latest_images(change_candidates(batch), extra=("kafka_ts",)))
     wh.drop_stages()
 
 
@@ -135,6 +132,8 @@ def replicate_changes(spark: SparkSession, source: str | DataFrame, wh: Warehous
     wh.lay_out_by_month("stg_rates")
     stream = as_stream(spark, source, schemas.RATE_CHANGES, max_files_per_trigger)
     run_until_caught_up(stream, lambda batch, _: replicate_batch(wh, batch), checkpoint, trigger)
+    wh.apply_waiting()
+    wh.drop_stages()
     return wh.read("stg_rates")
 
 

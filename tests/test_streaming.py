@@ -50,6 +50,24 @@ def test_replication_survives_restarts_and_redelivery(spark, scratch):
     assert {r["char_code"]: r["value"] for r in streamed.collect()}["C0"] == 9
 
 
+def test_small_batches_do_not_rewrite_staging(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stored = records(spark, [envelope("c", 10, code=f"C{i}", value=1.0) for i in range(5000)])
+    _land(stored, f"{scratch}/landing")
+    jobs.replicate_changes(spark, f"{scratch}/landing", wh, f"{scratch}/ck")
+    files = sorted(Path(f"{wh.location('stg_rates')}").rglob("*.parquet"))
+    steps = [("C1", 12, 2.0), ("C1", 11, 3.0), ("new", 5, 4.0), ("new", 7, 5.0), ("C2", 9, 6.0)]
+    for code, lsn, value in steps:
+        jobs.replicate_batch(wh, records(spark, [envelope("u", lsn, code=code, value=value)]))
+    # Readers see every batch at once, though the stored months are still the same files.
+    assert sorted(Path(f"{wh.location('stg_rates')}").rglob("*.parquet")) == files
+    waiting = {r["char_code"]: (r["value"], r["source_lsn"]) for r in wh.read("stg_rates").collect()}
+    assert len(waiting) == 5001 and [waiting[c] for c in ("C1", "new", "C2")] == [(2, 12), (5, 7), (1, 10)]
+    before = _business(wh.read("stg_rates"))
+    wh.apply_waiting()
+    assert not wh.waiting_batches() and _business(wh.read("stg_rates")) == before
+
+
 def test_landing_keeps_each_record_once(spark, scratch):
     values = [envelope("c", i, code=f"K{i}") for i in range(6)] + [None]
     recs = records(spark, values)
