@@ -80,7 +80,8 @@ def first_rises(pairs: DataFrame, versions: DataFrame, threshold: Decimal) -> Da
     """The first time that each rate stood ``threshold`` above its neighbour of that time."""
     sides = pairs.withColumn("day", F.explode(F.array("rate_date", "prev_date")))
     known = versions.select("char_code", F.col("rate_date").alias("day"), "lsn", "value")
-    steps = sides.join(known, ["char_code", "day"]).where("until_lsn is null or lsn < until_lsn")
+    # Dates and codes take so little room in files that Spark would take many millions of pairs for a table to broadcast.
+    steps = sides.hint("merge").join(known, ["char_code", "day"]).where("until_lsn is null or lsn < until_lsn")
     # The range takes in all changes with one log position, which take effect together.
     so_far = (Window.partitionBy("char_code", "rate_date", "prev_date").orderBy("lsn")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -100,9 +101,9 @@ def replace_alerts(stored: DataFrame, judged: DataFrame) -> DataFrame:
     A stored alert that a late change proves wrong stays as a row with a null ``lsn``, so that no month is
     left without rows: months are replaced by their new rows, and one without any would keep its old ones.
     """
-    had = stored.select(*RATE_KEY, F.lit(True).alias("had_alert"))
-    kept = judged.join(had, RATE_KEY, "left").where("lsn is not null or had_alert")
-    return stored.join(judged.select(*RATE_KEY), RATE_KEY, "left_anti").unionByName(kept.select(*stored.columns))
+    columns = {c: c for c in stored.columns if c not in RATE_KEY}
+    replaced = keyed_upsert(stored.withColumn("had_alert", F.lit(True)), judged, RATE_KEY, update=columns, insert=columns)
+    return replaced.where("lsn is not null or had_alert").select(*stored.columns)
 
 
 def raised(wh: Warehouse) -> DataFrame:

@@ -79,3 +79,13 @@ def test_no_changes_no_alerts(spark, scratch):
     wh = Warehouse(spark, scratch)
     alerts.alert_batch(wh, table(spark, "rate_changes", []))
     assert stored(wh) == []
+
+
+def test_tables_that_grow_with_the_rates_are_never_broadcast(spark):
+    pairs = spark.createDataFrame([("AAA", day("2024-01-02"), day("2024-01-01"), None)], alerts.NEIGHBOURS)
+    versions = table(spark, "value_versions", [])
+    rises = alerts.first_rises(pairs, versions, D("0.05"))
+    stored, judged = table(spark, "live_alerts", []), table(spark, "live_alerts", [])
+    replaced = alerts.replace_alerts(stored, judged)
+    for found in (rises, replaced):
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
