@@ -127,3 +127,15 @@ def test_a_job_takes_any_stream_and_a_replayed_batch_quarantines_once(spark, scr
     _land(recs, f"{scratch}/landing")
     stream = jobs.read_landed(spark, f"{scratch}/landing", recs.schema)
     assert jobs.land_changes(spark, stream, wh, f"{scratch}/ck").collect() == recs.collect()
+
+
+def test_a_first_batch_run_writes_staging_once(spark, scratch, monkeypatch):
+    wh, staged = Warehouse(spark, f"{scratch}/wh"), []
+    whole = Warehouse.stage
+    monkeypatch.setattr(Warehouse, "stage", lambda self, name, df: staged.append(name) or whole(self, name, df))
+    changes = records(spark, [envelope("c", 10 + i, code=f"C{i % 3}", value=float(i)) for i in range(7)])
+    now = ts("2025-02-01T00:00:00")
+    expected = _business(cdc.staging_upsert(table(spark, "stg_rates", []), changes, now))
+    assert _business(batch_jobs.replicate_batch_job(wh, changes, now)) == expected
+    assert not staged and wh.is_partitioned("stg_rates")
+    assert _business(batch_jobs.replicate_batch_job(wh, changes, now)) == expected
