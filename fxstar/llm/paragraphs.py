@@ -29,17 +29,19 @@ from fxstar.llm.tables import blocks, broadcast_if_small, may_be_member, member_
 LEAST_WORDS = 8
 BANDS, ROWS = 5, 2
 TEXT_BYTES = 4 << 20
+SPLIT_BYTES = 1 << 20  # the arrays made for a split take many times as much
 
 CLOSING = np.zeros(256, dtype=bool)
 CLOSING[list(b".!?")] = True
 
 
 class Paragraphs(NamedTuple):
-    """Paragraphs of one text, then the passages in them: where they start and stop in its bytes, a hash, and MinHash band keys.
+    """Paragraphs of some texts, then the passages in them: the text's number, start and stop in its bytes, a hash, and MinHash band keys.
 
     ``lines`` has the start of the paragraph around each, -1 for passages of shorter lines.
     """
 
+    texts: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
     hashes: np.ndarray
@@ -48,29 +50,23 @@ class Paragraphs(NamedTuple):
     whole: np.ndarray
 
 
-def paragraphs(text: str | None, with_bands: bool = False) -> Paragraphs:
-    """The paragraphs and passages with ``LEAST_WORDS`` words or more; the letters A-Z count as lower-case."""
-    none = np.zeros(0, dtype=np.int64)
-    letters, begin, end = word_bounds((text or "").encode().lower())
-    if len(begin) < LEAST_WORDS:
-        return Paragraphs(none, none, none.view(np.uint64), np.zeros((0, BANDS), dtype=np.uint64), none, none.astype(bool))
-    breaks = np.concatenate([[0], np.cumsum(letters == 0x0A)])
-    line_ends = np.append(breaks[begin[1:]] > breaks[end[:-1]], True)
-    stops = np.flatnonzero(line_ends) + 1
-    starts = np.append(0, stops[:-1])
-    long = stops - starts >= LEAST_WORDS
-    starts, stops = starts[long], stops[long]
-    sentences = np.flatnonzero(CLOSING[letters[end - 1]] | line_ends) + 1
-    # No passage reaches beyond the paragraph that it starts in.
-    cuts = np.unique(np.concatenate([sentences[np.diff(sentences, prepend=0) >= LEAST_WORDS], starts, stops, [0, len(begin)]]))
-    first, stop = cuts[:-1], cuts[1:]
-    long = stop - first >= LEAST_WORDS
-    first, stop = first[long], stop[long]
+def paragraphs(texts: list[bytes], with_bands: bool = False) -> Paragraphs:
+    """The paragraphs and passages with ``LEAST_WORDS`` words or more; the letters A-Z count as lower-case.
+
+    All texts are split at once, as lines of one long text, since most are too short to be worth a pass of their own.
+    """
+    letters, begin, end = word_bounds(b"\n".join(texts).lower())
+    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+    breaks = np.searchsorted(begin, np.flatnonzero(letters == 0x0A))
+    lines = np.unique(np.concatenate([[0], breaks, [len(begin)]]))
+    sentences = np.union1d(np.flatnonzero(CLOSING[letters[end - 1]]) + 1, lines[1:])
+    starts, stops = long_stretches(lines)
+    # No passage reaches beyond the text, or the paragraph, that it starts in.
+    first, stop = long_stretches(np.unique(np.concatenate([
+        sentences[np.diff(sentences, prepend=0) >= LEAST_WORDS], starts, stops, np.searchsorted(begin, offsets), [len(begin)]])))
     around = np.searchsorted(starts, first, side="right") - 1
-    lines = np.full(len(first), -1)
     inside = around >= 0
     inside[inside] = first[inside] < stops[around[inside]]
-    lines[inside] = begin[starts[around[inside]]]
     shingles = sequence_hashes(piece_hashes(letters, begin, end))
     # Every other stretch of the edges holds the shingles within one paragraph or passage.
     edges = [np.column_stack([a, b - SIZE + 1]).ravel() for a, b in ((starts, stops), (first, stop))]
@@ -81,6 +77,7 @@ def paragraphs(text: str | None, with_bands: bool = False) -> Paragraphs:
 
     whole = np.arange(len(starts) + len(first)) < len(starts)
     kind = whole.astype(np.uint64) << np.uint64(32)  # paragraphs meet paragraphs, and passages passages
+    around = np.concatenate([starts, np.where(inside, np.append(starts, 0)[around], -1)])
     first, stop = np.concatenate([starts, first]), np.concatenate([stops, stop])
     hashes = scramble(within(scramble(shingles), np.add) + (stop - first).astype(np.uint64) + kind)
     bands = np.zeros((len(first), BANDS), dtype=np.uint64)
@@ -90,22 +87,31 @@ def paragraphs(text: str | None, with_bands: bool = False) -> Paragraphs:
             lowest = within((shingles ^ (shingles >> np.uint64(29))) * seed, np.minimum)
             bands[:, band] = bands[:, band] * np.uint64(BASE) + lowest
         bands[:, band] = scramble(bands[:, band] + np.uint64(band) + kind)
-    return Paragraphs(begin[first], end[stop - 1], hashes, bands, np.concatenate([begin[starts], lines]), whole)
+    number = np.searchsorted(offsets, begin[first], side="right") - 1
+    offset = offsets[number]
+    return Paragraphs(number, begin[first] - offset, end[stop - 1] - offset, hashes, bands,
+                      np.where(around >= 0, np.append(begin, 0)[around] - offset, -1), whole)
+
+
+def long_stretches(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches between neighbouring ``edges`` start and stop that have ``LEAST_WORDS`` words or more."""
+    long = np.diff(edges) >= LEAST_WORDS
+    return edges[:-1][long], edges[1:][long]
 
 
-def split_texts(batches: Iterator[pa.RecordBatch], with_bands: bool = False) -> Iterator[tuple[pa.RecordBatch, list[Paragraphs]]]:
-    """Blocks of rows of bounded size, with the paragraphs of their texts."""
-    for batch in blocks(batches, "text", TEXT_BYTES):
-        yield batch, [paragraphs(text, with_bands) for text in batch.column("text").to_pylist()]
+def split_texts(batches: Iterator[pa.RecordBatch], with_bands: bool = False) -> Iterator[tuple[pa.RecordBatch, list[bytes], Paragraphs]]:
+    """Blocks of rows of bounded size, with their texts' bytes and the paragraphs in them; a null text counts as empty."""
+    for batch in blocks(batches, "text", SPLIT_BYTES):
+        texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
+        yield batch, texts, paragraphs(texts, with_bands)
 
 
 def band_keys(texts: DataFrame) -> DataFrame:
     """``(key, id)``: the band keys of all paragraphs; ``id`` is a paragraph's hash."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in split_texts(batches, with_bands=True):
-            hashes, first = np.unique(np.concatenate([p.hashes for p in found]), return_index=True)
-            bands = np.concatenate([p.bands for p in found])[first]
-            yield pa.RecordBatch.from_arrays([pa.array(bands.ravel().view(np.int64)),
+        for _, _, found in split_texts(batches, with_bands=True):
+            hashes, first = np.unique(found.hashes, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.bands[first].ravel().view(np.int64)),
                                               pa.array(np.repeat(hashes, BANDS).view(np.int64))], ["key", "id"])
 
     return texts.select("text").mapInArrow(keys, "key long, id long")
@@ -114,12 +120,10 @@ def band_keys(texts: DataFrame) -> DataFrame:
 def occurrences(texts: DataFrame) -> DataFrame:
     """``(id, copy, hash, start, stop, line, whole)`` of every paragraph and passage in ``texts`` (``id``, ``copy``, ``text``), in bytes."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in split_texts(batches):
-            sizes = [len(p.starts) for p in found]
-            columns = {c: pa.array(np.repeat(batch.column(c).to_numpy(), sizes), pa.int64()) for c in ("id", "copy")}
-            for name, field in (("hash", "hashes"), ("start", "starts"), ("stop", "stops"), ("line", "lines"), ("whole", "whole")):
-                values = np.concatenate([getattr(p, field) for p in found])
-                columns[name] = pa.array(values.view(np.int64) if name == "hash" else values)
+        for batch, _, found in split_texts(batches):
+            columns = {c: pa.array(batch.column(c).to_numpy()[found.texts], pa.int64()) for c in ("id", "copy")}
+            columns |= {"hash": pa.array(found.hashes.view(np.int64)), "start": pa.array(found.starts), "stop": pa.array(found.stops),
+                        "line": pa.array(found.lines), "whole": pa.array(found.whole)}
             yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
     return texts.mapInArrow(places, "id long, copy long, hash long, start long, stop long, line long, whole boolean")
@@ -130,17 +134,13 @@ def paragraph_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     bits = texts.sparkSession.sparkContext.broadcast(member_bits(wanted, "id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, split in split_texts(batches):
-            hashes, found = [], []
-            for own, text in zip(split, batch.column("text").to_pylist(), strict=True):
-                chosen = np.flatnonzero(may_be_member(own.hashes.view(np.int64), bits.value))
-                letters = (text or "").encode() if len(chosen) else b""
-                hashes.append(own.hashes[chosen])
-                found += [letters[a:b].decode() for a, b in zip(own.starts[chosen].tolist(), own.stops[chosen].tolist(), strict=True)]
+        for _, letters, found in split_texts(batches):
             # Equal paragraphs fold into one before they are sent on.
-            distinct, first = np.unique(np.concatenate(hashes), return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array([found[n] for n in first], pa.string())],
-                                             ["id", "text"])
+            hashes, first = np.unique(found.hashes, return_index=True)
+            chosen = may_be_member(hashes.view(np.int64), bits.value)
+            places = zip(*(values[first[chosen]].tolist() for values in (found.texts, found.starts, found.stops)), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[chosen].view(np.int64)),
+                                              pa.array([letters[n][a:b].decode() for n, a, b in places], pa.string())], ["id", "text"])
 
     return (texts.select("text").mapInArrow(cut, "id long, text string").join(wanted, "id", "left_semi")
             .groupBy("id").agg(F.min("text").alias("text")))

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from fxstar.llm import minhash_duplicates, near_duplicates, paragraphs, repeated_strings, source_audit, tables, vector_codes
 from pyspark.sql import functions as F
@@ -141,6 +142,24 @@ def test_repeated_rows_keep_their_text_once_at_least(spark):
     assert sorted(strings) == sorted([(5, 0, text)] * 3 + [(5, 0, rows[3][1]), (6, len(text), ""), (7, 0, "")])
 
 
+def test_many_short_texts_are_split_in_one_pass_and_as_each_alone(monkeypatch):
+    draw = random.Random(5)
+    pieces = ["Word ", "caf\u00e9 ", "end. ", "so! ", "\n", " \t", "one two three four five ", "a b c d e f g h. "]
+    texts = [None, "", "\n", "five words end this text", "five more begin the next",
+             *("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(300))]
+    passes = []
+    monkeypatch.setattr(paragraphs, "word_bounds", lambda text, split=paragraphs.word_bounds: passes.append(text) or split(text))
+    found = [found for *_, found in paragraphs.split_texts(iter([pa.record_batch({"text": pa.array(texts)})]), with_bands=True)]
+    assert len(passes) == len(found) == 1
+
+    def rows(split, number=0):
+        return [(n + number, *row) for n, *row in zip(*(values.tolist() for values in split), strict=True)]
+
+    alone = [row for n, text in enumerate(texts) for row in rows(paragraphs.paragraphs([(text or "").encode()], with_bands=True), n)]
+    assert len(alone) > 300
+    assert sorted(rows(found[0])) == sorted(alone)
+
+
 def test_member_bits_miss_no_member(spark):
     numbers = np.concatenate([np.random.default_rng(1).integers(-2 ** 62, 2 ** 62, 3000), [0, 1, -1, 32767, 32768, 32769, 2 ** 26 - 1, 2 ** 26]])
     bits = tables.member_bits(spark.createDataFrame([(int(n),) for n in numbers], "id long"), "id")
