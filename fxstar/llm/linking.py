@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxstar.llm.prefixes import common_shingles, frequent_shingles, prefix_keys
+from fxstar.llm.prefixes import TEXT_BYTES, common_shingles, frequent_shingles, prefix_keys
 from fxstar.llm.regions import MOST_BROADCAST_ROWS, as_links, components, distances
-from fxstar.llm.sketches import least_distances, sketch_counts
-from fxstar.llm.tables import broadcast_if_small, compact, stored, written
+from fxstar.llm.shingles import shingle_set
+from fxstar.llm.sketches import least_distance, least_distances, sketch_bytes, sketch_counts
+from fxstar.llm.tables import blocks, broadcast_if_small, compact, stored, written
 
 MOST_MEMBERS = 1000  # of a key, in one block of texts to be told apart
 LEAST_PROGRESS = 2 / 3  # a turn goes on if it leaves at most this share of the rows
@@ -47,25 +48,36 @@ def stacked(sketches: pa.Array) -> np.ndarray:
     return np.stack([sketch_counts(x) for x in sketches.to_pylist()])
 
 
-def possible(pairs: DataFrame, corpus: Corpus) -> DataFrame:
-    """The ``pairs`` (``pivot``, ``id``) that the sketches do not prove to be dissimilar."""
-    radius = corpus.radius
+def ids_of(pairs: DataFrame) -> DataFrame:
+    return broadcast_if_small(stored(pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()), MOST_BROADCAST_ROWS)
 
+
+def possible(pairs: DataFrame, sketched: DataFrame, radius: float) -> DataFrame:
+    """The ``pairs`` (``pivot``, ``id``) that the sketches (``id``, ``sketch``) do not prove to be further apart than ``radius``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                around, own = (stacked(batch.column(c)) for c in ("pivot_sketch", "sketch"))
-                yield batch.select(["pivot", "id"]).filter(pa.array(least_distances(around, own) <= radius + 1e-9))
+            both = zip(batch.column("pivot_sketch").to_pylist(), batch.column("sketch").to_pylist(), strict=True)
+            yield batch.select(["pivot", "id"]).filter(pa.array([least_distance(a, b) <= radius + 1e-9 for a, b in both], pa.bool_()))
 
-    wanted = broadcast_if_small(stored(pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()), MOST_BROADCAST_ROWS)
-    own = stored(corpus.sketched.select("id", "sketch").join(wanted, "id", "left_semi"))
+    own = stored(sketched.select("id", "sketch"))
     return (pairs.join(own, "id").join(own.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
             .select("pivot", "id", "sketch", "pivot_sketch").mapInArrow(check, "pivot long, id long"))
 
 
+def finer_sketches(texts: DataFrame, size: int) -> DataFrame:
+    """``(id, sketch)`` of ``texts`` (``id``, ``text``), larger for long ones but still much smaller than the text."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text", TEXT_BYTES):
+            found = [sketch_bytes(shingle_set(text, size), finer=True) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "sketch"])
+
+    return texts.select("id", "text").mapInArrow(sketch, "id long, sketch binary")
+
+
 def similar_pairs(pairs: DataFrame, corpus: Corpus) -> DataFrame:
     """The links (``a``, ``b``) among ``pairs`` (``pivot``, ``id``): those whose whole texts are similar."""
-    return confirmed(possible(compact(pairs), corpus), corpus)
+    pairs = compact(pairs)
+    return confirmed(possible(pairs, corpus.sketched.join(ids_of(pairs), "id", "left_semi"), corpus.radius), corpus)
 
 
 def confirmed(pairs: DataFrame, corpus: Corpus) -> DataFrame:
@@ -94,12 +106,16 @@ def still_open(keys: DataFrame, groups: DataFrame) -> DataFrame:
     """
     held = groups.select(F.col("id").alias("of"), "component")
     named = (keys.join(broadcast_if_small(held, MOST_BROADCAST_ROWS), F.col("id") == F.col("of"), "left")
-             .select("key", "id", "leads", F.coalesce("component", "id").alias("component")))
-    # Most keys have one text. A window finds them in the one shuffle that also brings the others together.
+             .select("key", "id", "leads", "component"))
+    # Most keys have one text. A window finds them in the one shuffle that also brings the others together. There the component
+    # of an id without a group is still null, which takes no room.
     whole = Window.partitionBy("key")
     several = named.select("*", F.min("component").over(whole).alias("lowest"), F.max("component").over(whole).alias("highest"),
-                           F.max("leads").over(whole).alias("led")).where("led and lowest < highest")
-    return compact(several.select("key", "id", "leads", "component"))
+                           F.min("id").over(whole).alias("first"), F.max("id").over(whole).alias("last"),
+                           F.count("component").over(whole).alias("grouped"), F.count("*").over(whole).alias("members"),
+                           F.max("leads").over(whole).alias("led"))
+    parted = several.where("led and (lowest < highest or grouped = 0 and first < last or grouped > 0 and grouped < members)")
+    return compact(parted.select("key", "id", "leads", F.coalesce("component", "id").alias("component")))
 
 
 def around_pivots(rows: DataFrame, turn: int) -> DataFrame:
@@ -175,6 +191,16 @@ def apart(rows: DataFrame, corpus: Corpus) -> DataFrame:
             .mapInArrow(compare, "pivot long, id long").where("pivot < id").distinct())
 
 
+def links_apart(rows: DataFrame, corpus: Corpus) -> DataFrame:
+    """The links (``a``, ``b``) between texts of one key but different components.
+
+    Most pairs that small sketches leave open are long texts that are not similar. Finer ones sort them out before whole texts are moved.
+    """
+    pairs = compact(apart(rows, corpus))
+    finer = finer_sketches(corpus.texts.join(ids_of(pairs), "id", "left_semi"), corpus.size)
+    return confirmed(possible(pairs, finer, corpus.radius).distinct(), corpus)
+
+
 def members_of(rows: DataFrame) -> DataFrame:
     """``(key, members)``: how many texts each key has. Of keys with the same texts, as a shared passage has many, one is enough."""
     sizes = rows.groupBy("key").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id", "leads").cast("decimal(38,0)")).alias("of"))
@@ -207,9 +233,9 @@ def linked_groups(keys: DataFrame, corpus: Corpus, groups: DataFrame, least: int
     many = stored(rows.join(chosen.where(f"members > {MOST_MEMBERS}").select("key"), "key", "left_semi"))
     left = many.count()
     if not left or least and left > LEAST_PROGRESS * least:
-        return merged(groups, confirmed(apart(rows, corpus), corpus))
+        return merged(groups, links_apart(rows, corpus))
     # What so many unlike texts share is common among them, and goes last when they get keys anew.
-    groups = merged(groups, confirmed(apart(few, corpus), corpus))
+    groups = merged(groups, links_apart(few, corpus))
     own = corpus.texts.join(broadcast_if_small(stored(many.select("id").distinct()), MOST_BROADCAST_ROWS), "id", "left_semi")
     fresh = prefix_keys(own, common_shingles(stored(frequent_shingles(own, corpus.size))), corpus.percent, corpus.size)
     anew = written(fresh.drop("early"), "prefix-keys")

@@ -23,7 +23,7 @@ from fxstar.llm.prefixes import TEXT_BYTES, common_shingles, often_column, prefi
 from fxstar.llm.regions import MOST_BROADCAST_ROWS
 from fxstar.llm.shingles import SIMILAR_PERCENT, SIZE, shingle_set
 from fxstar.llm.sketches import sketch_columns
-from fxstar.llm.tables import blocks, broadcast_if_small, read, stored, written
+from fxstar.llm.tables import blocks, broadcast_if_small, read, stored
 
 
 def sketches(texts: DataFrame, size: int = SIZE) -> DataFrame:
@@ -64,12 +64,12 @@ def duplicate_groups(texts: DataFrame, sketched: DataFrame, percent: int = SIMIL
     """
     copies, folded = equal_sets(sketched.where("n_shingles > 0"))
     single = texts.join(broadcast_if_small(stored(folded), MOST_BROADCAST_ROWS), "id", "left_anti")
-    keys = written(prefix_keys(single, common_shingles(sketched), percent, size), "prefix-keys")
+    # Most keys have one text and are needed once: making them again for the first turn takes less room than keeping them all.
+    keys = prefix_keys(single, common_shingles(sketched), percent, size)
     corpus = Corpus(texts, sketched, percent, size)
     groups = merged(None, copies)
-    groups = linked_once(still_open(keys.rows.where("early").drop("early"), groups), 0, corpus, groups)
-    groups = linked_groups(keys.rows.drop("early"), corpus, groups)
-    keys.drop()
+    groups = linked_once(still_open(keys.where("early").drop("early"), groups), 0, corpus, groups)
+    groups = linked_groups(keys.drop("early"), corpus, groups)
     return groups
 
 

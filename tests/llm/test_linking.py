@@ -7,8 +7,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from fxstar.llm import linking, minhash_duplicates, regions
-from fxstar.llm.sketches import least_distances
+from fxstar.llm import linking, minhash_duplicates, near_duplicates, regions, tables
+from fxstar.llm.shingles import distance
+from fxstar.llm.sketches import least_distance, least_distances, sketch_bytes
 from fxstar.session import work_root
 from pyspark.sql import functions as F
 
@@ -56,3 +57,39 @@ def test_the_keys_of_the_tables_are_removed_after_use(spark):
     found = minhash_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
     assert set(root.glob("minhash-keys-*")) == before
+
+
+def test_open_keys_are_those_with_texts_of_several_components(spark):
+    draw = random.Random(5)
+    rows = [(draw.randrange(60), draw.randrange(40), draw.random() < 0.4) for _ in range(150)]
+    groups = {n: n - n % 4 for n in range(40) if n % 8 < 4}
+    expected = sorted((key, n, leads, groups.get(n, n)) for key, n, leads in rows
+                      if len({groups.get(m, m) for k, m, _ in rows if k == key}) > 1 and any(led for k, _, led in rows if k == key))
+    found = linking.still_open(spark.createDataFrame(rows, "key long, id long, leads boolean"),
+                               spark.createDataFrame([*groups.items()], "id long, component long"))
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_near_duplicates_are_found_without_a_table_of_all_keys(spark, monkeypatch):
+    folders = []
+    monkeypatch.setattr(tables, "new_folder", lambda root, name, make=tables.new_folder: folders.append(name) or make(root, name))
+    words = [f"word{n}" for n in range(60)]
+    # Texts made up for the test: the second one differs from the first in its last word.
+    texts = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:-1], "other"])), (3, "nothing like the others at all")],
+                                  "id long, text string")
+    found = near_duplicates.duplicate_groups(texts, tables.stored(near_duplicates.sketches(texts)))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1), (2, 1)]
+    assert folders == []
+
+
+def test_finer_sketches_tell_long_texts_apart_and_never_similar_ones():
+    draw = np.random.default_rng(2)
+    for size in (1, 300, 6000, 50_000):
+        own = draw.integers(0, 2**63, size).astype(np.uint64)
+        for shared in (0.5, 0.8, 1.0):
+            other = np.concatenate([own[:int(shared * size)], draw.integers(0, 2**63, size // 5).astype(np.uint64)])
+            one, two = np.sort(own), np.sort(other)
+            small, fine = (least_distance(sketch_bytes(one, finer), sketch_bytes(two, finer)) for finer in (False, True))
+            assert small <= fine + 1e-9 <= distance(one, two) + 2e-9
+            if size >= 6000 and shared == 0.5:
+                assert small < 0.5 < fine
